@@ -48,3 +48,37 @@ CASES = {
 def test_report_matches_reference(spark, mid_dir, name):
     job, sql, ordered = CASES[name]
     compare(job(spark, mid_dir), mid_dir, sql, ordered=ordered)
+
+
+from ticketlake.operators import customers, dealers, intake_audit, quality
+from ticketlake.sources import intake
+
+MORE_CASES = {
+    "flag_sla_breach": (jobs.flag_sla_breach, quality.FLAG_SLA_BREACH_SQL, False),
+    "stale_breach_flags": (jobs.stale_breach_flags, quality.STALE_BREACH_FLAGS_SQL, False),
+    "domain_share_drift": (jobs.domain_share_drift, quality.DOMAIN_SHARE_DRIFT_SQL, False),
+    "unknown_domain_values": (jobs.unknown_domain_values, quality.UNKNOWN_DOMAIN_VALUES_SQL, False),
+    "timestamp_anomalies": (jobs.timestamp_anomalies, quality.TIMESTAMP_ANOMALIES_SQL, False),
+    "duplicate_ticket_report": (jobs.duplicate_ticket_report, quality.DUPLICATE_TICKET_REPORT_SQL, False),
+    "reconcile_raw_curated_counts": (jobs.reconcile_raw_curated_counts, quality.RECONCILE_RAW_CURATED_COUNTS_SQL, False),
+    "dealer_scorecard": (jobs.dealer_scorecard, dealers.DEALER_SCORECARD_SQL, False),
+    "dealer_breach_rank_in_market": (jobs.dealer_breach_rank_in_market, dealers.DEALER_BREACH_RANK_IN_MARKET_SQL, False),
+    "repeat_contacts": (jobs.repeat_contacts, customers.REPEAT_CONTACTS_SQL, False),
+    "customer_contact_episodes": (jobs.customer_contact_episodes, customers.CUSTOMER_CONTACT_EPISODES_SQL, False),
+    "vehicle_repeat_issues": (jobs.vehicle_repeat_issues, customers.VEHICLE_REPEAT_ISSUES_SQL, False),
+    "top_customers": (jobs.top_customers, customers.TOP_CUSTOMERS_SQL, True),
+    "customer_vehicle_groups": (jobs.customer_vehicle_groups, customers.CUSTOMER_VEHICLE_GROUPS_SQL, False),
+    "parse_ticket_lines": (jobs.parse_ticket_lines, intake.PARSED_TICKET_LINES_SQL, False),
+    "curate_load_report": (jobs.curate_load_report, intake.CURATE_LOAD_REPORT_SQL, ["market"]),
+    "file_ingest_audit": (jobs.file_ingest_audit, intake_audit.FILE_INGEST_AUDIT_SQL, False),
+    "schema_drift_by_file": (jobs.schema_drift_by_file, intake_audit.SCHEMA_DRIFT_BY_FILE_SQL, False),
+    "late_arrival_report": (jobs.late_arrival_report, intake_audit.LATE_ARRIVAL_REPORT_SQL, False),
+    "hourly_updates_late_cutoff": (jobs.hourly_updates_late_cutoff, intake_audit.HOURLY_UPDATES_LATE_CUTOFF_SQL, False),
+    "status_transition_counts": (jobs.status_transition_counts, intake_audit.STATUS_TRANSITION_COUNTS_SQL, False),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_reports_match_reference(spark, mid_dir, name):
+    job, sql, ordered = MORE_CASES[name]
+    compare(job(spark, mid_dir), mid_dir, sql, ordered=ordered)

@@ -13,11 +13,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.operators import approx, customers, dealers, intake_audit, kpis, quality, state
 from ticketlake.operators import enrich as en
-from ticketlake.operators import kpis
 from ticketlake.schema import REPORTING_AS_OF
 from ticketlake.session import configure_session
-from ticketlake.sources import tables
+from ticketlake.sources import intake, tables
 
 
 def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,3 +140,136 @@ def batch_summary(spark, tables_dir):
 def sla_at_risk_open_tickets(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
     return kpis.sla_at_risk_open_tickets(
         _tickets(spark, tables_dir), tables.read_sla_targets(spark, tables_dir), as_of)
+
+
+# --------------------------------------------------------------------------
+# Data quality
+
+def _targets(spark, tables_dir):
+    return tables.read_sla_targets(spark, tables_dir)
+
+
+def flag_sla_breach(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
+    return quality.flag_sla_breach(_tickets(spark, tables_dir), _targets(spark, tables_dir), as_of)
+
+
+def stale_breach_flags(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
+    return quality.stale_breach_flags(_tickets(spark, tables_dir), _targets(spark, tables_dir), as_of)
+
+
+def domain_share_drift(spark, tables_dir):
+    return quality.domain_share_drift(_tickets(spark, tables_dir), tables.read_value_weights(spark, tables_dir))
+
+
+def unknown_domain_values(spark, tables_dir):
+    return quality.unknown_domain_values(_tickets(spark, tables_dir), tables.read_value_weights(spark, tables_dir))
+
+
+def timestamp_anomalies(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
+    return quality.timestamp_anomalies(_tickets(spark, tables_dir), as_of)
+
+
+def duplicate_ticket_report(spark, tables_dir):
+    return quality.duplicate_ticket_report(_tickets(spark, tables_dir))
+
+
+def dedupe_curated_tickets(spark, tables_dir):
+    return state.dedupe_latest(_tickets(spark, tables_dir))
+
+
+def reconcile_raw_curated_counts(spark, tables_dir):
+    raw = intake.curated_from_lines(_lines(spark, tables_dir), strict=False)
+    return quality.reconcile_raw_curated_counts(raw, _tickets(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Dealers and sketches
+
+def dealer_scorecard(spark, tables_dir):
+    return dealers.dealer_scorecard(_tickets(spark, tables_dir))
+
+
+def dealer_breach_rank_in_market(spark, tables_dir):
+    return dealers.dealer_breach_rank_in_market(_tickets(spark, tables_dir))
+
+
+def approx_resolution_percentiles(spark, tables_dir):
+    return approx.approx_resolution_percentiles(_tickets(spark, tables_dir))
+
+
+def approx_dealer_resolution_median(spark, tables_dir):
+    return approx.approx_dealer_resolution_median(_tickets(spark, tables_dir))
+
+
+def approx_distinct_customers_by_market(spark, tables_dir):
+    return approx.approx_distinct_customers_by_market(_tickets(spark, tables_dir))
+
+
+def approx_top_dealers(spark, tables_dir):
+    return approx.approx_top_dealers(_tickets(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Customers and vehicles
+
+def repeat_contacts(spark, tables_dir):
+    return customers.repeat_contacts(_tickets(spark, tables_dir))
+
+
+def customer_contact_episodes(spark, tables_dir):
+    return customers.customer_contact_episodes(_tickets(spark, tables_dir))
+
+
+def vehicle_repeat_issues(spark, tables_dir):
+    return customers.vehicle_repeat_issues(_tickets(spark, tables_dir))
+
+
+def top_customers(spark, tables_dir):
+    return customers.top_customers(_tickets(spark, tables_dir))
+
+
+def customer_vehicle_groups(spark, tables_dir):
+    return customers.customer_vehicle_groups(_tickets(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Intake
+
+def _lines(spark, tables_dir):
+    configure_session(spark)
+    return tables.read_ticket_lines(spark, tables_dir)
+
+
+def parse_ticket_lines(spark, tables_dir):
+    """The raw table's view of the intake: lineage and fifteen text fields.
+
+    Fails when a selected line is not a JSON object.
+    """
+    raw = intake.raw_records(_lines(spark, tables_dir), strict=True)
+    return raw.drop("landed_at")
+
+
+def curate_load_report(spark, tables_dir):
+    """Rows the load writes per market text, largest first."""
+    rows = intake.curated_from_lines(_lines(spark, tables_dir), strict=True)
+    return kpis.market_counts(rows)
+
+
+def file_ingest_audit(spark, tables_dir):
+    return intake_audit.file_ingest_audit(_lines(spark, tables_dir))
+
+
+def schema_drift_by_file(spark, tables_dir):
+    return intake_audit.schema_drift_by_file(_lines(spark, tables_dir))
+
+
+def late_arrival_report(spark, tables_dir):
+    return intake_audit.late_arrival_report(_lines(spark, tables_dir))
+
+
+def hourly_updates_late_cutoff(spark, tables_dir):
+    return intake_audit.hourly_updates_late_cutoff(_lines(spark, tables_dir))
+
+
+def status_transition_counts(spark, tables_dir):
+    return intake_audit.status_transition_counts(_lines(spark, tables_dir))

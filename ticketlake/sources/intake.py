@@ -132,3 +132,41 @@ def read_intake_folder(spark: SparkSession, folder: str) -> DataFrame:
         .json(files)
     )
     return df.select(F.col("_metadata.file_path").alias("source_file"), *RAW_FIELDS)
+
+
+# Reference SQL (DuckDB) over the intake lines table ``ticket_lines``.
+SELECTED_OBJECT_LINES_SQL = """
+SELECT * FROM ticket_lines
+WHERE (suffix(source_file, '.jsonl') OR suffix(source_file, '.json')) AND NOT regexp_matches(line, '^\\s*$')
+  AND json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+RAW_TEXT_FIELDS_SQL = ",\n       ".join(f"json_extract_string(line, '$.{c}') AS {c}" for c in RAW_FIELDS)
+
+PARSED_TICKET_LINES_SQL = f"""
+SELECT source_file, line_no,
+       {RAW_TEXT_FIELDS_SQL}
+FROM ({SELECTED_OBJECT_LINES_SQL})
+"""
+
+_ISO_SQL = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$'"
+
+
+def _ts_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, {_ISO_SQL}) THEN try_cast(CASE WHEN regexp_matches({c}, "
+            f"'(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {c} ELSE {c} || 'Z' END AS TIMESTAMPTZ) END AS {c}")
+
+
+CURATED_FROM_LINES_SQL = f"""
+SELECT ticket_id, {_ts_sql('created_at')}, {_ts_sql('updated_at')}, {_ts_sql('resolved_at')},
+       severity, status, category, channel, dealer_id, customer_id, vin_last6, model_series,
+       CASE WHEN regexp_matches(trim(model_year), '^[+-]?[0-9]+$') THEN try_cast(trim(model_year) AS INTEGER) END AS model_year,
+       CASE WHEN lower(trim(sla_breached)) IN ('true', 't', 'yes', 'y', '1') THEN true
+            WHEN lower(trim(sla_breached)) IN ('false', 'f', 'no', 'n', '0') THEN false END AS sla_breached,
+       market
+FROM ({PARSED_TICKET_LINES_SQL}) WHERE market IS NOT NULL
+"""
+
+CURATE_LOAD_REPORT_SQL = f"""
+SELECT market, count(*) AS tickets FROM ({CURATED_FROM_LINES_SQL}) GROUP BY market ORDER BY tickets DESC, market
+"""
