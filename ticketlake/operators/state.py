@@ -18,12 +18,12 @@ from ticketlake.schema import CURATED_COLUMNS
 # (null lowest), then a raw intake row over a curated row, then later
 # landed_at, source_file and line_no. The full row breaks remaining ties so the
 # choice is deterministic.
-_ORDER_FIELDS = ("updated_at", "_from_intake", "landed_at", "source_file", "line_no")
+LATEST_ORDER_FIELDS = ("updated_at", "_from_intake", "landed_at", "source_file", "line_no")
 
 
 def _pick_latest(candidates: DataFrame) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in CURATED_COLUMNS]).alias("_row")
-    key = F.struct(*[F.col(c) for c in _ORDER_FIELDS], payload)
+    key = F.struct(*[F.col(c) for c in LATEST_ORDER_FIELDS], payload)
     best = (
         candidates.where(F.col("ticket_id").isNotNull())
         .groupBy("ticket_id")

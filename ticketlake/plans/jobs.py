@@ -12,12 +12,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketlake.operators import approx, customers, dealers, intake_audit, kpis, quality, state
+from ticketlake.operators import approx, customers, dealers, intake_audit, kpis, models, quality, state
 from ticketlake.operators import enrich as en
 from ticketlake.schema import REPORTING_AS_OF
-from ticketlake.session import configure_session
-from ticketlake.sources import intake, tables
+from ticketlake.plans import dashboard, load
+from ticketlake.session import checkpoint_root, configure_session, scratch_path
+from ticketlake.sources import intake, synthetic, tables
 
 
 def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,3 +275,86 @@ def hourly_updates_late_cutoff(spark, tables_dir):
 
 def status_transition_counts(spark, tables_dir):
     return intake_audit.status_transition_counts(_lines(spark, tables_dir))
+
+
+def validate_ticket_lines(spark, tables_dir, quarantine_path: str | None = None):
+    """Problems of every selected intake line; lines with any problem are
+    written, with their codes and text, to a quarantine folder."""
+    lines = _lines(spark, tables_dir)
+    checked = intake_audit.validate_ticket_lines(lines)
+    target = quarantine_path or scratch_path(spark, "quarantine")
+    bad = checked.where(F.size("problems") > 0).join(
+        intake.selected_lines(lines).select("source_file", "line_no", "landed_at", "line"),
+        ["source_file", "line_no"], "left")
+    bad.write.mode("append").parquet(target)
+    return checked
+
+
+# --------------------------------------------------------------------------
+# Write pipelines: each writes to the given location (a fresh folder under the
+# shared checkpoint folder by default) and returns what it stored.
+
+def curate_tickets(spark, tables_dir, curated_path: str | None = None):
+    """Load the intake into a market-partitioned curated table and return its rows."""
+    target = curated_path or scratch_path(spark, "curated")
+    load.curate(_lines(spark, tables_dir), target)
+    return tables.read_curated(spark, target)
+
+
+def export_tickets_jsonl(spark, tables_dir, folder: str | None = None):
+    """Export the curated tickets as intake JSON Lines and return the lines written."""
+    target = folder or scratch_path(spark, "export")
+    load.export_jsonl(_tickets(spark, tables_dir), target)
+    return spark.read.text(target).select(F.col("value").alias("line"))
+
+
+def write_dashboard_snapshot(spark, tables_dir, path: str | None = None, as_of: datetime = REPORTING_AS_OF):
+    target = path or scratch_path(spark, "snapshot")
+    return load.write_snapshot(_tickets(spark, tables_dir), target, as_of)
+
+
+def refresh_dashboard_datasets(spark, tables_dir, out_root: str | None = None, as_of: datetime = REPORTING_AS_OF):
+    target = out_root or scratch_path(spark, "dashboard")
+    return dashboard.refresh_dashboard(_tickets(spark, tables_dir), target, as_of)
+
+
+# --------------------------------------------------------------------------
+# Models
+
+def sla_breach_risk_model(spark, tables_dir):
+    return models.sla_breach_risk_model(_tickets(spark, tables_dir))
+
+
+def resolution_time_model(spark, tables_dir):
+    return models.resolution_time_model(_tickets(spark, tables_dir))
+
+
+def daily_volume_forecast(spark, tables_dir):
+    checkpoint_root(spark)
+    return models.daily_volume_forecast(_tickets(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Synthetic batches
+
+def generate_tickets(spark, tables_dir, count: int | None = None, seed: int = 42, days_back: int = 90,
+                     folder: str | None = None, as_of: datetime = REPORTING_AS_OF):
+    """Generate a synthetic batch from the value domains and SLA targets, land
+    it as JSON Lines, and return it as read back by the load.
+
+    By default the batch is as large as the curated table, for load tests at
+    the table's own scale.
+    """
+    configure_session(spark)
+    n = count if count is not None else _tickets(spark, tables_dir).count()
+    batch = synthetic.generate_tickets(
+        spark, tables.read_value_weights(spark, tables_dir), _targets(spark, tables_dir),
+        count=n, days_back=days_back, seed=seed, as_of=as_of)
+    target = folder or scratch_path(spark, "generated")
+    load.export_jsonl(batch, target)
+    return intake.curate_records(intake.read_intake_folder(spark, target))
+
+
+def generated_batch_summary(batch: DataFrame) -> DataFrame:
+    """Total, breach rate and severity mix of a generated batch."""
+    return kpis.batch_summary(batch)

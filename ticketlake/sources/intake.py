@@ -149,6 +149,12 @@ SELECT source_file, line_no,
 FROM ({SELECTED_OBJECT_LINES_SQL})
 """
 
+PARSED_LINES_WITH_LINEAGE_SQL = f"""
+SELECT source_file, line_no, landed_at,
+       {RAW_TEXT_FIELDS_SQL}
+FROM ({SELECTED_OBJECT_LINES_SQL})
+"""
+
 _ISO_SQL = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$'"
 
 
@@ -157,16 +163,23 @@ def _ts_sql(c: str) -> str:
             f"'(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {c} ELSE {c} || 'Z' END AS TIMESTAMPTZ) END AS {c}")
 
 
-CURATED_FROM_LINES_SQL = f"""
-SELECT ticket_id, {_ts_sql('created_at')}, {_ts_sql('updated_at')}, {_ts_sql('resolved_at')},
+_TYPED_FIELDS_SQL = f"""ticket_id, {_ts_sql('created_at')}, {_ts_sql('updated_at')}, {_ts_sql('resolved_at')},
        severity, status, category, channel, dealer_id, customer_id, vin_last6, model_series,
        CASE WHEN regexp_matches(trim(model_year), '^[+-]?[0-9]+$') THEN try_cast(trim(model_year) AS INTEGER) END AS model_year,
        CASE WHEN lower(trim(sla_breached)) IN ('true', 't', 'yes', 'y', '1') THEN true
             WHEN lower(trim(sla_breached)) IN ('false', 'f', 'no', 'n', '0') THEN false END AS sla_breached,
-       market
+       market"""
+
+CURATED_FROM_LINES_SQL = f"""
+SELECT {_TYPED_FIELDS_SQL}
 FROM ({PARSED_TICKET_LINES_SQL}) WHERE market IS NOT NULL
 """
 
+CURATED_WITH_LINEAGE_FROM_LINES_SQL = f"""
+SELECT source_file, line_no, landed_at, {_TYPED_FIELDS_SQL}
+FROM ({PARSED_LINES_WITH_LINEAGE_SQL}) WHERE market IS NOT NULL
+"""
+
 CURATE_LOAD_REPORT_SQL = f"""
 SELECT market, count(*) AS tickets FROM ({CURATED_FROM_LINES_SQL}) GROUP BY market ORDER BY tickets DESC, market
 """
