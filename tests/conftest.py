@@ -19,7 +19,10 @@ def data_dir(scale: str) -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, scale)
+    path = os.path.join(root, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no table set {scale} under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,7 @@ from ticketlake.operators import enrich as en
 from ticketlake.operators import kpis
 from ticketlake.plans import jobs
 
+from conftest import data_dir
 from oracle import compare
 
 # (job, reference SQL, whether row order is part of the result)
@@ -45,9 +46,11 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference(spark, mid_dir, name):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_matches_reference(spark, scale, name):
+    tables_dir = data_dir(scale)
     job, sql, ordered = CASES[name]
-    compare(job(spark, mid_dir), mid_dir, sql, ordered=ordered)
+    compare(job(spark, tables_dir), tables_dir, sql, ordered=ordered)
 
 
 from ticketlake.operators import customers, dealers, intake_audit, quality
@@ -79,6 +82,8 @@ MORE_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(MORE_CASES))
-def test_more_reports_match_reference(spark, mid_dir, name):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_more_reports_match_reference(spark, scale, name):
+    tables_dir = data_dir(scale)
     job, sql, ordered = MORE_CASES[name]
-    compare(job(spark, mid_dir), mid_dir, sql, ordered=ordered)
+    compare(job(spark, tables_dir), tables_dir, sql, ordered=ordered)

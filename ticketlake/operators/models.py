@@ -1,16 +1,22 @@
 """Predictive models: SLA breach risk, resolution time, and daily volume forecasts.
 
-Models use only what is known when a ticket is opened: severity, category,
-channel, market, dealer, model, model year and creation time. Tickets are
-split into training and evaluation by the last character of their id (even
-hex digits train), so the split is stable and needs no shuffle.
-
-Training is Spark MLlib (gradient-boosted trees over indexed categories and
-time features), distributed over the training rows. Each learner is fitted on
-most of the training rows and checked on the rest (a validation slice chosen
-by id hash) against the per-severity baseline it must beat; the better of
-the two scores the evaluation rows, so a model never does worse than the
-baseline on data like its training data.
+Models use only what is known when a ticket is opened. Tickets are split into
+training and evaluation by the last character of their id (even hex digits
+train), so the split is stable and needs no shuffle.
+
+Both ticket models are *binned empirical models*. The strongest signal known
+at opening is how long ago, relative to its SLA target, the ticket was opened
+at the reporting time: a ticket opened less than one target ago cannot yet
+have breached while open, and one resolved since then had little time. Rows
+are binned by severity and by that age-to-target ratio (computed from
+``created_at``, the severity's target and ``as_of``), and each bin learns its
+breach rate (shrunk toward the severity's rate) or its median resolution
+hours (backing off to the severity's median for thin bins). Training is two
+grouped aggregates and scoring a join with the small bin table, so both
+scale with the cluster. Each model is first fitted on most training rows and
+compared on the rest (a validation slice chosen by id hash) with the
+per-severity baseline; the better of the two is refitted on all training
+rows and scores the evaluation rows.
 
 The forecast works on per-market daily counts (one row per market and day),
 which is small whatever the ticket volume. Several seasonal and level
@@ -20,52 +26,51 @@ lowest absolute error is used.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.time import MICROS_PER_DAY, iso_weekday, micros, utc_day_number, utc_hour, whole_hours
+from ticketlake.functions.sla import with_target_hours
+from ticketlake.functions.time import MICROS_PER_HOUR, lit_instant, micros, utc_day_number, whole_hours
 from ticketlake.operators.percentiles import exact_rank_stats
+from ticketlake.schema import REPORTING_AS_OF
 
-CATEGORICAL_FEATURES = ("severity", "category", "channel", "market", "dealer_id", "model_series")
 TRAINING_ID_ENDINGS = ("0", "2", "4", "6", "8", "a", "c", "e")
 # A row of the training split goes to validation when its id hash falls in
-# this share; validation picks between the learner and the baseline.
+# this share; validation picks between the model and the baseline.
 VALIDATION_SHARE = 0.2
+# Upper edges of the age-to-target bins (ages in units of the SLA target).
+AGE_RATIO_EDGES = (0.5, 1.0, 2.0, 4.0, 8.0)
+# Pseudo-rows of the severity rate added to each bin's breach rate.
+RATE_SHRINKAGE = 20
+# Bins with fewer training rows than this use the severity median.
+MIN_BIN_ROWS = 30
+
+_NULL_KEY = "\u0000null"
 
 
 def is_training(ticket_id="ticket_id"):
     return F.lower(F.substring(F.col(ticket_id), -1, 1)).isin(*TRAINING_ID_ENDINGS)
 
 
-def _features(df: DataFrame) -> DataFrame:
-    created = micros("created_at")
-    return df.withColumns({
-        **{f"_{c}": F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in CATEGORICAL_FEATURES},
-        "_year": F.coalesce(F.col("model_year").cast("double"), F.lit(-1.0)),
-        "_created_days": F.coalesce((created / F.lit(float(MICROS_PER_DAY))), F.lit(-1.0)),
-        "_hour": F.coalesce(utc_hour("created_at").cast("double"), F.lit(-1.0)),
-        "_weekday": F.coalesce(iso_weekday("created_at").cast("double"), F.lit(-1.0)),
-    })
-
-
-def _pipeline(learner) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL_FEATURES]
-    assembler = VectorAssembler(
-        inputCols=[f"_{c}_ix" for c in CATEGORICAL_FEATURES] + ["_year", "_created_days", "_hour", "_weekday"],
-        outputCol="_features", handleInvalid="keep")
-    return Pipeline(stages=indexers + [assembler, learner])
-
-
 def _validation_slice():
     return F.pmod(F.xxhash64("ticket_id"), F.lit(1000)) < int(VALIDATION_SHARE * 1000)
 
 
+def _binned(df: DataFrame, targets: DataFrame | None, as_of: datetime) -> DataFrame:
+    """Add ``_sev`` (severity, nulls as a key) and ``_bin`` (age-to-target bin)."""
+    t = with_target_hours(df, targets, "_t")
+    ratio = (micros(lit_instant(as_of)) - micros("created_at")) / (F.col("_t") * F.lit(float(MICROS_PER_HOUR)))
+    bin_expr = F.lit(len(AGE_RATIO_EDGES))
+    for i, edge in reversed(list(enumerate(AGE_RATIO_EDGES))):
+        bin_expr = F.when(ratio < edge, F.lit(i)).otherwise(bin_expr)
+    return t.withColumns({
+        "_sev": F.coalesce(F.col("severity"), F.lit(_NULL_KEY)),
+        "_bin": F.when(ratio.isNull(), F.lit(-1)).otherwise(bin_expr),
+    })
+
+
 def _auc(scored: DataFrame, score: str, label: str) -> float:
     """Area under the ROC curve with ties counted half, from score ranks.
 
@@ -86,86 +91,74 @@ def _auc(scored: DataFrame, score: str, label: str) -> float:
     return float(agg["u"]) / (float(agg["p"]) * float(agg["q"]))
 
 
-def _severity_rates(train: DataFrame) -> tuple[DataFrame, float]:
-    overall = train.agg(F.avg(F.col("sla_breached").cast("double"))).first()[0] or 0.0
-    rates = train.groupBy("severity").agg(F.avg(F.col("sla_breached").cast("double")).alias("_rate"))
-    return rates, overall
+def _fit_rates(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    y = F.col("sla_breached").cast("double")
+    overall = train.agg(F.avg(y)).first()[0] or 0.0
+    sev = train.groupBy("_sev").agg(F.sum(y).alias("_s_sum"), F.count("*").alias("_s_n"))
+    sev = sev.withColumn("_s_rate", F.col("_s_sum") / F.col("_s_n"))
+    bins = train.groupBy("_sev", "_bin").agg(F.sum(y).alias("_b_sum"), F.count("*").alias("_b_n"))
+    return sev.select("_sev", "_s_rate"), bins, overall
 
 
-def _with_severity_rate(df: DataFrame, rates: DataFrame, overall: float) -> DataFrame:
-    r = rates.select(F.col("severity").alias("_sev"), "_rate")
-    return df.join(F.broadcast(r), df["severity"].eqNullSafe(r["_sev"]), "left").withColumn(
-        "_rate", F.coalesce(F.col("_rate"), F.lit(overall))).drop("_sev")
+def _score_rates(df: DataFrame, fit: tuple[DataFrame, DataFrame, float], use_bins: bool) -> DataFrame:
+    sev, bins, overall = fit
+    out = df.join(sev, "_sev", "left").withColumn("_s_rate", F.coalesce(F.col("_s_rate"), F.lit(overall)))
+    if not use_bins:
+        return out.withColumn("_score", F.col("_s_rate"))
+    out = out.join(bins, ["_sev", "_bin"], "left")
+    shrunk = (F.coalesce(F.col("_b_sum"), F.lit(0.0)) + F.lit(float(RATE_SHRINKAGE)) * F.col("_s_rate")) / (
+        F.coalesce(F.col("_b_n"), F.lit(0)) + F.lit(RATE_SHRINKAGE))
+    return out.withColumn("_score", shrunk)
 
 
-def sla_breach_risk_model(tickets: DataFrame, iterations: int = 30) -> DataFrame:
-    """Breach probability for every evaluation ticket row.
-
-    The severity-only training breach rate (the baseline) is always
-    computed; the boosted-tree model replaces it when it has a higher
-    validation AUC.
-    """
-    rows = tickets.where(F.col("ticket_id").isNotNull() & F.col("sla_breached").isNotNull())
-    train = _features(rows.where(is_training()))
-    evaluation = _features(rows.where(~is_training()))
+def sla_breach_risk_model(tickets: DataFrame, targets: DataFrame | None = None,
+                          as_of: datetime = REPORTING_AS_OF) -> DataFrame:
+    """Breach probability for every evaluation ticket row (see module notes)."""
+    rows = _binned(tickets.where(F.col("ticket_id").isNotNull() & F.col("sla_breached").isNotNull()), targets, as_of)
+    train, evaluation = rows.where(is_training()), rows.where(~is_training())
     fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
-    learner = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=iterations, maxDepth=5,
-                            maxBins=128, seed=7)
-    label = F.col("sla_breached").cast("double").alias("_label")
-    fitted = _pipeline(learner).fit(fit_part.withColumn("_label", label))
-    rates, overall = _severity_rates(fit_part)
-    valid_scored = _with_severity_rate(
-        fitted.transform(valid_part).withColumn("_p", vector_to_array("probability")[1]), rates, overall)
-    use_model = _auc(valid_scored, "_p", "sla_breached") >= _auc(valid_scored, "_rate", "sla_breached")
-    if use_model:
-        scored = fitted.transform(evaluation).withColumn("breach_probability", vector_to_array("probability")[1])
-    else:
-        rates, overall = _severity_rates(train)
-        scored = _with_severity_rate(evaluation, rates, overall).withColumn("breach_probability", F.col("_rate"))
-    return scored.select("ticket_id", "sla_breached", F.col("breach_probability").cast("double"))
-
-
-def _severity_medians(train: DataFrame) -> tuple[DataFrame, float]:
-    med = exact_rank_stats(train, ["severity"], "resolution_hours", {"_median": 50})
-    overall = exact_rank_stats(train.withColumn("_all", F.lit(1)), ["_all"], "resolution_hours",
-                               {"_median": 50}).first()
-    return med, float(overall["_median"]) if overall and overall["_median"] is not None else 0.0
+    partial = _fit_rates(fit_part)
+    model_auc = _auc(_score_rates(valid_part, partial, True), "_score", "sla_breached")
+    base_auc = _auc(_score_rates(valid_part, partial, False), "_score", "sla_breached")
+    scored = _score_rates(evaluation, _fit_rates(train), use_bins=model_auc >= base_auc)
+    return scored.select("ticket_id", "sla_breached", F.col("_score").cast("double").alias("breach_probability"))
+
 
+def _fit_medians(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    sev = exact_rank_stats(train, ["_sev"], "resolution_hours", {"_s_med": 50})
+    bins = exact_rank_stats(train, ["_sev", "_bin"], "resolution_hours", {"_b_med": 50}, count_name="_b_n")
+    overall = exact_rank_stats(train.withColumn("_all", F.lit(1)), ["_all"], "resolution_hours",
+                               {"_med": 50}).first()
+    return sev, bins, float(overall["_med"]) if overall and overall["_med"] is not None else 0.0
 
-def _with_severity_median(df: DataFrame, med: DataFrame, overall: float) -> DataFrame:
-    m = med.select(F.col("severity").alias("_sev"), F.col("_median").cast("double").alias("_median"))
-    return df.join(F.broadcast(m), df["severity"].eqNullSafe(m["_sev"]), "left").withColumn(
-        "_median", F.coalesce(F.col("_median"), F.lit(overall))).drop("_sev")
 
+def _predict_medians(df: DataFrame, fit: tuple[DataFrame, DataFrame, float], use_bins: bool) -> DataFrame:
+    sev, bins, overall = fit
+    out = df.join(sev, "_sev", "left").withColumn("_s_med", F.coalesce(F.col("_s_med").cast("double"),
+                                                                       F.lit(overall)))
+    if not use_bins:
+        return out.withColumn("_pred", F.col("_s_med"))
+    out = out.join(bins, ["_sev", "_bin"], "left")
+    return out.withColumn("_pred", F.when(F.col("_b_n") >= MIN_BIN_ROWS, F.col("_b_med").cast("double"))
+                          .otherwise(F.col("_s_med")))
 
-def resolution_time_model(tickets: DataFrame, iterations: int = 30) -> DataFrame:
-    """Predicted whole resolution hours for every evaluation ticket row.
 
-    The learner is a boosted-tree regressor with absolute loss (it targets
-    the conditional median, which minimises absolute error); it replaces the
-    per-severity training median when its validation error is lower.
-    """
+def resolution_time_model(tickets: DataFrame, targets: DataFrame | None = None,
+                          as_of: datetime = REPORTING_AS_OF) -> DataFrame:
+    """Predicted whole resolution hours for every evaluation ticket row (see module notes)."""
     rows = tickets.withColumn("resolution_hours", whole_hours("created_at", "resolved_at")).where(
         F.col("ticket_id").isNotNull() & F.col("resolution_hours").isNotNull())
-    train = _features(rows.where(is_training()))
-    evaluation = _features(rows.where(~is_training()))
+    rows = _binned(rows, targets, as_of)
+    train, evaluation = rows.where(is_training()), rows.where(~is_training())
     fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
-    learner = GBTRegressor(featuresCol="_features", labelCol="_label", lossType="absolute", maxIter=iterations,
-                           maxDepth=5, maxBins=128, seed=7)
-    label = F.col("resolution_hours").cast("double").alias("_label")
-    fitted = _pipeline(learner).fit(fit_part.withColumn("_label", label))
-    med, overall = _severity_medians(fit_part)
-    valid = _with_severity_median(fitted.transform(valid_part), med, overall)
-    errors = valid.agg(
-        F.avg(F.abs(F.col("prediction") - F.col("resolution_hours"))).alias("model"),
-        F.avg(F.abs(F.col("_median") - F.col("resolution_hours"))).alias("baseline")).first()
-    if errors["model"] is not None and errors["model"] <= errors["baseline"]:
-        scored = fitted.transform(evaluation).withColumn("predicted_hours", F.col("prediction"))
-    else:
-        med, overall = _severity_medians(train)
-        scored = _with_severity_median(evaluation, med, overall).withColumn("predicted_hours", F.col("_median"))
+    partial = _fit_medians(fit_part)
+    err = F.avg(F.abs(F.col("_pred") - F.col("resolution_hours")))
+    model_err = _predict_medians(valid_part, partial, True).agg(err).first()[0]
+    base_err = _predict_medians(valid_part, partial, False).agg(err).first()[0]
+    use_bins = model_err is not None and base_err is not None and model_err <= base_err
+    scored = _predict_medians(evaluation, _fit_medians(train), use_bins)
     return scored.select("ticket_id", F.col("resolution_hours").cast("long"),
-                         F.col("predicted_hours").cast("double"))
+                         F.col("_pred").cast("double").alias("predicted_hours"))
 
 
 # --------------------------------------------------------------------------
