@@ -112,3 +112,43 @@ def test_generator_shares_at_scale(spark, small_dir):
             assert abs(100 * counts.get(value, 0) / n - 100 * weight / total) <= 1.0, (column, value)
     summary = kpis.batch_summary(batch).first()
     assert abs(summary.breach_pct - 56) <= 2
+
+
+def test_repeat_and_episodes_match_brute_force_on_dense_customers(spark):
+    import random
+    rnd = random.Random(11)
+    rows, stamps = [], {}
+    for c in ("hot", "warm", "cold"):
+        n = {"hot": 400, "warm": 60, "cold": 5}[c]
+        for i in range(n):
+            # Whole days, day boundaries and exact 7/30-day gaps are all likely.
+            offset = timedelta(days=rnd.choice([0, 1, 7, 30, rnd.randint(0, 120)]),
+                               seconds=rnd.choice([0, 0, 1, 86399, rnd.randint(0, 86399)]))
+            t = T0 + offset
+            rows.append(ticket(c, "V1", t, tid=f"{c}{i}"))
+            stamps.setdefault(c, []).append(t)
+    df = spark.createDataFrame(rows, CURATED_SCHEMA)
+
+    def brute_repeat():
+        total = 0
+        for c, ts in stamps.items():
+            for t in ts:
+                total += any(t - timedelta(days=30) <= s < t for s in ts)
+        return total
+
+    assert customers.repeat_contacts(df).first().repeat_tickets == brute_repeat()
+
+    want = set()
+    for c, ts in stamps.items():
+        ts = sorted(ts)
+        ep, first, count, prev = 1, ts[0], 0, None
+        for t in ts:
+            if prev is not None and (t - prev) > timedelta(days=7):
+                want.add((c, ep, first, prev, count))
+                ep, first, count = ep + 1, t, 0
+            count += 1
+            prev = t
+        want.add((c, ep, first, prev, count))
+    got = {(r.customer_id, r.episode_no, r.first_created.replace(tzinfo=UTC), r.last_created.replace(tzinfo=UTC),
+            r.tickets) for r in customers.customer_contact_episodes(df).collect()}
+    assert got == want

@@ -2,8 +2,9 @@
 repairs, top customers, and customer groups linked through shared vehicles.
 
 Per-customer ordered logic first collapses rows to one row per (customer,
-creation instant) with a count, so repeated rows and bursts shrink map-side
-before the per-customer window runs on the much smaller table.
+creation instant) with a count, and runs its ordered steps over one row per
+customer and calendar day, so a customer with a huge share of all tickets
+never puts more than one row per day into a single ordered partition.
 """
 
 from __future__ import annotations
@@ -12,17 +13,44 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.numeric import pct_tenths
-from ticketlake.functions.time import MICROS_PER_DAY, micros
+from ticketlake.functions.time import MICROS_PER_DAY, floor_div, micros
 from ticketlake.session import checkpoint_root
 
 VEHICLE_COLUMNS = ("vin_last6", "model_series", "model_year")
 
 
 def _contacts(tickets: DataFrame, *extra: str) -> DataFrame:
+    """Rows per (customer, creation instant, extra keys) with the UTC day number."""
     return (
         tickets.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
         .groupBy("customer_id", micros("created_at").alias("_t"), *extra)
         .agg(F.count("*").alias("_n"))
+        .withColumn("_day", floor_div(F.col("_t"), MICROS_PER_DAY))
+    )
+
+
+def _prior_contact(contacts: DataFrame, window_days: int) -> DataFrame:
+    """Per (customer, day): what is needed to tell whether an instant ``t`` of
+    that day has another contact in ``[t - window_days, t)``.
+
+    Such a contact is either earlier the same day (the day's first instant is
+    before ``t``), on one of the ``window_days - 1`` days before, or on the
+    day ``window_days`` back at or after ``t - window_days`` (that day's last
+    instant decides). The ordered step is a window over one row per customer
+    and day, so a customer holding a third of all tickets still contributes
+    at most one row per calendar day to it.
+    """
+    daily = contacts.groupBy("customer_id", "_day").agg(F.min("_t").alias("_dmin"), F.max("_t").alias("_dmax"))
+    before = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(-(window_days - 1), -1)
+    daily = daily.withColumn("_days_before", F.count("*").over(before))
+    edge = daily.select("customer_id", (F.col("_day") + window_days).alias("_day"), F.col("_dmax").alias("_edge"))
+    return daily.join(edge, ["customer_id", "_day"], "left")
+
+
+def _has_prior(window_days: int):
+    return (
+        (F.col("_dmin") < F.col("_t")) | (F.col("_days_before") > 0)
+        | F.coalesce(F.col("_edge") >= F.col("_t") - F.lit(window_days * MICROS_PER_DAY), F.lit(False))
     )
 
 
@@ -30,11 +58,11 @@ def repeat_contacts(tickets: DataFrame, window_days: int = 30) -> DataFrame:
     """Per market: tickets, and those raised by a customer who had another
     ticket (any market) in the ``window_days`` strictly before."""
     contacts = _contacts(tickets, "market")
-    prior = Window.partitionBy("customer_id").orderBy("_t").rangeBetween(-window_days * MICROS_PER_DAY, -1)
-    flagged = contacts.withColumn("_prior", F.sum("_n").over(prior))
+    flagged = contacts.join(_prior_contact(contacts, window_days), ["customer_id", "_day"])
+    repeat = _has_prior(window_days)
     return flagged.groupBy("market").agg(
         F.sum("_n").cast("long").alias("tickets"),
-        F.sum(F.when(F.col("_prior") > 0, F.col("_n")).otherwise(0)).cast("long").alias("repeat_tickets"),
+        F.sum(F.when(repeat, F.col("_n")).otherwise(0)).cast("long").alias("repeat_tickets"),
     ).select("market", "tickets", "repeat_tickets", pct_tenths(F.col("repeat_tickets"), F.col("tickets")).alias("repeat_pct"))
 
 
@@ -49,14 +77,27 @@ FROM r GROUP BY market
 
 
 def customer_contact_episodes(tickets: DataFrame, quiet_days: int = 7) -> DataFrame:
-    """Each customer's tickets split into episodes by gaps of more than ``quiet_days``."""
+    """Each customer's tickets split into episodes by gaps of more than ``quiet_days``.
+
+    An instant starts an episode when the customer has no contact in the
+    ``quiet_days`` before it. Two starts are more than ``quiet_days`` apart,
+    so a day holds at most one start; episodes are numbered over the starts,
+    and each instant joins the last start at or before it (the same day's
+    start if it is not later, else the last start of an earlier day). Every
+    ordered step runs over one row per customer and day.
+    """
     contacts = _contacts(tickets)
-    ordered = Window.partitionBy("customer_id").orderBy("_t")
-    gap = F.col("_t") - F.lag("_t").over(ordered)
-    starts = contacts.withColumn("_start", F.when(gap.isNull() | (gap > quiet_days * MICROS_PER_DAY), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "episode_no", F.sum("_start").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"))
-    return numbered.groupBy("customer_id", "episode_no").agg(
+    flagged = contacts.join(_prior_contact(contacts, quiet_days), ["customer_id", "_day"]).withColumn(
+        "_start", ~_has_prior(quiet_days))
+    starts = flagged.where("_start").groupBy("customer_id", "_day").agg(F.min("_t").alias("_start_t"))
+    starts = starts.withColumn(
+        "_start_no", F.row_number().over(Window.partitionBy("customer_id").orderBy("_day")).cast("long"))
+    days = contacts.select("customer_id", "_day").distinct().join(starts, ["customer_id", "_day"], "left")
+    earlier = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_prev_no", F.max("_start_no").over(earlier))
+    placed = contacts.join(days, ["customer_id", "_day"]).withColumn(
+        "episode_no", F.when(F.col("_start_t") <= F.col("_t"), F.col("_start_no")).otherwise(F.col("_prev_no")))
+    return placed.groupBy("customer_id", "episode_no").agg(
         F.timestamp_micros(F.min("_t")).alias("first_created"),
         F.timestamp_micros(F.max("_t")).alias("last_created"),
         F.sum("_n").cast("long").alias("tickets"),
