@@ -107,3 +107,25 @@ def test_approx_distinct_and_heavy_dealers(spark, mid_dir):
             assert d not in got
     for d, est in got.items():
         assert abs(est - dealers[d]) <= 0.005 * n
+
+
+def test_consecutive_pairs_across_segments_match_brute_force(spark):
+    import random
+
+    from ticketlake.operators.ordered import consecutive_pairs
+
+    rnd = random.Random(5)
+    # One ticket holds most rows, so it spans many range partitions.
+    rows = [("hot", rnd.randint(0, 50), rnd.randint(0, 3), rnd.choice("ABC")) for _ in range(3000)]
+    rows += [(f"t{i}", rnd.randint(0, 50), 0, rnd.choice("ABC")) for i in range(200) for _ in range(3)]
+    rows = list({(k, a, b): (k, a, b, v) for k, a, b, v in rows}.values())
+    df = spark.createDataFrame(rows, "k string, a int, b int, v string")
+    got = sorted((r.k, r.previous, r.current) for r in consecutive_pairs(df, "k", ["a", "b"], "v", 16).collect())
+    want = []
+    by_key = {}
+    for k, a, b, v in rows:
+        by_key.setdefault(k, []).append((a, b, v))
+    for k, items in by_key.items():
+        items.sort()
+        want += [(k, x[2], y[2]) for x, y in zip(items, items[1:])]
+    assert got == sorted(want)

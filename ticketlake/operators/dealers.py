@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 from ticketlake.functions.numeric import mean_tenths, pct_tenths
 from ticketlake.functions.sla import is_open
 from ticketlake.functions.time import whole_hours
-from ticketlake.operators.percentiles import exact_rank_stats
+from ticketlake.operators.percentiles import rank_stats_from_histogram
 
 
 def dealer_scorecard(tickets: DataFrame) -> DataFrame:
     """Per dealer: volume, stored breaches and rate, open backlog, mean and median resolution hours.
 
-    The median comes from a (dealer, hours) histogram, so the hot dealer that
-    holds a tenth of all tickets is reduced map-side like every other one.
-    The two per-dealer results are joined null-safely (a null dealer is a group).
+    One scan builds a (dealer, whole resolution hours) histogram that also
+    carries row, breach and backlog counts (unresolved rows form the null-hour
+    bucket). Every figure, the median included, is read from that histogram,
+    so the hot dealer holding a tenth of all tickets is reduced map-side like
+    every other one.
     """
-    main = tickets.groupBy("dealer_id").agg(
+    hist = tickets.groupBy("dealer_id", whole_hours("created_at", "resolved_at").alias("h")).agg(
         F.count("*").alias("tickets"),
         F.count_if(F.col("sla_breached")).alias("breached"),
         F.count_if(is_open()).alias("open_tickets"),
     )
-    hours = tickets.select("dealer_id", whole_hours("created_at", "resolved_at").alias("h"))
-    stats = exact_rank_stats(hours, ["dealer_id"], "h", {"median_res_hrs": 50}, count_name="_n", mean_sum_name="_s")
-    stats = stats.select(F.col("dealer_id").alias("_d"), "median_res_hrs", "_n", "_s")
-    joined = main.join(stats, main["dealer_id"].eqNullSafe(stats["_d"]), "left")
-    return joined.select(
-        "dealer_id", "tickets", "breached",
+    stats = rank_stats_from_histogram(hist, ["dealer_id"], "h", "tickets", {"median_res_hrs": 50},
+                                      extra_sums=("tickets", "breached", "open_tickets"))
+    return stats.select(
+        "dealer_id", F.col("tickets").cast("long"), F.col("breached").cast("long"),
         pct_tenths(F.col("breached"), F.col("tickets")).alias("breach_pct"),
-        "open_tickets",
-        mean_tenths(F.col("_s"), F.col("_n")).alias("avg_res_hrs"),
+        F.col("open_tickets").cast("long"),
+        F.when(F.col("_n") > 0, mean_tenths(F.col("_s"), F.col("_n"))).alias("avg_res_hrs"),
         F.col("median_res_hrs").cast("long"),
     )
 

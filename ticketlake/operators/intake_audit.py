@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions import intake as fi
 from ticketlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, hour_start, micros, parse_iso_instant, trunc_div, utc_date
 from ticketlake.schema import ACTIVE_STATUSES, FINISHED_STATUSES, RAW_FIELDS, SEVERITIES
+from ticketlake.operators.ordered import consecutive_pairs
 from ticketlake.sources.intake import parsed_lines
 
 # Reference SQL fragments (DuckDB) shared by the audits below.
@@ -167,15 +168,17 @@ def status_transition_counts(lines: DataFrame) -> DataFrame:
     """Status changes between successive intake states of each ticket.
 
     States of a ticket are ordered by update time, then landing time, file and
-    line; each consecutive pair with different status texts is one move.
+    line; each consecutive pair with different status texts is one move. The
+    pairs come from a range-partitioned ordering, so a ticket with a huge
+    number of states is spread over many tasks.
     """
     rows = _object_lines_with_update(lines).where(
         F.col("ticket_id").isNotNull() & F.col("status").isNotNull() & F.col("updated").isNotNull())
-    w = Window.partitionBy("ticket_id").orderBy("updated", "landed_at", "source_file", "line_no")
-    moves = rows.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"))
+    pairs = consecutive_pairs(rows, "ticket_id", ["updated", "landed_at", "source_file", "line_no"], "status")
     return (
-        moves.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
-        .groupBy("from_status", "to_status").agg(F.count("*").alias("transitions"))
+        pairs.where(F.col("previous") != F.col("current"))
+        .groupBy(F.col("previous").alias("from_status"), F.col("current").alias("to_status"))
+        .agg(F.count("*").alias("transitions"))
     )
 
 
@@ -197,13 +200,14 @@ PROBLEM_CODES = (
 )
 
 
-def validate_ticket_lines(lines: DataFrame) -> DataFrame:
+def validate_ticket_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Every selected line with the list of rules it breaks (empty when clean).
 
     A line that is not a JSON object gets only ``not_json``. Other codes:
     missing or empty ticket id, invalid created_at, severity or status outside
     the domain, null market, a model year that is not an integer, a flag that
-    is not a boolean word.
+    is not a boolean word. With ``keep_line`` the landing time and the line
+    text are kept too, for a quarantine.
     """
     p = parsed_lines(lines)
     checks = [
@@ -217,4 +221,5 @@ def validate_ticket_lines(lines: DataFrame) -> DataFrame:
     ]
     codes = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
     problems = F.when(F.col("is_object"), codes).otherwise(F.array(F.lit("not_json")))
-    return p.select("source_file", "line_no", F.col("ticket_id"), problems.alias("problems"))
+    extra = ["landed_at", "line"] if keep_line else []
+    return p.select("source_file", "line_no", F.col("ticket_id"), problems.alias("problems"), *extra)

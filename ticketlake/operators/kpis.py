@@ -109,26 +109,24 @@ def weekly_volume_change(tickets: DataFrame) -> DataFrame:
     """Tickets per market and creation week, against the week before.
 
     ``prev_week_tickets`` is the market's count in the week starting seven
-    days earlier (0 if none); ``change_pct`` is null when that is 0.
+    days earlier (0 if none); ``change_pct`` is null when that is 0. The
+    previous week comes from a lag over the market's weekly counts (one row
+    per week), used only when it is exactly seven days earlier.
     """
     weekly = (
         tickets.where(F.col("created_at").isNotNull())
         .groupBy("market", week_start("created_at").alias("week_start"))
         .agg(F.count("*").alias("tickets"))
     )
-    prev = weekly.select(
-        F.col("market").alias("_m"),
-        plus_micros("week_start", 7 * MICROS_PER_DAY).alias("_w"),
-        F.col("tickets").alias("prev_week_tickets"),
-    )
-    joined = weekly.join(
-        prev, weekly["market"].eqNullSafe(prev["_m"]) & (weekly["week_start"] == prev["_w"]), "left"
-    )
-    prev_n = F.coalesce(F.col("prev_week_tickets"), F.lit(0)).cast("long")
-    return joined.select(
-        "market", "week_start", "tickets",
-        prev_n.alias("prev_week_tickets"),
-        F.when(prev_n != 0, pct_tenths(F.col("tickets") - prev_n, prev_n)).alias("change_pct"),
+    by_week = Window.partitionBy("market").orderBy("week_start")
+    prev_start = F.lag("week_start").over(by_week)
+    exactly_prior = micros(prev_start) == micros("week_start") - F.lit(7 * MICROS_PER_DAY)
+    prev_n = F.when(exactly_prior, F.lag("tickets").over(by_week)).otherwise(F.lit(0)).cast("long")
+    with_prev = weekly.withColumn("prev_week_tickets", F.coalesce(prev_n, F.lit(0)).cast("long"))
+    return with_prev.select(
+        "market", "week_start", "tickets", "prev_week_tickets",
+        F.when(F.col("prev_week_tickets") != 0,
+               pct_tenths(F.col("tickets") - F.col("prev_week_tickets"), F.col("prev_week_tickets"))).alias("change_pct"),
     )
 
 

@@ -56,6 +56,29 @@ def exact_rank_stats(df: DataFrame, keys: Sequence[str], value: str,
     return hist.groupBy(*keys).agg(*aggs)
 
 
+def rank_stats_from_histogram(hist: DataFrame, keys: Sequence[str], value: str, weight: str,
+                              percents: Mapping[str, int], extra_sums: Sequence[str] = ()) -> DataFrame:
+    """Per group: the value at position ``ceil(p * n)`` from a weighted histogram.
+
+    ``hist`` holds one row per (keys, value) standing for ``weight`` rows. A
+    null value is a bucket of rows without a value: it counts in
+    ``extra_sums`` but not in the ranks, ``_n`` (rows with a value) or ``_s``
+    (sum of values, for a mean).
+    """
+    w = F.when(F.col(value).isNotNull(), F.col(weight)).otherwise(F.lit(0))
+    ordered = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    h = hist.withColumns({"_w": w, "_cum": F.sum(w).over(ordered), "_tot": F.sum(w).over(Window.partitionBy(*keys))})
+    aggs = [
+        F.min(F.when(F.col(value).isNotNull() & (F.col("_cum") >= ceil_rank(F.col("_tot"), pct)),
+                     F.col(value))).alias(name)
+        for name, pct in percents.items()
+    ]
+    aggs += [F.sum("_w").alias("_n"), F.sum(F.col(value).cast("long") * F.col(weight)).alias("_s")]
+    aggs += [F.sum(c).alias(c) for c in extra_sums]
+    return h.groupBy(*keys).agg(*aggs)
+
+
 def approx_rank_stats(df: DataFrame, keys: Sequence[str], value: str,
                       percents: Mapping[str, int], accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Per group: sketch estimates of the named percentiles and the exact count."""

@@ -83,31 +83,35 @@ def domain_share_drift(tickets: DataFrame, weights: DataFrame) -> DataFrame:
     One row per value-weight row (rows, expected_pct, observed_pct), plus one
     row per column with a null value for the rows matching no allowed value
     (nulls included). Values compare exactly as text. Shares are unrounded.
+
+    The tickets are scanned once, in one pipeline: value counts per (column,
+    value) are joined (full outer) with the domain, values outside it are
+    folded into the column's null row, and since every ticket row gives one
+    value per column, a column's counts also sum to the number of rows.
     """
     columns = _domain_columns(tickets, weights)
     counts = _value_counts(tickets, columns)
-    # The grand total is a scalar subquery, not a join.
-    total = tickets.select(F.count("*")).scalar()
     w = weights.where(F.col("column_name").isin(columns)).select("column_name", "value", "weight")
-    w = w.withColumn("_wsum", F.sum("weight").over(Window.partitionBy("column_name")))
-    matched = w.join(counts, ["column_name", "value"], "left").withColumn("_total", total)
-    listed = matched.select(
-        "column_name", "value",
+    joined = counts.join(w, ["column_name", "value"], "full_outer").select(
+        "column_name",
+        F.when(F.col("weight").isNotNull(), F.col("value")).alias("value"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        (F.lit(100.0) * F.col("weight") / F.col("_wsum")).alias("expected_pct"),
-        (F.lit(100.0) * F.coalesce(F.col("rows"), F.lit(0)) / F.col("_total")).alias("observed_pct"),
-    )
-    known = counts.join(w.select("column_name", "value"), ["column_name", "value"], "left_semi")
-    known_rows = known.groupBy("column_name").agg(F.sum("rows").alias("_known"))
-    per_column = (
-        w.select("column_name").distinct().join(known_rows, "column_name", "left").withColumn("_total", total)
+        "weight",
     )
-    other_rows = (F.col("_total") - F.coalesce(F.col("_known"), F.lit(0))).cast("long")
-    others = per_column.select(
-        "column_name", F.lit(None).cast("string").alias("value"), other_rows.alias("rows"),
-        F.lit(0.0).alias("expected_pct"), (F.lit(100.0) * other_rows / F.col("_total")).alias("observed_pct"),
+    # Every column gets its null row, even when no value falls outside the domain.
+    zero = w.select("column_name").distinct().select(
+        "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("rows"),
+        F.lit(None).cast("int").alias("weight"))
+    folded = joined.unionByName(zero).groupBy("column_name", "value").agg(
+        F.sum("rows").cast("long").alias("rows"), F.max("weight").alias("weight"))
+    per_column = Window.partitionBy("column_name")
+    total, wsum = F.sum("rows").over(per_column), F.sum("weight").over(per_column)
+    return folded.select(
+        "column_name", "value", "rows",
+        F.when(F.col("weight").isNull(), F.lit(0.0))
+        .otherwise(F.try_divide(F.lit(100.0) * F.col("weight"), wsum)).alias("expected_pct"),
+        F.try_divide(F.lit(100.0) * F.col("rows"), total).alias("observed_pct"),
     )
-    return listed.unionByName(others)
 
 
 def _ticket_values_sql(columns) -> str:

@@ -279,15 +279,11 @@ def status_transition_counts(spark, tables_dir):
 
 def validate_ticket_lines(spark, tables_dir, quarantine_path: str | None = None):
     """Problems of every selected intake line; lines with any problem are
-    written, with their codes and text, to a quarantine folder."""
-    lines = _lines(spark, tables_dir)
-    checked = intake_audit.validate_ticket_lines(lines)
+    appended, with their codes, text and landing time, to a quarantine folder."""
+    checked = intake_audit.validate_ticket_lines(_lines(spark, tables_dir), keep_line=True)
     target = quarantine_path or scratch_path(spark, "quarantine")
-    bad = checked.where(F.size("problems") > 0).join(
-        intake.selected_lines(lines).select("source_file", "line_no", "landed_at", "line"),
-        ["source_file", "line_no"], "left")
-    bad.write.mode("append").parquet(target)
-    return checked
+    checked.where(F.size("problems") > 0).write.mode("append").parquet(target)
+    return checked.drop("landed_at", "line")
 
 
 # --------------------------------------------------------------------------
