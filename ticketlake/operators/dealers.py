@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.numeric import mean_tenths, pct_tenths
 from ticketlake.functions.sla import is_open
-from ticketlake.functions.time import whole_hours
+from ticketlake.functions.time import week_start, whole_hours
 from ticketlake.operators.percentiles import rank_stats_from_histogram
 
 
@@ -77,3 +77,24 @@ SELECT a.market, a.dealer_id, a.tickets, a.breached, ((2000 * a.breached + a.tic
               AND b.breached * a.tickets > a.breached * b.tickets) AS breach_rank
 FROM p a
 """
+
+
+def dealer_weekly_breach_rate(tickets: DataFrame) -> DataFrame:
+    """Stored breach rate per dealer and creation week (Monday 00:00 UTC), to
+    see whether a dealer's breaches grow with its backlog."""
+    return (
+        tickets.where(F.col("created_at").isNotNull())
+        .groupBy("dealer_id", week_start("created_at").alias("week_start"))
+        .agg(F.count("*").alias("total"), F.count_if(F.col("sla_breached")).alias("breached"))
+        .withColumn("breach_pct", pct_tenths(F.col("breached"), F.col("total")))
+    )
+
+
+DEALER_WEEKLY_BREACH_RATE_SQL = """
+SELECT dealer_id,
+       to_timestamp(((epoch_us(created_at) // 86400000000) - ((epoch_us(created_at) // 86400000000 + 3) % 7)) * 86400)
+           AS week_start,
+       count(*) AS total, count(*) FILTER (WHERE sla_breached) AS breached,
+       ((2000 * count(*) FILTER (WHERE sla_breached) + count(*)) // (2 * count(*))) / 10.0 AS breach_pct
+FROM tickets WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""

@@ -193,6 +193,28 @@ SELECT from_status, to_status, count(*) AS transitions FROM m
 WHERE from_status IS NOT NULL AND from_status <> to_status GROUP BY 1, 2
 """
 
+def reopened_tickets(lines: DataFrame) -> DataFrame:
+    """Tickets whose intake states move from a finished status back to an
+    active one, with the number of such reopenings (exact status texts)."""
+    rows = _object_lines_with_update(lines).where(
+        F.col("ticket_id").isNotNull() & F.col("status").isNotNull() & F.col("updated").isNotNull())
+    pairs = consecutive_pairs(rows, "ticket_id", ["updated", "landed_at", "source_file", "line_no"], "status")
+    return (
+        pairs.where(F.col("previous").isin(*FINISHED_STATUSES) & F.col("current").isin(*ACTIVE_STATUSES))
+        .groupBy("ticket_id").agg(F.count("*").alias("reopens"))
+    )
+
+
+REOPENED_TICKETS_SQL = f"""
+WITH o AS (SELECT source_file, line_no, landed_at, json_extract_string(line, '$.ticket_id') AS ticket_id,
+                  json_extract_string(line, '$.status') AS status, {_UPDATED_SQL} AS upd
+           FROM ({SELECTED_LINES_SQL}) WHERE {_IS_OBJECT_SQL}),
+m AS (SELECT ticket_id, lag(status) OVER (PARTITION BY ticket_id ORDER BY upd, landed_at, source_file, line_no) AS prev,
+             status FROM o WHERE ticket_id IS NOT NULL AND status IS NOT NULL AND upd IS NOT NULL)
+SELECT ticket_id, count(*) AS reopens FROM m
+WHERE prev IN ('Resolved', 'Closed') AND status IN ('Open', 'In Progress', 'Waiting on Customer') GROUP BY 1
+"""
+
 # Problem codes of a raw line, in the order they are listed.
 PROBLEM_CODES = (
     "not_json", "no_ticket_id", "bad_created_at", "bad_severity", "bad_status",

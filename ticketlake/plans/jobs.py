@@ -195,6 +195,10 @@ def dealer_breach_rank_in_market(spark, tables_dir):
     return dealers.dealer_breach_rank_in_market(_tickets(spark, tables_dir))
 
 
+def dealer_weekly_breach_rate(spark, tables_dir):
+    return dealers.dealer_weekly_breach_rate(_tickets(spark, tables_dir))
+
+
 def approx_resolution_percentiles(spark, tables_dir):
     return approx.approx_resolution_percentiles(_tickets(spark, tables_dir))
 
@@ -277,6 +281,10 @@ def status_transition_counts(spark, tables_dir):
     return intake_audit.status_transition_counts(_lines(spark, tables_dir))
 
 
+def reopened_tickets(spark, tables_dir):
+    return intake_audit.reopened_tickets(_lines(spark, tables_dir))
+
+
 def validate_ticket_lines(spark, tables_dir, quarantine_path: str | None = None):
     """Problems of every selected intake line; lines with any problem are
     appended, with their codes, text and landing time, to a quarantine folder."""
