@@ -342,12 +342,15 @@ def daily_volume_forecast(spark, tables_dir):
 # Synthetic batches
 
 def generate_tickets(spark, tables_dir, count: int | None = None, seed: int = 42, days_back: int = 90,
-                     folder: str | None = None, as_of: datetime = REPORTING_AS_OF):
+                     folder: str | None = None, as_of: datetime = REPORTING_AS_OF, batch_size: int = 1000):
     """Generate a synthetic batch from the value domains and SLA targets, land
-    it as JSON Lines, and return it as read back by the load.
+    it as JSON Lines files of at most ``batch_size`` lines, and return it as
+    read back by the load.
 
-    By default the batch is as large as the curated table, for load tests at
-    the table's own scale.
+    The run report (total, stored breach rate and severity mix) is written
+    beside the files as ``_batch_summary``, which the intake reader skips. By
+    default the batch is as large as the curated table, for load tests at the
+    table's own scale.
     """
     configure_session(spark)
     n = count if count is not None else _tickets(spark, tables_dir).count()
@@ -355,10 +358,7 @@ def generate_tickets(spark, tables_dir, count: int | None = None, seed: int = 42
         spark, tables.read_value_weights(spark, tables_dir), _targets(spark, tables_dir),
         count=n, days_back=days_back, seed=seed, as_of=as_of)
     target = folder or scratch_path(spark, "generated")
-    load.export_jsonl(batch, target)
-    return intake.curate_records(intake.read_intake_folder(spark, target))
-
-
-def generated_batch_summary(batch: DataFrame) -> DataFrame:
-    """Total, breach rate and severity mix of a generated batch."""
-    return kpis.batch_summary(batch)
+    load.export_jsonl(batch, target, max_lines_per_file=batch_size)
+    landed = intake.curate_records(intake.read_intake_folder(spark, target))
+    kpis.batch_summary(landed).coalesce(1).write.mode("overwrite").json(f"{target.rstrip('/')}/_batch_summary")
+    return landed

@@ -29,10 +29,6 @@ from ticketlake.schema import (
 LINEAGE_COLUMNS = ("source_file", "line_no", "landed_at")
 
 
-class MalformedIntakeLine(RuntimeError):
-    """A selected intake line is not a JSON object."""
-
-
 def selected_lines(lines: DataFrame) -> DataFrame:
     """Lines the load reads: from ``.jsonl``/``.json`` files and not blank."""
     return lines.where(fi.is_intake_file("source_file") & ~fi.is_blank("line"))
