@@ -6,10 +6,9 @@ import math
 from datetime import datetime, timezone
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
-from ticketlake.operators import approx, quality, state
+from ticketlake.operators import quality, state
 from ticketlake.plans import jobs
 from ticketlake.schema import CURATED_SCHEMA
 from ticketlake.sources import tables

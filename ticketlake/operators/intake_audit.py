@@ -7,11 +7,11 @@ counted or flagged instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import intake as fi
-from ticketlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, hour_start, micros, parse_iso_instant, trunc_div, utc_date
+from ticketlake.functions.time import MICROS_PER_HOUR, hour_start, micros, parse_iso_instant, trunc_div, utc_date
 from ticketlake.schema import ACTIVE_STATUSES, FINISHED_STATUSES, RAW_FIELDS, SEVERITIES
 from ticketlake.operators.ordered import consecutive_pairs
 from ticketlake.sources.intake import parsed_lines

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.numeric import mean_tenths, pct_tenths
-from ticketlake.functions.sla import age_bucket, is_open, resolution_band, with_target_hours
+from ticketlake.functions.sla import age_bucket, created_within, is_open, resolution_band, with_target_hours
 from ticketlake.functions.time import (
     MICROS_PER_DAY, MICROS_PER_HOUR, iso_weekday, lit_instant, micros, plus_micros, utc_date,
     utc_day_number, utc_hour, week_start, whole_days, whole_hours, whole_minutes,
@@ -51,9 +51,8 @@ def daily_volume(tickets: DataFrame, as_of: datetime, days: int = 30) -> DataFra
     The cut-off is the instant ``as_of - days`` (inclusive), so the first
     date is partial; there is no upper bound and empty dates are absent.
     """
-    cutoff = micros(lit_instant(as_of)) - F.lit(days * MICROS_PER_DAY)
     return (
-        tickets.where(micros("created_at") >= cutoff)
+        tickets.where(created_within(days, as_of))
         .groupBy(utc_date("created_at").alias("ticket_date"))
         .agg(F.count("*").alias("ticket_count"))
         .orderBy("ticket_date")

@@ -92,6 +92,15 @@ def curated_from_lines(lines: DataFrame, keep_lineage: bool = False, strict: boo
     return curate_records(raw_records(lines, strict=strict), keep_lineage=keep_lineage)
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate record batches by column name, keeping repeats; a column
+    missing from a batch is null there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def list_intake_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the ``.jsonl``/``.json`` files directly inside ``folder``.
 
