@@ -157,3 +157,35 @@ def test_folder_reader_and_export_round_trip(spark, scratch, small_dir):
     # A second export adds files and keeps the first ones.
     load.export_jsonl(src.limit(10), folder)
     assert len(intake.list_intake_files(spark, folder)) == len(files) + 1
+
+
+def test_raw_folder_table_reads_only_intake_files(spark, scratch, small_dir):
+    from ticketlake.plans import catalog
+
+    folder = os.path.join(scratch, "landing")
+    load.export_jsonl(tables.read_tickets(spark, small_dir).limit(50), folder)
+    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as fh:
+        fh.write("free text, not json\n")
+    catalog.create_database(spark, "raw_test")
+    catalog.register_raw_folder(spark, folder, db="raw_test")
+    got = spark.sql("SELECT count(*) AS n, count(DISTINCT market) AS m FROM raw_test.tickets_raw").first()
+    assert got.n == 50 and got.m >= 1
+    assert dict(spark.table("raw_test.tickets_raw").dtypes)["model_year"] == "string"
+
+
+def test_upsert_in_place_moves_tickets_and_is_idempotent(spark, scratch):
+    path = os.path.join(scratch, "curated")
+    load.curate(lines_df(spark, [
+        ("a.jsonl", line(ticket_id="a", market="DE", updated_at="2024-03-02T00:00:00Z")),
+        ("a.jsonl", line(ticket_id="b", market="DE", updated_at="2024-03-02T00:00:00Z")),
+        ("a.jsonl", line(ticket_id="b", market="DE", updated_at="2024-03-01T00:00:00Z")),
+    ]), path)
+    batch = lines_df(spark, [
+        ("b.jsonl", line(ticket_id="a", market="US", status="Resolved", updated_at="2024-03-03T00:00:00Z")),
+        ("b.jsonl", line(ticket_id="b", market="DE", status="Closed", updated_at="2024-03-01T12:00:00Z")),
+        ("b.jsonl", line(ticket_id="c", market="GB", updated_at="2024-03-04T00:00:00Z")),
+    ])
+    first = sorted((r.ticket_id, r.market, r.status) for r in load.upsert_in_place(batch, path).collect())
+    assert first == [("a", "US", "Resolved"), ("b", "DE", "Open"), ("c", "GB", "Open")]
+    second = sorted((r.ticket_id, r.market, r.status) for r in load.upsert_in_place(batch, path).collect())
+    assert second == first
