@@ -14,7 +14,7 @@ from ticketlake.functions import intake as fi
 from ticketlake.functions.time import MICROS_PER_HOUR, hour_start, micros, parse_iso_instant, trunc_div, utc_date
 from ticketlake.schema import ACTIVE_STATUSES, FINISHED_STATUSES, RAW_FIELDS, SEVERITIES
 from ticketlake.operators.ordered import consecutive_pairs
-from ticketlake.sources.intake import parsed_lines
+from ticketlake.sources.intake import parse_into_columns, parsed_lines
 
 # Reference SQL fragments (DuckDB) shared by the audits below.
 SELECTED_LINES_SQL = """
@@ -40,13 +40,11 @@ def file_ingest_audit(lines: DataFrame) -> DataFrame:
     Counts are computed for every file, selected or not.
     """
     blank = fi.is_blank("line")
-    j = F.when(~blank, fi.parse_json_fields("line"))
-    per_line = lines.select(
-        "source_file", "landed_at", blank.alias("_blank"), j.alias("_j"),
-    ).select(
+    parsed = parse_into_columns(lines.select("source_file", "landed_at", "line", blank.alias("_blank")))
+    per_line = parsed.select(
         "source_file", "landed_at", "_blank",
-        (~F.col("_blank") & F.col("_j._corrupt_record").isNotNull()).alias("_bad"),
-        F.when(~F.col("_blank") & F.col("_j._corrupt_record").isNull(), F.col("_j.ticket_id")).alias("_tid"),
+        (~F.col("_blank") & ~F.col("is_object")).alias("_bad"),
+        F.when(~F.col("_blank") & F.col("is_object"), F.col("ticket_id")).alias("_tid"),
     )
     return per_line.groupBy("source_file").agg(
         F.max("landed_at").alias("landed_at"),

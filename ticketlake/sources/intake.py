@@ -34,20 +34,26 @@ def selected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(fi.is_intake_file("source_file") & ~fi.is_blank("line"))
 
 
+def parse_into_columns(df: DataFrame, line: str = "line") -> DataFrame:
+    """``df`` plus the fifteen ticket keys as text and ``is_object``.
+
+    The line is parsed once, inside a generator (``inline`` of a one-element
+    array). As a plain projection, the optimizer would split ``from_json``
+    into one pruned parse per field used and copy it into pushed-down
+    filters, parsing every line many times.
+    """
+    parsed = df.select("*", F.inline(F.array(fi.parse_json_fields(line))))
+    return parsed.withColumn("is_object", F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Selected lines with the fifteen keys as text and an ``is_object`` flag.
 
     Lines that are not JSON objects are kept with ``is_object`` false and all
     fields null, for audits that must count rather than fail.
     """
-    j = fi.parse_json_fields("line")
-    parsed = selected_lines(lines).select(*LINEAGE_COLUMNS, "line", j.alias("_j"))
-    return parsed.select(
-        *LINEAGE_COLUMNS,
-        "line",
-        F.col(f"_j.{CORRUPT_COLUMN}").isNull().alias("is_object"),
-        *[F.col(f"_j.{c}").alias(c) for c in RAW_FIELDS],
-    )
+    parsed = parse_into_columns(selected_lines(lines).select(*LINEAGE_COLUMNS, "line"))
+    return parsed.select(*LINEAGE_COLUMNS, "line", "is_object", *RAW_FIELDS)
 
 
 def _fail_unless_object() -> Column:
