@@ -14,7 +14,7 @@ from ticketlake.functions import intake as fi
 from ticketlake.functions.time import MICROS_PER_HOUR, hour_start, micros, parse_iso_instant, trunc_div, utc_date
 from ticketlake.schema import ACTIVE_STATUSES, FINISHED_STATUSES, RAW_FIELDS, SEVERITIES
 from ticketlake.operators.ordered import consecutive_pairs
-from ticketlake.sources.intake import parse_into_columns, parsed_lines
+from ticketlake.sources.intake import parse_into_columns, parsed_lines, selected_lines
 
 # Reference SQL fragments (DuckDB) shared by the audits below.
 SELECTED_LINES_SQL = """
@@ -75,8 +75,10 @@ def schema_drift_by_file(lines: DataFrame, expected=RAW_FIELDS) -> DataFrame:
     ``lines`` counts the file's object lines lacking the key (``missing``) or
     holding it (``extra``). A key with a null value is present.
     """
-    obj = parsed_lines(lines).where("is_object").select(
-        "source_file", F.array_distinct(fi.json_keys("line")).alias("_keys"))
+    # Top-level keys, null for a line that is not a JSON object; evaluated once
+    # per line inside a generator (see ``parse_into_columns``).
+    keys = F.struct(F.array_distinct(fi.json_keys("line")).alias("_keys"))
+    obj = selected_lines(lines).select("source_file", F.inline(F.array(keys))).where(F.col("_keys").isNotNull())
     per_file = obj.groupBy("source_file").agg(F.count("*").alias("_lines"))
     present = obj.select("source_file", F.explode("_keys").alias("key_name")).groupBy(
         "source_file", "key_name").agg(F.count("*").alias("_present"))

@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job applies. Column logic never depends on the session time
-# zone (see ticketlake.functions.time); UTC only makes displayed values and
-# partition-free date rendering match the stored instants.
+# zone (see ticketlake.functions.time); UTC only makes displayed values match
+# the stored instants. Parquet timestamps have no per-write option, so the
+# microsecond type is a session setting. Overwrite modes are set per write.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,7 +19,6 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
