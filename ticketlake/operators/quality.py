@@ -63,10 +63,13 @@ WHERE stored IS DISTINCT FROM recomputed
 
 
 def _domain_columns(tickets: DataFrame, weights: DataFrame) -> list[str]:
-    # The domain table names ticket columns, so this list is bounded by the
-    # ticket schema (fifteen names), whatever the size of either table.
-    names = [r[0] for r in weights.select("column_name").distinct().limit(len(tickets.columns) + 100).collect()]
-    return sorted(n for n in names if n in tickets.columns)
+    """Ticket columns named by the domain table.
+
+    Only names of ticket columns can come back, so the list read on the
+    driver is bounded by the ticket schema, whatever the tables' sizes.
+    """
+    named = weights.select("column_name").where(F.col("column_name").isin(*tickets.columns)).distinct()
+    return sorted(r[0] for r in named.collect())
 
 
 def _value_counts(tickets: DataFrame, columns: list[str]) -> DataFrame:
