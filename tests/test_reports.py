@@ -79,6 +79,7 @@ MORE_CASES = {
     "hourly_updates_late_cutoff": (jobs.hourly_updates_late_cutoff, intake_audit.HOURLY_UPDATES_LATE_CUTOFF_SQL, False),
     "status_transition_counts": (jobs.status_transition_counts, intake_audit.STATUS_TRANSITION_COUNTS_SQL, False),
     "reopened_tickets": (jobs.reopened_tickets, intake_audit.REOPENED_TICKETS_SQL, False),
+    "first_response_hours": (jobs.first_response_hours, intake_audit.FIRST_RESPONSE_HOURS_SQL, False),
     "dealer_weekly_breach_rate": (jobs.dealer_weekly_breach_rate, dealers.DEALER_WEEKLY_BREACH_RATE_SQL, False),
 }
 

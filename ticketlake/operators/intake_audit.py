@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import intake as fi
-from ticketlake.functions.time import MICROS_PER_HOUR, hour_start, micros, parse_iso_instant, trunc_div, utc_date
+from ticketlake.functions.time import (
+    MICROS_PER_HOUR, hour_start, micros, parse_iso_instant, trunc_div, utc_date, whole_hours,
+)
 from ticketlake.schema import ACTIVE_STATUSES, FINISHED_STATUSES, RAW_FIELDS, SEVERITIES
 from ticketlake.operators.ordered import consecutive_pairs
+from ticketlake.operators.percentiles import rank_stats_from_histogram
 from ticketlake.sources.intake import parse_into_columns, parsed_lines, selected_lines
 
 # Reference SQL fragments (DuckDB) shared by the audits below.
@@ -215,6 +218,62 @@ SELECT ticket_id, count(*) AS reopens FROM m
 WHERE prev IN ('Resolved', 'Closed') AND status IN ('Open', 'In Progress', 'Waiting on Customer') GROUP BY 1
 """
 
+def first_response_hours(lines: DataFrame) -> DataFrame:
+    """Hours from creation to the first intake state that is no longer Open,
+    per severity: tickets with such a state, exact median and 90th percentile.
+
+    Per ticket id (exact text): created is the earliest parsed created_at of
+    its states; the first response is the earliest parsed updated_at of a
+    state whose status is known and not exactly ``Open``; the severity is
+    the one of its latest state (by update, landing, file, line). Whole hours
+    are truncated toward zero. Tickets without a response or a creation time
+    are left out. Per-ticket values are partial aggregates, and percentiles
+    come from a (severity, hours) histogram, so no ticket or severity is
+    gathered in one task.
+    """
+    p = parsed_lines(lines).where(F.col("is_object") & F.col("ticket_id").isNotNull())
+    rows = p.select(
+        "ticket_id", "severity", "status", "landed_at", "source_file", "line_no",
+        parse_iso_instant("created_at").alias("_created"), parse_iso_instant("updated_at").alias("_updated"),
+    )
+    responded = F.col("status").isNotNull() & (F.col("status") != "Open")
+    per_ticket = rows.groupBy("ticket_id").agg(
+        F.min("_created").alias("_created"),
+        F.min(F.when(responded, F.col("_updated"))).alias("_first_response"),
+        F.max(F.struct("_updated", "landed_at", "source_file", "line_no", "severity")).alias("_latest"),
+    )
+    hours = per_ticket.select(
+        F.col("_latest.severity").alias("severity"),
+        whole_hours("_created", "_first_response").alias("h"),
+    ).where(F.col("h").isNotNull())
+    hist = hours.groupBy("severity", "h").agg(F.count("*").alias("_rows"))
+    stats = rank_stats_from_histogram(hist, ["severity"], "h", "_rows", {"median_hours": 50, "p90_hours": 90})
+    return stats.select("severity", F.col("_n").cast("long").alias("tickets"),
+                        F.col("median_hours").cast("long"), F.col("p90_hours").cast("long"))
+
+
+FIRST_RESPONSE_HOURS_SQL = f"""
+WITH o AS (SELECT source_file, line_no, landed_at, json_extract_string(line, '$.ticket_id') AS ticket_id,
+                  json_extract_string(line, '$.severity') AS severity, json_extract_string(line, '$.status') AS status,
+                  {_parse_ts_sql("json_extract_string(line, '$.created_at')")} AS created,
+                  {_UPDATED_SQL} AS upd
+           FROM ({SELECTED_LINES_SQL}) WHERE {_IS_OBJECT_SQL}),
+r AS (SELECT ticket_id, severity, row_number() OVER (PARTITION BY ticket_id
+             ORDER BY upd DESC NULLS LAST, landed_at DESC, source_file DESC, line_no DESC) AS rn
+      FROM o WHERE ticket_id IS NOT NULL),
+t AS (SELECT o.ticket_id, min(created) AS created,
+             min(upd) FILTER (WHERE status IS NOT NULL AND status <> 'Open') AS first_response,
+             any_value(r.severity) AS severity
+      FROM o JOIN r ON o.ticket_id = r.ticket_id AND r.rn = 1 GROUP BY 1),
+h AS (SELECT severity, CAST(trunc((epoch_us(first_response) - epoch_us(created)) / 3600000000.0) AS BIGINT) AS h
+      FROM t WHERE first_response IS NOT NULL AND created IS NOT NULL),
+k AS (SELECT severity, h, row_number() OVER (PARTITION BY severity ORDER BY h) AS rn,
+             count(*) OVER (PARTITION BY severity) AS n FROM h)
+SELECT severity, count(*) AS tickets, min(h) FILTER (WHERE rn >= (n + 1) // 2) AS median_hours,
+       min(h) FILTER (WHERE rn >= (90 * n + 99) // 100) AS p90_hours
+FROM k GROUP BY severity
+"""
+
 # Problem codes of a raw line, in the order they are listed.
 PROBLEM_CODES = (
     "not_json", "no_ticket_id", "bad_created_at", "bad_severity", "bad_status",

@@ -285,6 +285,10 @@ def reopened_tickets(spark, tables_dir):
     return intake_audit.reopened_tickets(_lines(spark, tables_dir))
 
 
+def first_response_hours(spark, tables_dir):
+    return intake_audit.first_response_hours(_lines(spark, tables_dir))
+
+
 def validate_ticket_lines(spark, tables_dir, quarantine_path: str | None = None):
     """Problems of every selected intake line; lines with any problem are
     appended, with their codes, text and landing time, to a quarantine folder."""
