@@ -26,7 +26,7 @@ lowest absolute error is used.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -228,10 +228,10 @@ def daily_volume_forecast(tickets: DataFrame, train_first: str = "2024-01-01", t
     The method is chosen by backtesting every candidate on the last
     ``horizon`` training days (trained on the days before them).
     """
-    spark = tickets.sparkSession
-    end_day = spark.range(1).select(F.date_add(F.to_date(F.lit(train_last)), horizon).cast("string")).first()[0]
+    last = date.fromisoformat(train_last)
+    end_day = (last + timedelta(days=horizon)).isoformat()
     counts = daily_counts(tickets, train_first, end_day).checkpoint(eager=True)
-    train_end = spark.range(1).select(F.unix_date(F.to_date(F.lit(train_last)))).first()[0]
+    train_end = (last - date(1970, 1, 1)).days
     backtest = _candidate_forecasts(counts.where(F.col("day") <= train_end), train_end - horizon, horizon)
     errors = backtest.groupBy("method").agg(F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("err"))
     best = errors.orderBy("err", "method").first()["method"]
