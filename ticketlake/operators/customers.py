@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.numeric import pct_tenths
 from ticketlake.functions.time import MICROS_PER_DAY, floor_div, micros
-from ticketlake.session import checkpoint_root
+from ticketlake.session import checkpointed
 
 VEHICLE_COLUMNS = ("vin_last6", "model_series", "model_year")
 
@@ -57,7 +57,7 @@ def _has_prior(window_days: int):
 def repeat_contacts(tickets: DataFrame, window_days: int = 30) -> DataFrame:
     """Per market: tickets, and those raised by a customer who had another
     ticket (any market) in the ``window_days`` strictly before."""
-    contacts = _contacts(tickets, "market")
+    contacts = checkpointed(_contacts(tickets, "market"))
     flagged = contacts.join(_prior_contact(contacts, window_days), ["customer_id", "_day"])
     repeat = _has_prior(window_days)
     return flagged.groupBy("market").agg(
@@ -86,7 +86,7 @@ def customer_contact_episodes(tickets: DataFrame, quiet_days: int = 7) -> DataFr
     start if it is not later, else the last start of an earlier day). Every
     ordered step runs over one row per customer and day.
     """
-    contacts = _contacts(tickets)
+    contacts = checkpointed(_contacts(tickets))
     flagged = contacts.join(_prior_contact(contacts, quiet_days), ["customer_id", "_day"]).withColumn(
         "_start", ~_has_prior(quiet_days))
     starts = flagged.where("_start").groupBy("customer_id", "_day").agg(F.min("_t").alias("_start_t"))
@@ -160,11 +160,6 @@ FROM tickets WHERE customer_id IS NOT NULL GROUP BY 1 ORDER BY tickets DESC, cus
 """
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def customer_vehicle_groups(tickets: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Customers linked transitively through shared vehicles.
 
@@ -184,8 +179,8 @@ def customer_vehicle_groups(tickets: DataFrame, max_rounds: int = 64) -> DataFra
                       & F.col("model_series").isNotNull() & F.col("model_year").isNotNull())
         .select(F.col("customer_id").alias("c"), *VEHICLE_COLUMNS).distinct()
     )
-    edges = _checkpointed(edges)
-    labels = _checkpointed(edges.select("c").distinct().withColumn("label", F.col("c")))
+    edges = checkpointed(edges)
+    labels = checkpointed(edges.select("c").distinct().withColumn("label", F.col("c")))
     for _ in range(max_rounds):
         vehicle_label = edges.join(labels, "c").groupBy(*VEHICLE_COLUMNS).agg(F.min("label").alias("vl"))
         offered = edges.join(vehicle_label, list(VEHICLE_COLUMNS)).groupBy("c").agg(F.min("vl").alias("offer"))
@@ -194,7 +189,7 @@ def customer_vehicle_groups(tickets: DataFrame, max_rounds: int = 64) -> DataFra
         parent = stepped.select(F.col("c").alias("_p"), F.col("label").alias("_pl"))
         jumped = stepped.join(parent, stepped["label"] == parent["_p"], "left").select(
             "c", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-        jumped = _checkpointed(jumped)
+        jumped = checkpointed(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "c").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped

@@ -35,6 +35,7 @@ from ticketlake.functions.sla import with_target_hours
 from ticketlake.functions.time import MICROS_PER_HOUR, lit_instant, micros, utc_day_number, whole_hours
 from ticketlake.operators.percentiles import exact_rank_stats
 from ticketlake.schema import REPORTING_AS_OF
+from ticketlake.session import checkpointed
 
 TRAINING_ID_ENDINGS = ("0", "2", "4", "6", "8", "a", "c", "e")
 # A row of the training split goes to validation when its id hash falls in
@@ -114,7 +115,9 @@ def _score_rates(df: DataFrame, fit: tuple[DataFrame, DataFrame, float], use_bin
 def sla_breach_risk_model(tickets: DataFrame, targets: DataFrame | None = None,
                           as_of: datetime = REPORTING_AS_OF) -> DataFrame:
     """Breach probability for every evaluation ticket row (see module notes)."""
-    rows = _binned(tickets.where(F.col("ticket_id").isNotNull() & F.col("sla_breached").isNotNull()), targets, as_of)
+    rows = checkpointed(_binned(
+        tickets.where(F.col("ticket_id").isNotNull() & F.col("sla_breached").isNotNull()), targets, as_of
+    ).select("ticket_id", "severity", "sla_breached", "_sev", "_bin"))
     train, evaluation = rows.where(is_training()), rows.where(~is_training())
     fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
     partial = _fit_rates(fit_part)
@@ -148,7 +151,7 @@ def resolution_time_model(tickets: DataFrame, targets: DataFrame | None = None,
     """Predicted whole resolution hours for every evaluation ticket row (see module notes)."""
     rows = tickets.withColumn("resolution_hours", whole_hours("created_at", "resolved_at")).where(
         F.col("ticket_id").isNotNull() & F.col("resolution_hours").isNotNull())
-    rows = _binned(rows, targets, as_of)
+    rows = checkpointed(_binned(rows, targets, as_of).select("ticket_id", "resolution_hours", "_sev", "_bin"))
     train, evaluation = rows.where(is_training()), rows.where(~is_training())
     fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
     partial = _fit_medians(fit_part)

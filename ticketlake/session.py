@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job applies. Column logic never depends on the session time
 # zone (see ticketlake.functions.time); UTC only makes displayed values match
@@ -52,6 +52,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised once in the shared checkpoint folder.
+
+    Used where one intermediate result feeds several branches of a plan (or
+    several actions): the branches then read it instead of each recomputing
+    its scan and shuffles, and its lineage is cut, so a lost executor costs a
+    re-read rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the shared checkpoint folder."""
     root = checkpoint_root(spark)
