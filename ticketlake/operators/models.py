@@ -5,13 +5,13 @@ training and evaluation by the last character of their id (even hex digits
 train), so the split is stable and needs no shuffle.
 
 Both ticket models are *binned empirical models*. The strongest signal known
-at opening is how long ago, relative to its SLA target, the ticket was opened
-at the reporting time: a ticket opened less than one target ago cannot yet
-have breached while open, and one resolved since then had little time. Rows
-are binned by severity and by that age-to-target ratio (computed from
-``created_at``, the severity's target and ``as_of``), and each bin learns its
-breach rate (shrunk toward the severity's rate) or its median resolution
-hours (backing off to the severity's median for thin bins). Training is two
+at opening is how long before the reporting time the ticket was opened: a
+ticket opened less than its SLA target ago cannot yet have breached while
+open, and one resolved since then had little time. Rows are binned by
+severity and by age at ``as_of`` on a log scale (computed from
+``created_at``), and each bin learns its breach rate (shrunk toward the
+severity's rate) or its median resolution hours (backing off to the
+severity's median for thin bins). Training is two
 grouped aggregates and scoring a join with the small bin table, so both
 scale with the cluster. Each model is first fitted on most training rows and
 compared on the rest (a validation slice chosen by id hash) with the
@@ -31,7 +31,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.sla import with_target_hours
 from ticketlake.functions.time import MICROS_PER_HOUR, lit_instant, micros, utc_day_number, whole_hours
 from ticketlake.operators.percentiles import exact_rank_stats
 from ticketlake.schema import REPORTING_AS_OF
@@ -41,8 +40,8 @@ TRAINING_ID_ENDINGS = ("0", "2", "4", "6", "8", "a", "c", "e")
 # A row of the training split goes to validation when its id hash falls in
 # this share; validation picks between the model and the baseline.
 VALIDATION_SHARE = 0.2
-# Upper edges of the age-to-target bins (ages in units of the SLA target).
-AGE_RATIO_EDGES = (0.5, 1.0, 2.0, 4.0, 8.0)
+# Upper edges of the age bins, in hours before the reporting time.
+AGE_HOURS_EDGES = (2, 8, 32, 128, 512)
 # Pseudo-rows of the severity rate added to each bin's breach rate.
 RATE_SHRINKAGE = 20
 # Bins with fewer training rows than this use the severity median.
@@ -59,16 +58,15 @@ def _validation_slice():
     return F.pmod(F.xxhash64("ticket_id"), F.lit(1000)) < int(VALIDATION_SHARE * 1000)
 
 
-def _binned(df: DataFrame, targets: DataFrame | None, as_of: datetime) -> DataFrame:
-    """Add ``_sev`` (severity, nulls as a key) and ``_bin`` (age-to-target bin)."""
-    t = with_target_hours(df, targets, "_t")
-    ratio = (micros(lit_instant(as_of)) - micros("created_at")) / (F.col("_t") * F.lit(float(MICROS_PER_HOUR)))
-    bin_expr = F.lit(len(AGE_RATIO_EDGES))
-    for i, edge in reversed(list(enumerate(AGE_RATIO_EDGES))):
-        bin_expr = F.when(ratio < edge, F.lit(i)).otherwise(bin_expr)
-    return t.withColumns({
+def _binned(df: DataFrame, as_of: datetime) -> DataFrame:
+    """Add ``_sev`` (severity, nulls as a key) and ``_bin`` (age bin at ``as_of``)."""
+    age_hours = (micros(lit_instant(as_of)) - micros("created_at")) / F.lit(float(MICROS_PER_HOUR))
+    bin_expr = F.lit(len(AGE_HOURS_EDGES))
+    for i, edge in reversed(list(enumerate(AGE_HOURS_EDGES))):
+        bin_expr = F.when(age_hours < edge, F.lit(i)).otherwise(bin_expr)
+    return df.withColumns({
         "_sev": F.coalesce(F.col("severity"), F.lit(_NULL_KEY)),
-        "_bin": F.when(ratio.isNull(), F.lit(-1)).otherwise(bin_expr),
+        "_bin": F.when(age_hours.isNull(), F.lit(-1)).otherwise(bin_expr),
     })
 
 
@@ -112,11 +110,10 @@ def _score_rates(df: DataFrame, fit: tuple[DataFrame, DataFrame, float], use_bin
     return out.withColumn("_score", shrunk)
 
 
-def sla_breach_risk_model(tickets: DataFrame, targets: DataFrame | None = None,
-                          as_of: datetime = REPORTING_AS_OF) -> DataFrame:
+def sla_breach_risk_model(tickets: DataFrame, as_of: datetime = REPORTING_AS_OF) -> DataFrame:
     """Breach probability for every evaluation ticket row (see module notes)."""
     rows = checkpointed(_binned(
-        tickets.where(F.col("ticket_id").isNotNull() & F.col("sla_breached").isNotNull()), targets, as_of
+        tickets.where(F.col("ticket_id").isNotNull() & F.col("sla_breached").isNotNull()), as_of
     ).select("ticket_id", "severity", "sla_breached", "_sev", "_bin"))
     train, evaluation = rows.where(is_training()), rows.where(~is_training())
     fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
@@ -146,12 +143,11 @@ def _predict_medians(df: DataFrame, fit: tuple[DataFrame, DataFrame, float], use
                           .otherwise(F.col("_s_med")))
 
 
-def resolution_time_model(tickets: DataFrame, targets: DataFrame | None = None,
-                          as_of: datetime = REPORTING_AS_OF) -> DataFrame:
+def resolution_time_model(tickets: DataFrame, as_of: datetime = REPORTING_AS_OF) -> DataFrame:
     """Predicted whole resolution hours for every evaluation ticket row (see module notes)."""
     rows = tickets.withColumn("resolution_hours", whole_hours("created_at", "resolved_at")).where(
         F.col("ticket_id").isNotNull() & F.col("resolution_hours").isNotNull())
-    rows = checkpointed(_binned(rows, targets, as_of).select("ticket_id", "resolution_hours", "_sev", "_bin"))
+    rows = checkpointed(_binned(rows, as_of).select("ticket_id", "resolution_hours", "_sev", "_bin"))
     train, evaluation = rows.where(is_training()), rows.where(~is_training())
     fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
     partial = _fit_medians(fit_part)

@@ -330,11 +330,11 @@ def refresh_dashboard_datasets(spark, tables_dir, out_root: str | None = None, a
 # Models
 
 def sla_breach_risk_model(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
-    return models.sla_breach_risk_model(_tickets(spark, tables_dir), _targets(spark, tables_dir), as_of)
+    return models.sla_breach_risk_model(_tickets(spark, tables_dir), as_of)
 
 
 def resolution_time_model(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
-    return models.resolution_time_model(_tickets(spark, tables_dir), _targets(spark, tables_dir), as_of)
+    return models.resolution_time_model(_tickets(spark, tables_dir), as_of)
 
 
 def daily_volume_forecast(spark, tables_dir):
