@@ -15,6 +15,7 @@ T0 = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def ticket(cust, vin, created=T0, category="Other", tid=None, series="Model 01", year=2020):
+    """A made-up ticket row for the tests."""
     return (tid or f"{cust}-{vin}-{created.isoformat()}", created, created, None, "P3", "Open", category, None,
             None, cust, vin, series, year, None, "DE")
 

@@ -17,6 +17,7 @@ def ts(text):
     return None if text is None else datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+# Made-up tickets for the test, with hand-computed expectations:
 # (id, severity, status, created_at, resolved_at, hours, resolution_hours, days_open, bucket, breach)
 EDGE_ROWS = [
     ("e01", "P1", "Resolved", "2024-03-01 10:50:00", "2024-03-01 11:10:00", 0, 0, None, None, False),

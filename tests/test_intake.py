@@ -18,6 +18,7 @@ LANDED = datetime(2024, 3, 2, tzinfo=UTC)
 
 
 def line(**fields):
+    """A made-up intake line for the tests; ``...`` omits a key."""
     import json
     base = {"ticket_id": "t1", "created_at": "2024-03-01T10:00:00+00:00", "updated_at": "2024-03-01T10:00:00+00:00",
             "resolved_at": None, "severity": "P1", "status": "Open", "category": "Other", "channel": "Phone",
@@ -67,6 +68,7 @@ def test_text_fields_kept_exactly_and_casts(spark):
 
 
 def test_selection_blank_lines_and_stray_files(spark):
+    # Stray notes and a truncated partial upload, made up for the test.
     df = lines_df(spark, [
         ("a.jsonl", line(ticket_id="t1")),
         ("a.jsonl", ""),
@@ -164,6 +166,7 @@ def test_raw_folder_table_reads_only_intake_files(spark, scratch, small_dir):
 
     folder = os.path.join(scratch, "landing")
     load.export_jsonl(tables.read_tickets(spark, small_dir).limit(50), folder)
+    # A stray note made up for the test.
     with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as fh:
         fh.write("free text, not json\n")
     catalog.create_database(spark, "raw_test")

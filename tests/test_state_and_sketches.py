@@ -17,6 +17,7 @@ UTC = timezone.utc
 
 
 def row(tid, updated, status="Open", market="DE", severity="P1"):
+    """A made-up ticket row for the tests."""
     u = None if updated is None else datetime(2024, 3, updated, tzinfo=UTC)
     return (tid, datetime(2024, 3, 1, tzinfo=UTC), u, None, severity, status, None, None, None, None, None, None,
             None, None, market)
