@@ -137,7 +137,7 @@ SELECT a.market, a.week_start, a.tickets, coalesce(b.tickets, 0) AS prev_week_ti
        CASE WHEN coalesce(b.tickets, 0) = 0 THEN NULL
             ELSE sign(a.tickets - b.tickets) * ((2000 * abs(a.tickets - b.tickets) + b.tickets) // (2 * b.tickets)) / 10.0
        END AS change_pct
-FROM w a LEFT JOIN w b ON a.market = b.market AND b.week_start = a.week_start - INTERVAL 7 DAY
+FROM w a LEFT JOIN w b ON a.market = b.market AND epoch_us(b.week_start) = epoch_us(a.week_start) - 7 * 86400000000
 """
 
 
@@ -249,8 +249,8 @@ def backlog_by_day(tickets: DataFrame, first_day: str = "2024-01-01", last_day:
 
 BACKLOG_BY_DAY_SQL = """
 WITH days AS (
-  SELECT d::DATE AS day, epoch_us(d::TIMESTAMPTZ) AS s, epoch_us(d::TIMESTAMPTZ) + 86400000000 AS e
-  FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-03-31', INTERVAL 1 DAY) t(d)),
+  SELECT DATE '1970-01-01' + CAST(n AS INTEGER) AS day, n * 86400000000 AS s, (n + 1) * 86400000000 AS e
+  FROM range(CAST(DATE '2024-01-01' - DATE '1970-01-01' AS BIGINT), CAST(DATE '2024-03-31' - DATE '1970-01-01' AS BIGINT)) t(n)),
 t AS (SELECT epoch_us(created_at) AS c, epoch_us(resolved_at) AS r FROM tickets WHERE created_at IS NOT NULL)
 SELECT day,
   (SELECT count(*) FROM t WHERE c >= s AND c < e) AS created,
