@@ -34,6 +34,11 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
            "status:string,category:string,dealer_id:string,model_series:string,market:string>" in text
 
 
+def test_time_windows_reach_the_scan(spark, small_dir):
+    assert "GreaterThanOrEqual(created_at,2024-03-01 01:00:00.0)" in plan_text(jobs.daily_volume(spark, small_dir))
+    assert "LessThan(created_at,2024-03-31 00:00:00.0)" in plan_text(jobs.backlog_by_day(spark, small_dir))
+
+
 def test_reports_stay_in_the_jvm(spark, small_dir):
     for name in ("resolution_time_by_severity", "dealer_scorecard", "backlog_by_day", "repeat_contacts",
                  "parse_ticket_lines", "file_ingest_audit", "duplicate_ticket_report", "domain_share_drift"):

@@ -15,7 +15,7 @@ beside it, at the default reporting time 2024-03-31 01:00:00 UTC
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -220,7 +220,10 @@ def backlog_by_day(tickets: DataFrame, first_day: str = "2024-01-01", last_day:
     c = utc_day_number("created_at")
     r = utc_day_number("resolved_at")
     closed = F.when(F.col("resolved_at").isNotNull(), F.greatest(c, r))
-    base = tickets.where(F.col("created_at").isNotNull())
+    # Tickets created after the range add nothing to it; comparing the column
+    # with a literal lets the scan skip their row groups.
+    after_range = datetime.combine(date.fromisoformat(last_day) + timedelta(days=1), time.min, timezone.utc)
+    base = tickets.where(F.col("created_at").isNotNull() & (F.col("created_at") < lit_instant(after_range)))
     events = base.select(F.inline(F.array(
         F.struct(c.alias("day"), F.lit(1).alias("created"), F.lit(0).alias("resolved"), F.lit(1).alias("delta")),
         F.struct(r.alias("day"), F.lit(0).alias("created"), F.lit(1).alias("resolved"), F.lit(0).alias("delta")),
