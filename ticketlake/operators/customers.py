@@ -168,28 +168,35 @@ def customer_vehicle_groups(tickets: DataFrame, max_rounds: int = 64) -> DataFra
     label of its customers, each customer the smallest label of its vehicles,
     and then the label of its label. Labels only shrink and stay inside the
     component, so they converge to the component's smallest customer id.
-    Every step is a join or a partially aggregated ``min``; no list of
-    neighbours is ever gathered, and each round's labels are checkpointed to
-    the shared checkpoint folder to cut lineage. The loop stops when a round
-    changes no label (one count per round on the driver).
+
+    The edge list (distinct customer-vehicle pairs) is the large input. It is
+    checkpointed twice, hash-partitioned by customer and by vehicle, so every
+    round joins it in place and only the label tables (one row per customer
+    or vehicle, reduced map-side by ``min``) move. No list of neighbours is
+    ever gathered; each round's labels are checkpointed to cut lineage, and
+    the loop stops when a round changes no label (one count per round on
+    the driver).
     """
+    spark = tickets.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = tickets.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("c")).distinct()
     edges = (
         tickets.where(F.col("customer_id").isNotNull() & F.col("vin_last6").isNotNull()
                       & F.col("model_series").isNotNull() & F.col("model_year").isNotNull())
         .select(F.col("customer_id").alias("c"), *VEHICLE_COLUMNS).distinct()
     )
-    edges = checkpointed(edges)
-    labels = checkpointed(edges.select("c").distinct().withColumn("label", F.col("c")))
+    by_customer = checkpointed(edges.repartition(n, "c"))
+    by_vehicle = checkpointed(by_customer.repartition(n, *VEHICLE_COLUMNS))
+    labels = checkpointed(by_customer.select("c").distinct().withColumn("label", F.col("c")))
     for _ in range(max_rounds):
-        vehicle_label = edges.join(labels, "c").groupBy(*VEHICLE_COLUMNS).agg(F.min("label").alias("vl"))
-        offered = edges.join(vehicle_label, list(VEHICLE_COLUMNS)).groupBy("c").agg(F.min("vl").alias("offer"))
+        vehicle_label = by_customer.join(labels, "c").groupBy(*VEHICLE_COLUMNS).agg(F.min("label").alias("vl"))
+        offered = by_vehicle.join(vehicle_label, list(VEHICLE_COLUMNS)).groupBy("c").agg(F.min("vl").alias("offer"))
         stepped = labels.join(offered, "c", "left").select(
             "c", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
         parent = stepped.select(F.col("c").alias("_p"), F.col("label").alias("_pl"))
         jumped = stepped.join(parent, stepped["label"] == parent["_p"], "left").select(
             "c", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-        jumped = checkpointed(jumped)
+        jumped = checkpointed(jumped.repartition(n, "c"))
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "c").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
