@@ -179,7 +179,8 @@ def daily_counts(tickets: DataFrame, first_day: str, last_day: str) -> DataFrame
 
 
 # Candidate forecasts: (name, kind, span). ``weekday`` averages the same
-# weekday over the last ``span`` weeks; ``level`` averages the last ``span`` days.
+# weekday over the last ``span`` training weeks; ``level`` averages the last
+# ``span`` training days.
 FORECAST_CANDIDATES = (
     ("same_weekday_last_week", "weekday", 1),
     ("same_weekday_4_weeks", "weekday", 4),
@@ -192,31 +193,31 @@ FORECAST_CANDIDATES = (
 
 
 def _candidate_forecasts(counts: DataFrame, train_end: int, horizon: int) -> DataFrame:
-    """Forecasts of every candidate for days ``train_end + 1 .. + horizon``."""
-    history = counts.where(F.col("day") <= train_end)
-    targets = counts.where((F.col("day") > train_end) & (F.col("day") <= train_end + horizon)).select(
-        "market", "day", F.col("n").alias("actual"))
-    outs = []
+    """Every candidate's forecast (one column each) for days ``train_end + 1 .. + horizon``.
+
+    All candidates depend only on the market, the weekday and the training
+    cut-off, so one conditional aggregate per (market, weekday) over the
+    training days gives them all.
+    """
+    dow = F.pmod(F.col("day"), F.lit(7))
+    history = counts.where(F.col("day") <= train_end).withColumn("_dow", dow)
+    aggs = []
     for name, kind, span in FORECAST_CANDIDATES:
+        window_days = span * 7 if kind == "weekday" else span
+        recent = F.col("day") > train_end - window_days
+        aggs += [F.sum(F.when(recent, F.col("n"))).alias(f"_{name}_s"), F.count(F.when(recent, 1)).alias(f"_{name}_c")]
+    stats = history.groupBy("market", "_dow").agg(*aggs)
+    per_market = Window.partitionBy("market")
+    cols = []
+    for name, kind, _ in FORECAST_CANDIDATES:
+        s_, c_ = F.col(f"_{name}_s"), F.col(f"_{name}_c")
         if kind == "level":
-            level = history.where(F.col("day") > train_end - span).groupBy("market").agg(
-                F.avg("n").alias("forecast"))
-            f = targets.join(level, "market", "left")
-        else:
-            # Weeks back from the latest training day with the same weekday.
-            lag_weeks = F.ceil((F.col("day") - F.lit(train_end)) / 7.0)
-            keyed = targets.withColumn("_base", F.col("day") - lag_weeks * 7)
-            past = history.select("market", F.col("day").alias("_d"), F.col("n").alias("_n"))
-            joined = keyed.join(past, (keyed["market"] == past["market"])
-                                & (past["_d"] <= keyed["_base"]) & (past["_d"] > keyed["_base"] - span * 7)
-                                & (F.pmod(keyed["_base"] - past["_d"], F.lit(7)) == 0), "left").drop(past["market"])
-            f = joined.groupBy("market", "day", "actual").agg(F.avg("_n").alias("forecast"))
-        outs.append(f.select("market", "day", "actual", F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"),
-                             F.lit(name).alias("method")))
-    result = outs[0]
-    for f in outs[1:]:
-        result = result.unionByName(f)
-    return result
+            s_, c_ = F.sum(s_).over(per_market), F.sum(c_).over(per_market)
+        cols.append(F.coalesce(F.try_divide(s_.cast("double"), c_.cast("double")), F.lit(0.0)).alias(name))
+    forecasts = stats.select("market", "_dow", *cols)
+    targets = counts.where((F.col("day") > train_end) & (F.col("day") <= train_end + horizon)).select(
+        "market", "day", F.col("n").alias("actual"), dow.alias("_dow"))
+    return targets.join(forecasts, ["market", "_dow"], "left").na.fill(0.0, [n for n, _, _ in FORECAST_CANDIDATES])
 
 
 def daily_volume_forecast(tickets: DataFrame, train_first: str = "2024-01-01", train_last: str = "2024-03-16",
@@ -229,13 +230,13 @@ def daily_volume_forecast(tickets: DataFrame, train_first: str = "2024-01-01", t
     """
     last = date.fromisoformat(train_last)
     end_day = (last + timedelta(days=horizon)).isoformat()
-    counts = daily_counts(tickets, train_first, end_day).checkpoint(eager=True)
+    counts = checkpointed(daily_counts(tickets, train_first, end_day))
     train_end = (last - date(1970, 1, 1)).days
     backtest = _candidate_forecasts(counts.where(F.col("day") <= train_end), train_end - horizon, horizon)
-    errors = backtest.groupBy("method").agg(F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("err"))
-    best = errors.orderBy("err", "method").first()["method"]
-    final = _candidate_forecasts(counts, train_end, horizon).where(F.col("method") == best)
+    errors = backtest.agg(*[F.sum(F.abs(F.col(n) - F.col("actual"))).alias(n) for n, _, _ in FORECAST_CANDIDATES]).first()
+    best = min((errors[n], n) for n, _, _ in FORECAST_CANDIDATES)[1]
+    final = _candidate_forecasts(counts, train_end, horizon)
     return final.select(
         "market", F.date_from_unix_date(F.col("day").cast("int")).alias("forecast_date"),
-        F.greatest(F.col("forecast"), F.lit(0.0)).cast("double").alias("forecast"),
+        F.greatest(F.col(best), F.lit(0.0)).cast("double").alias("forecast"),
         F.col("actual").cast("long").alias("actual"))
