@@ -192,3 +192,70 @@ def test_upsert_in_place_moves_tickets_and_is_idempotent(spark, scratch):
     assert first == [("a", "US", "Resolved"), ("b", "DE", "Open"), ("c", "GB", "Open")]
     second = sorted((r.ticket_id, r.market, r.status) for r in load.upsert_in_place(batch, path).collect())
     assert second == first
+
+
+def _python_problems(text):
+    """The validation rules written directly in Python, for comparison."""
+    import json
+    import re
+    from datetime import datetime as _dt
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return None, ["not_json"]
+    if not isinstance(obj, dict):
+        return None, ["not_json"]
+
+    def as_text(v):
+        if v is None:
+            return None
+        if isinstance(v, str):
+            return v
+        return json.dumps(v)
+
+    f = {k: as_text(obj.get(k)) for k in ("ticket_id", "created_at", "severity", "status", "market",
+                                           "model_year", "sla_breached")}
+    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+
+    def valid_ts(t):
+        if t is None or not re.match(iso, t):
+            return False
+        try:
+            _dt.fromisoformat(t if re.search(r"(Z|[+-][0-9]{2}:[0-9]{2})$", t) else t + "Z")
+            return True
+        except ValueError:
+            return False
+
+    out = []
+    if f["ticket_id"] in (None, ""):
+        out.append("no_ticket_id")
+    if not valid_ts(f["created_at"]):
+        out.append("bad_created_at")
+    if f["severity"] not in ("P1", "P2", "P3", "P4"):
+        out.append("bad_severity")
+    if f["status"] not in ("Open", "In Progress", "Waiting on Customer", "Resolved", "Closed"):
+        out.append("bad_status")
+    if f["market"] is None:
+        out.append("no_market")
+    if f["model_year"] is not None and not re.match(r"^[+-]?[0-9]+$", f["model_year"].strip(" ")):
+        out.append("bad_model_year")
+    words = ("true", "t", "yes", "y", "1", "false", "f", "no", "n", "0")
+    if f["sla_breached"] is not None and f["sla_breached"].strip(" ").lower() not in words:
+        out.append("bad_sla_breached")
+    return f["ticket_id"], out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validation_matches_python_rules_on_the_intake(spark, scale):
+    from conftest import data_dir
+
+    lines = tables.read_ticket_lines(spark, data_dir(scale))
+    got = {(r.source_file, r.line_no, r.ticket_id, tuple(r.problems))
+           for r in intake_audit.validate_ticket_lines(lines).collect()}
+    want = set()
+    for r in lines.collect():
+        selected = r.source_file.endswith((".jsonl", ".json")) and r.line.strip() != ""
+        if selected:
+            tid, problems = _python_problems(r.line)
+            want.add((r.source_file, r.line_no, tid, tuple(problems)))
+    assert got == want
