@@ -169,10 +169,12 @@ def customer_vehicle_groups(tickets: DataFrame, max_rounds: int = 64) -> DataFra
     and then the label of its label. Labels only shrink and stay inside the
     component, so they converge to the component's smallest customer id.
 
-    The edge list (distinct customer-vehicle pairs) is the large input. It is
-    checkpointed twice, hash-partitioned by customer and by vehicle, so every
-    round joins it in place and only the label tables (one row per customer
-    or vehicle, reduced map-side by ``min``) move. No list of neighbours is
+    The edge list (distinct customer-vehicle pairs) is the large input. Only
+    vehicles shared by two or more customers are kept, since no other vehicle
+    links anyone. The kept edges are checkpointed twice, hash-partitioned by
+    customer and by vehicle, so every round joins them in place and only the
+    label tables (one row per customer or vehicle, reduced map-side by
+    ``min``) move. No list of neighbours is
     ever gathered; each round's labels are checkpointed to cut lineage, and
     the loop stops when a round changes no label (one count per round on
     the driver).
@@ -185,6 +187,10 @@ def customer_vehicle_groups(tickets: DataFrame, max_rounds: int = 64) -> DataFra
                       & F.col("model_series").isNotNull() & F.col("model_year").isNotNull())
         .select(F.col("customer_id").alias("c"), *VEHICLE_COLUMNS).distinct()
     )
+    # Only a vehicle with two or more customers links anyone; the others are
+    # dropped before the rounds, and their customers stay groups of one.
+    shared = edges.groupBy(*VEHICLE_COLUMNS).agg(F.count("*").alias("_k")).where(F.col("_k") >= 2)
+    edges = edges.join(shared.select(*VEHICLE_COLUMNS), list(VEHICLE_COLUMNS), "left_semi")
     by_customer = checkpointed(edges.repartition(n, "c"))
     by_vehicle = checkpointed(by_customer.repartition(n, *VEHICLE_COLUMNS))
     labels = checkpointed(by_customer.select("c").distinct().withColumn("label", F.col("c")))
@@ -204,10 +210,15 @@ def customer_vehicle_groups(tickets: DataFrame, max_rounds: int = 64) -> DataFra
             break
     else:
         raise RuntimeError(f"customer groups did not converge in {max_rounds} rounds")
-    grouped = nodes.join(labels, "c", "left").select(
-        F.col("c").alias("customer_id"), F.coalesce(F.col("label"), F.col("c")).alias("group_id"))
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
+    # Group sizes are counted over the linked customers only; everyone else
+    # is a group of one.
+    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
+    linked = labels.join(sizes, "label").select("c", F.col("label").alias("group_id"), "group_size")
+    return nodes.join(linked, "c", "left").select(
+        F.col("c").alias("customer_id"),
+        F.coalesce(F.col("group_id"), F.col("c")).alias("group_id"),
+        F.coalesce(F.col("group_size"), F.lit(1)).cast("long").alias("group_size"),
+    )
 
 
 CUSTOMER_VEHICLE_GROUPS_SQL = """
