@@ -54,15 +54,28 @@ def _has_prior(window_days: int):
     )
 
 
+def _spans(contacts: DataFrame) -> DataFrame:
+    """First and last contact instant per customer."""
+    return contacts.groupBy("customer_id").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+
+
 def repeat_contacts(tickets: DataFrame, window_days: int = 30) -> DataFrame:
     """Per market: tickets, and those raised by a customer who had another
-    ticket (any market) in the ``window_days`` strictly before."""
+    ticket (any market) in the ``window_days`` strictly before.
+
+    Customers with a single contact instant (the long tail of one-time
+    customers) cannot repeat and skip the ordered step.
+    """
     contacts = checkpointed(_contacts(tickets, "market"))
-    flagged = contacts.join(_prior_contact(contacts, window_days), ["customer_id", "_day"])
-    repeat = _has_prior(window_days)
-    return flagged.groupBy("market").agg(
+    spans = _spans(contacts)
+    busy = contacts.join(spans.where(F.col("_hi") > F.col("_lo")).select("customer_id"), "customer_id", "left_semi")
+    once = contacts.join(spans.where(F.col("_hi") == F.col("_lo")).select("customer_id"), "customer_id", "left_semi")
+    flagged = busy.join(_prior_contact(busy, window_days), ["customer_id", "_day"]).select(
+        "market", "_n", _has_prior(window_days).alias("_repeat"))
+    rows = flagged.unionByName(once.select("market", "_n", F.lit(False).alias("_repeat")))
+    return rows.groupBy("market").agg(
         F.sum("_n").cast("long").alias("tickets"),
-        F.sum(F.when(repeat, F.col("_n")).otherwise(0)).cast("long").alias("repeat_tickets"),
+        F.sum(F.when(F.col("_repeat"), F.col("_n")).otherwise(0)).cast("long").alias("repeat_tickets"),
     ).select("market", "tickets", "repeat_tickets", pct_tenths(F.col("repeat_tickets"), F.col("tickets")).alias("repeat_pct"))
 
 
@@ -84,9 +97,21 @@ def customer_contact_episodes(tickets: DataFrame, quiet_days: int = 7) -> DataFr
     so a day holds at most one start; episodes are numbered over the starts,
     and each instant joins the last start at or before it (the same day's
     start if it is not later, else the last start of an earlier day). Every
-    ordered step runs over one row per customer and day.
+    ordered step runs over one row per customer and day. A customer whose
+    contacts span at most ``quiet_days`` (the long tail of one-time
+    customers) is one episode and skips those steps.
     """
     contacts = checkpointed(_contacts(tickets))
+    spans = _spans(contacts)
+    short = spans.where(F.col("_hi") - F.col("_lo") <= F.lit(quiet_days * MICROS_PER_DAY))
+    single = contacts.join(short.select("customer_id"), "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.lit(1).cast("long").alias("episode_no"),
+        F.timestamp_micros(F.min("_t")).alias("first_created"),
+        F.timestamp_micros(F.max("_t")).alias("last_created"),
+        F.sum("_n").cast("long").alias("tickets"),
+    )
+    long = spans.where(F.col("_hi") - F.col("_lo") > F.lit(quiet_days * MICROS_PER_DAY)).select("customer_id")
+    contacts = contacts.join(long, "customer_id", "left_semi")
     flagged = contacts.join(_prior_contact(contacts, quiet_days), ["customer_id", "_day"]).withColumn(
         "_start", ~_has_prior(quiet_days))
     starts = flagged.where("_start").groupBy("customer_id", "_day").agg(F.min("_t").alias("_start_t"))
@@ -97,11 +122,12 @@ def customer_contact_episodes(tickets: DataFrame, quiet_days: int = 7) -> DataFr
     days = days.withColumn("_prev_no", F.max("_start_no").over(earlier))
     placed = contacts.join(days, ["customer_id", "_day"]).withColumn(
         "episode_no", F.when(F.col("_start_t") <= F.col("_t"), F.col("_start_no")).otherwise(F.col("_prev_no")))
-    return placed.groupBy("customer_id", "episode_no").agg(
+    multi = placed.groupBy("customer_id", "episode_no").agg(
         F.timestamp_micros(F.min("_t")).alias("first_created"),
         F.timestamp_micros(F.max("_t")).alias("last_created"),
         F.sum("_n").cast("long").alias("tickets"),
     )
+    return multi.unionByName(single)
 
 
 CUSTOMER_CONTACT_EPISODES_SQL = """
