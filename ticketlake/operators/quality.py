@@ -208,19 +208,18 @@ FROM tickets) UNPIVOT (rows FOR anomaly IN (created_null, updated_null, resolved
 def duplicate_ticket_report(tickets: DataFrame) -> DataFrame:
     """Ticket ids stored more than once: rows, distinct versions and markets.
 
-    Identical copies are first collapsed by a group-by over all fifteen
-    columns (nulls equal), so a ticket stored many times shrinks map-side
-    before the per-ticket aggregate.
+    Ids stored more than once are found first by a narrow aggregate over the
+    id alone; only their rows go on to the group-by over all fifteen columns
+    (nulls equal) that collapses identical copies, so the wide shuffle is
+    limited to duplicated tickets.
     """
-    versions = (
-        tickets.where(F.col("ticket_id").isNotNull())
-        .groupBy(*CURATED_COLUMNS).agg(F.count("*").alias("_n"))
-    )
+    ids = tickets.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(F.count("*").alias("_k"))
+    repeated = tickets.join(ids.where(F.col("_k") > 1).select("ticket_id"), "ticket_id", "left_semi")
+    versions = repeated.groupBy(*CURATED_COLUMNS).agg(F.count("*").alias("_n"))
     return (
         versions.groupBy("ticket_id")
         .agg(F.sum("_n").alias("rows"), F.count("*").alias("distinct_versions"),
              F.count_distinct("market").alias("markets"))
-        .where(F.col("rows") > 1)
         .select("ticket_id", F.col("rows").cast("long"), "distinct_versions", "markets")
     )
 
