@@ -150,6 +150,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         "doc_id", taken["source"], "size", "source_size", "target", (F.col("copies") + F.col("part")).cast("long").alias("copies"))
 
 
+def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it."""
+    mix = mix.select(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source"), "copies")
+    same = docs["doc_id"].eqNullSafe(F.col("mixed_id")) & docs["source"].eqNullSafe(F.col("mixed_source"))
+    repeated = docs.join(mix.where("copies > 0"), same).select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.drop("col")
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of the whole documents table, in words taken per document."""
     mix = mix_sources(read_documents(spark, tables_dir))
