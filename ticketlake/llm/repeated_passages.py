@@ -33,8 +33,10 @@ from ticketlake.llm.common import read_documents, text_bytes
 from ticketlake.session import checkpointed
 
 REPEAT_BYTES = 50
-# Text in one group of documents, or behind one group of digits.
-GROUP_BYTES = 16_000_000
+# Text in one group of documents.
+GROUP_BYTES = 8_000_000
+# Groups of documents for each group of digits, which take less memory and pack better in longer arrays.
+_GROUPS_PER_KEY_GROUP = 2
 # Text whose anchors are found together; longer documents are cut, with an overlap.
 _BLOCK_BYTES = 1 << 18
 _PLACE_BITS = 20
@@ -47,30 +49,38 @@ _PACKED = "bucket int, kind string, data binary"
 # anchor's hash and that of the text from start to end.
 _RUN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8")])
 _DIGITS = np.dtype([("key", "<u8"), ("around", "<u8"), *_RUN.descr])
-_WIDTHS = {"key": 5, "around": 6, "doc": 8, "start": 8, "end": 4}
+_WIDTHS = {"key": 5, "around": 6, "doc": 8, "start": 8}
 
 
 def _pack(rows: np.ndarray) -> bytes:
-    """Columns byte by byte, places as differences, so that shuffle files compress well."""
-    columns = {name: rows[name] for name in rows.dtype.names}
-    columns["end"] = rows["end"] - rows["start"]
-    columns["start"], columns["doc"] = np.diff(rows["start"], prepend=0), np.diff(rows["doc"], prepend=0)
+    """Columns byte by byte, places as differences, so that shuffle files compress well.
+
+    A run's length is folded into its start: lengths differ little, and the two
+    numbers mostly fit in the bytes of one.
+    """
+    lengths = rows["end"] - rows["start"]
+    least, span = lengths.min(), np.ptp(lengths) + 1
+    columns = {name: rows[name] for name in rows.dtype.names if name != "end"}
+    columns["doc"] = np.diff(rows["doc"], prepend=0)
+    columns["start"] = np.diff(rows["start"], prepend=0) * span + lengths - least
     planes = [np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8)[:, : _WIDTHS[n]].T.tobytes() for n, c in columns.items()]
-    return b"".join(planes)
+    return b"".join([np.array([least, span]).tobytes(), *planes])
 
 
 def _unpack(parts: Iterable[bytes], dtype: np.dtype) -> np.ndarray:
-    widths = [_WIDTHS[name] for name in dtype.names]
+    names = [name for name in dtype.names if name != "end"]
     found = [np.zeros(0, dtype)]
     for data in parts:
-        n, at = len(data) // sum(widths), 0
+        least, span = np.frombuffer(data, np.int64, 2)
+        n, at = (len(data) - 16) // sum(_WIDTHS[name] for name in names), 16
         rows = np.zeros(n, dtype)
-        for name, width in zip(dtype.names, widths):
+        for name in names:
             column = np.zeros((n, 8), np.uint8)
-            column[:, :width] = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T
-            rows[name], at = column.view(dtype[name])[:, 0], at + n * width
-        rows["doc"], rows["start"] = np.cumsum(rows["doc"]), np.cumsum(rows["start"])
-        rows["end"] += rows["start"]
+            column[:, : _WIDTHS[name]] = np.frombuffer(data, np.uint8, n * _WIDTHS[name], at).reshape(_WIDTHS[name], n).T
+            rows[name], at = column.view(dtype[name])[:, 0], at + n * _WIDTHS[name]
+        lengths = rows["start"] % span + least
+        rows["doc"], rows["start"] = np.cumsum(rows["doc"]), np.cumsum(rows["start"] // span)
+        rows["end"] = rows["start"] + lengths
         found.append(rows)
     return np.concatenate(found)
 
@@ -89,8 +99,8 @@ def _doc_bucket(doc, n: int):
     return F.pmod(F.pmod(doc, F.lit(1_000_003)), F.lit(n)).cast("int") if isinstance(doc, Column) else doc % 1_000_003 % n
 
 
-def _key_bucket(keys: np.ndarray, n: int) -> np.ndarray:
-    return (keys >> np.uint64(24)).astype(np.int64) % n
+def _key_bucket(keys: np.ndarray, groups: int) -> np.ndarray:
+    return (keys >> np.uint64(24)).astype(np.int64) % -(-groups // _GROUPS_PER_KEY_GROUP)
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +130,7 @@ def _anchors(pieces: list[tuple[int, int, bytes]], length: int) -> np.ndarray:
     text = np.frombuffer(b"".join(p[2] for p in pieces), np.uint8)
     if len(text) < length:
         return np.zeros(0, _DIGITS)
-    short = length // 2 - 1
+    short = length * 2 // 5
     sizes = np.array([len(p[2]) for p in pieces])
     ends = np.cumsum(sizes)
     hashes = _substring_hashes(text)
