@@ -21,7 +21,7 @@ def test_market_drill_reads_only_its_partition(spark, small_dir, scratch):
     tables.write_curated(tables.read_tickets(spark, small_dir), path)
     df = kpis.single_market_daily_severity(tables.read_curated(spark, path), "DE")
     text = plan_text(df)
-    assert "PartitionFilters: [isnotnull(market" in text and "= DE)" in text
+    assert "PartitionFilters: [(coalesce(market" in text and "= DE)" in text
     assert "ReadSchema: struct<created_at:timestamp,severity:string>" in text
     want = kpis.single_market_daily_severity(tables.read_tickets(spark, small_dir), "DE")
     assert df.exceptAll(want).count() == 0 and want.exceptAll(df).count() == 0

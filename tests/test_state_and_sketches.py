@@ -115,12 +115,12 @@ def test_consecutive_pairs_across_segments_match_brute_force(spark):
     from ticketlake.operators.ordered import consecutive_pairs
 
     rnd = random.Random(5)
-    # One ticket holds most rows, so it spans many range partitions.
+    # One ticket holds most rows, spread over many days.
     rows = [("hot", rnd.randint(0, 50), rnd.randint(0, 3), rnd.choice("ABC")) for _ in range(3000)]
     rows += [(f"t{i}", rnd.randint(0, 50), 0, rnd.choice("ABC")) for i in range(200) for _ in range(3)]
     rows = list({(k, a, b): (k, a, b, v) for k, a, b, v in rows}.values())
-    df = spark.createDataFrame(rows, "k string, a int, b int, v string")
-    got = sorted((r.k, r.previous, r.current) for r in consecutive_pairs(df, "k", ["a", "b"], "v", 16).collect())
+    df = spark.createDataFrame(rows, "k string, a int, b int, v string").withColumn("a", F.timestamp_seconds(F.col("a") * 30_000))
+    got = sorted((r.k, r.previous, r.current) for r in consecutive_pairs(df, "k", ["a", "b"], "v").collect())
     want = []
     by_key = {}
     for k, a, b, v in rows:

@@ -7,10 +7,13 @@ only then cast, so one odd writer cannot break the whole file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ticketlake.schema import CORRUPT_COLUMN, INTAKE_EXTENSIONS, RAW_PARSE_SCHEMA
+from ticketlake.schema import INTAKE_EXTENSIONS, RAW_TEXT_SCHEMA
 from ticketlake.functions.time import col
 
 # Words accepted for a true or false flag, compared trimmed and in any case.
@@ -18,7 +21,7 @@ TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 _BLANK_PATTERN = r"^\s*$"
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def is_intake_file(source_file: Column | str) -> Column:
@@ -36,21 +39,36 @@ def is_blank(line: Column | str) -> Column:
     return col(line).rlike(_BLANK_PATTERN)
 
 
+# The JSON grammar without the extensions that Spark's reader accepts.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _one_object(line: Column | str, fields: Callable[[Column, Column], Column]) -> Column:
+    """``fields`` of the line's parsed element ``x`` when the line is one JSON object.
+
+    The line is read as the first of two elements of a list. Anything before,
+    between or after objects then breaks the list or changes its length.
+    """
+    listed = F.from_json(F.concat(F.lit("["), col(line), F.lit(",null]")), T.ArrayType(RAW_TEXT_SCHEMA), _STRICT_JSON)
+    return F.transform(F.array(listed), lambda x: fields(x, F.coalesce(
+        (F.size(x) == 2) & F.get(x, F.lit(0)).isNotNull() & F.get(x, F.lit(1)).isNull(), F.lit(False))))
+
+
 def parse_json_fields(line: Column | str) -> Column:
-    """Struct of the fifteen ticket keys as text plus a corrupt-record marker.
+    """List of one struct: the fifteen ticket keys as text and ``is_object``.
 
     A JSON string gives its decoded value, a number or boolean its JSON text,
-    a missing key or null gives null. ``_corrupt_record`` is set when the
-    line is not a JSON object.
+    a missing key or null gives null. ``is_object`` is false, and all keys are
+    null, when the line is not exactly one JSON object.
     """
-    return F.from_json(
-        col(line), RAW_PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"}
-    )
+    return _one_object(line, lambda x, ok: F.struct(
+        *(F.when(ok, F.get(x, F.lit(0))[f]).alias(f) for f in RAW_TEXT_SCHEMA.names), ok.alias("is_object")))
 
 
 def json_keys(line: Column | str) -> Column:
-    """Top-level keys of a JSON object line, null when it is not an object."""
-    return F.json_object_keys(col(line))
+    """List of one struct with the line's top-level ``keys``, null when it is not one JSON object."""
+    return _one_object(line, lambda x, ok: F.struct(
+        F.when(ok, F.array_distinct(F.coalesce(F.json_object_keys(col(line)), F.array().cast("array<string>")))).alias("keys")))
 
 
 def text_to_int(text: Column | str) -> Column:

@@ -124,9 +124,9 @@ def plus_micros(c: Column | str, amount: Column | int) -> Column:
 # optional fraction and optional `Z` or +-HH:MM offset (none means UTC).
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_HAS_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_HAS_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_iso_instant(text: Column | str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.time import whole_hours
 from ticketlake.operators.percentiles import APPROX_ACCURACY, approx_rank_stats
+from ticketlake.session import checkpointed
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -47,6 +48,6 @@ def approx_distinct_customers_by_market(tickets: DataFrame, rsd: float = DISTINC
 def approx_top_dealers(tickets: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Dealers holding at least ``min_share`` of all rows with a dealer, with counts."""
     rows = tickets.where(F.col("dealer_id").isNotNull())
-    counts = rows.groupBy("dealer_id").agg(F.count("*").alias("est_tickets"))
-    total = rows.select(F.count("*")).scalar()
+    counts = checkpointed(rows.groupBy("dealer_id").agg(F.count("*").alias("est_tickets")))
+    total = counts.select(F.sum("est_tickets")).scalar()
     return counts.where(F.col("est_tickets") >= F.lit(min_share) * total)

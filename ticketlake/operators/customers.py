@@ -1,9 +1,7 @@
 """Customer and vehicle analytics: repeat contacts, contact episodes, repeat
 repairs, top customers, and customer groups linked through shared vehicles.
 
-Per-customer ordered logic first collapses rows to one row per (customer,
-creation instant) with a count, and runs its ordered steps over one row per
-customer and calendar day, so a customer with a huge share of all tickets
+Per-customer ordered logic runs over one row per customer and calendar day, so a customer with a huge share of all tickets
 never puts more than one row per day into a single ordered partition.
 """
 
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.numeric import pct_tenths
 from ticketlake.functions.time import MICROS_PER_DAY, floor_div, micros
-from ticketlake.session import checkpointed
+from ticketlake.operators.components import connected_components
 
 VEHICLE_COLUMNS = ("vin_last6", "model_series", "model_year")
 
@@ -29,45 +27,24 @@ def _contacts(tickets: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _prior_contact(contacts: DataFrame, window_days: int) -> DataFrame:
-    """Per (customer, day): what is needed to tell whether an instant ``t`` of
-    that day has another contact in ``[t - window_days, t)``.
-
-    Such a contact is either earlier the same day (the day's first instant is
-    before ``t``), on one of the ``window_days - 1`` days before, or on the
-    day ``window_days`` back at or after ``t - window_days`` (that day's last
-    instant decides). The ordered step is a window over one row per customer
-    and day, so a customer holding a third of all tickets still contributes
-    at most one row per calendar day to it.
-    """
-    daily = contacts.groupBy("customer_id", "_day").agg(F.min("_t").alias("_dmin"), F.max("_t").alias("_dmax"))
-    before = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(-(window_days - 1), -1)
-    daily = daily.withColumn("_days_before", F.count("*").over(before))
-    edge = daily.select("customer_id", (F.col("_day") + window_days).alias("_day"), F.col("_dmax").alias("_edge"))
-    return daily.join(edge, ["customer_id", "_day"], "left")
-
-
-def _has_prior(window_days: int):
-    return (
-        (F.col("_dmin") < F.col("_t")) | (F.col("_days_before") > 0)
-        | F.coalesce(F.col("_edge") >= F.col("_t") - F.lit(window_days * MICROS_PER_DAY), F.lit(False))
-    )
-
-
-def _spans(contacts: DataFrame) -> DataFrame:
-    """First and last contact instant per customer."""
-    return contacts.groupBy("customer_id").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
-
-
 def repeat_contacts(tickets: DataFrame, window_days: int = 30) -> DataFrame:
     """Per market: tickets, and those raised by a customer who had another
-    ticket (any market) in the ``window_days`` strictly before."""
-    contacts = checkpointed(_contacts(tickets, "market"))
-    flagged = contacts.join(_prior_contact(contacts, window_days), ["customer_id", "_day"])
-    repeat = _has_prior(window_days)
-    return flagged.groupBy("market").agg(
-        F.sum("_n").cast("long").alias("tickets"),
-        F.sum(F.when(repeat, F.col("_n")).otherwise(0)).cast("long").alias("repeat_tickets"),
+    ticket (any market) in the ``window_days`` strictly before.
+
+    Only a day's first instant can lack an earlier contact on that day. For
+    tickets at that instant, the last contact of the customer's previous
+    contact day decides. So both windows run over one row per customer, day
+    and market.
+    """
+    daily = _contacts(tickets, "market").groupBy("customer_id", "_day", "market").agg(
+        F.sum("_n").alias("_n"), F.min(F.struct("_t", "_n")).alias("_first"), F.max("_t").alias("_last"))
+    same_day = Window.partitionBy("customer_id", "_day")
+    before = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    daily = daily.select("market", "_n", "_first", F.min("_first._t").over(same_day).alias("_start"), F.max("_last").over(before).alias("_previous"))
+    recent = F.coalesce(F.col("_start") - F.col("_previous") <= window_days * MICROS_PER_DAY, F.lit(False))
+    alone = F.when((F.col("_first._t") == F.col("_start")) & ~recent, F.col("_first._n")).otherwise(0)
+    return daily.groupBy("market").agg(
+        F.sum("_n").cast("long").alias("tickets"), F.sum(F.col("_n") - alone).cast("long").alias("repeat_tickets"),
     ).select("market", "tickets", "repeat_tickets", pct_tenths(F.col("repeat_tickets"), F.col("tickets")).alias("repeat_pct"))
 
 
@@ -84,42 +61,22 @@ FROM r GROUP BY market
 def customer_contact_episodes(tickets: DataFrame, quiet_days: int = 7) -> DataFrame:
     """Each customer's tickets split into episodes by gaps of more than ``quiet_days``.
 
-    An instant starts an episode when the customer has no contact in the
-    ``quiet_days`` before it. Two starts are more than ``quiet_days`` apart,
-    so a day holds at most one start; episodes are numbered over the starts,
-    and each instant joins the last start at or before it (the same day's
-    start if it is not later, else the last start of an earlier day). Every
-    ordered step runs over one row per customer and day. A customer whose
-    contacts span at most ``quiet_days`` (the long tail of one-time
-    customers) is one episode and skips those steps.
+    Such a gap cannot fall inside one day, so one row per customer and day is
+    enough to find and number the episodes.
     """
-    contacts = checkpointed(_contacts(tickets))
-    spans = _spans(contacts)
-    short = spans.where(F.col("_hi") - F.col("_lo") <= F.lit(quiet_days * MICROS_PER_DAY))
-    single = contacts.join(short.select("customer_id"), "customer_id", "left_semi").groupBy("customer_id").agg(
-        F.lit(1).cast("long").alias("episode_no"),
-        F.timestamp_micros(F.min("_t")).alias("first_created"),
-        F.timestamp_micros(F.max("_t")).alias("last_created"),
+    t = micros("created_at")
+    daily = tickets.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull()).groupBy(
+        "customer_id", floor_div(t, MICROS_PER_DAY).alias("_day")).agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"), F.count("*").alias("_n"))
+    in_order = Window.partitionBy("customer_id").orderBy("_day")
+    gap = F.col("_first") - F.lag("_last").over(in_order)
+    starts = daily.withColumn("_starts", F.when(gap <= quiet_days * MICROS_PER_DAY, 0).otherwise(1))
+    numbered = starts.withColumn("episode_no", F.sum("_starts").over(in_order).cast("long"))
+    return numbered.groupBy("customer_id", "episode_no").agg(
+        F.timestamp_micros(F.min("_first")).alias("first_created"),
+        F.timestamp_micros(F.max("_last")).alias("last_created"),
         F.sum("_n").cast("long").alias("tickets"),
     )
-    long = spans.where(F.col("_hi") - F.col("_lo") > F.lit(quiet_days * MICROS_PER_DAY)).select("customer_id")
-    contacts = contacts.join(long, "customer_id", "left_semi")
-    flagged = contacts.join(_prior_contact(contacts, quiet_days), ["customer_id", "_day"]).withColumn(
-        "_start", ~_has_prior(quiet_days))
-    starts = flagged.where("_start").groupBy("customer_id", "_day").agg(F.min("_t").alias("_start_t"))
-    starts = starts.withColumn(
-        "_start_no", F.row_number().over(Window.partitionBy("customer_id").orderBy("_day")).cast("long"))
-    days = contacts.select("customer_id", "_day").distinct().join(starts, ["customer_id", "_day"], "left")
-    earlier = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_prev_no", F.max("_start_no").over(earlier))
-    placed = contacts.join(days, ["customer_id", "_day"]).withColumn(
-        "episode_no", F.when(F.col("_start_t") <= F.col("_t"), F.col("_start_no")).otherwise(F.col("_prev_no")))
-    multi = placed.groupBy("customer_id", "episode_no").agg(
-        F.timestamp_micros(F.min("_t")).alias("first_created"),
-        F.timestamp_micros(F.max("_t")).alias("last_created"),
-        F.sum("_n").cast("long").alias("tickets"),
-    )
-    return multi.unionByName(single)
 
 
 CUSTOMER_CONTACT_EPISODES_SQL = """
@@ -178,65 +135,25 @@ FROM tickets WHERE customer_id IS NOT NULL GROUP BY 1 ORDER BY tickets DESC, cus
 """
 
 
-def customer_vehicle_groups(tickets: DataFrame, max_rounds: int = 64) -> DataFrame:
+def customer_vehicle_groups(tickets: DataFrame) -> DataFrame:
     """Customers linked transitively through shared vehicles.
 
-    Connected components of the customer-vehicle graph by min-label
-    propagation with pointer jumping: each round a vehicle takes the smallest
-    label of its customers, each customer the smallest label of its vehicles,
-    and then the label of its label. Labels only shrink and stay inside the
-    component, so they converge to the component's smallest customer id.
-
-    The edge list (distinct customer-vehicle pairs) is the large input. Only
-    vehicles shared by two or more customers are kept, since no other vehicle
-    links anyone. The kept edges are checkpointed twice, hash-partitioned by
-    customer and by vehicle, so every round joins them in place and only the
-    label tables (one row per customer or vehicle, reduced map-side by
-    ``min``) move. No list of neighbours is
-    ever gathered; each round's labels are checkpointed to cut lineage, and
-    the loop stops when a round changes no label (one count per round on
-    the driver).
+    Each customer is linked to the smallest customer of each of its vehicles.
+    Those pairs connect the same customers as the vehicles do, so the groups are
+    the connected components of the pairs; vehicles are not needed again. A
+    group is named after its smallest customer id.
     """
-    spark = tickets.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = tickets.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("c")).distinct()
-    edges = (
-        tickets.where(F.col("customer_id").isNotNull() & F.col("vin_last6").isNotNull()
-                      & F.col("model_series").isNotNull() & F.col("model_year").isNotNull())
-        .select(F.col("customer_id").alias("c"), *VEHICLE_COLUMNS).distinct()
-    )
-    # Only a vehicle with two or more customers links anyone; the others are
-    # dropped before the rounds, and their customers stay groups of one.
-    shared = edges.groupBy(*VEHICLE_COLUMNS).agg(F.count("*").alias("_k")).where(F.col("_k") >= 2)
-    edges = edges.join(shared.select(*VEHICLE_COLUMNS), list(VEHICLE_COLUMNS), "left_semi")
-    by_customer = checkpointed(edges.repartition(n, "c"))
-    by_vehicle = checkpointed(by_customer.repartition(n, *VEHICLE_COLUMNS))
-    labels = checkpointed(by_customer.select("c").distinct().withColumn("label", F.col("c")))
-    for _ in range(max_rounds):
-        vehicle_label = by_customer.join(labels, "c").groupBy(*VEHICLE_COLUMNS).agg(F.min("label").alias("vl"))
-        offered = by_vehicle.join(vehicle_label, list(VEHICLE_COLUMNS)).groupBy("c").agg(F.min("vl").alias("offer"))
-        stepped = labels.join(offered, "c", "left").select(
-            "c", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-        parent = stepped.select(F.col("c").alias("_p"), F.col("label").alias("_pl"))
-        jumped = stepped.join(parent, stepped["label"] == parent["_p"], "left").select(
-            "c", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-        jumped = checkpointed(jumped.repartition(n, "c"))
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "c").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"customer groups did not converge in {max_rounds} rounds")
-    # Group sizes are counted over the linked customers only; everyone else
-    # is a group of one.
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    linked = labels.join(sizes, "label").select("c", F.col("label").alias("group_id"), "group_size")
-    return nodes.join(linked, "c", "left").select(
-        F.col("c").alias("customer_id"),
-        F.coalesce(F.col("group_id"), F.col("c")).alias("group_id"),
-        F.coalesce(F.col("group_size"), F.lit(1)).cast("long").alias("group_size"),
-    )
+    nodes = tickets.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    owned = tickets.where(F.col("customer_id").isNotNull() & F.col("vin_last6").isNotNull()
+                          & F.col("model_series").isNotNull() & F.col("model_year").isNotNull()).select(
+        F.col("customer_id").alias("id"), *VEHICLE_COLUMNS).distinct()
+    # Only a vehicle with two or more customers links anyone.
+    shared = owned.groupBy(*VEHICLE_COLUMNS).agg(F.min("id").alias("root"), F.count("*").alias("_k")).where(F.col("_k") >= 2)
+    linked = connected_components(owned.join(shared, list(VEHICLE_COLUMNS)).select("id", "root"))
+    sizes = linked.groupBy("component").agg(F.count("*").alias("group_size"))
+    linked = linked.join(sizes, "component").select(F.col("id").alias("customer_id"), F.col("component").alias("group_id"), "group_size")
+    return nodes.join(linked, "customer_id", "left").select(
+        "customer_id", F.coalesce("group_id", "customer_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"))
 
 
 CUSTOMER_VEHICLE_GROUPS_SQL = """

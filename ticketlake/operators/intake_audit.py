@@ -7,7 +7,7 @@ counted or flagged instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import intake as fi
@@ -78,24 +78,20 @@ def schema_drift_by_file(lines: DataFrame, expected=RAW_FIELDS) -> DataFrame:
     ``lines`` counts the file's object lines lacking the key (``missing``) or
     holding it (``extra``). A key with a null value is present.
     """
-    # Top-level keys, null for a line that is not a JSON object; evaluated once
-    # per line inside a generator (see ``parse_into_columns``).
-    keys = F.struct(F.array_distinct(fi.json_keys("line")).alias("_keys"))
-    obj = selected_lines(lines).select("source_file", F.inline(F.array(keys))).where(F.col("_keys").isNotNull())
-    per_file = obj.groupBy("source_file").agg(F.count("*").alias("_lines"))
-    present = obj.select("source_file", F.explode("_keys").alias("key_name")).groupBy(
-        "source_file", "key_name").agg(F.count("*").alias("_present"))
-    expected_arr = F.array(*[F.lit(k) for k in expected])
-    wanted = per_file.select("source_file", "_lines", F.explode(expected_arr).alias("key_name"))
-    missing = (
-        wanted.join(present, ["source_file", "key_name"], "left")
-        .select("source_file", "key_name", F.lit("missing").alias("kind"),
-                (F.col("_lines") - F.coalesce(F.col("_present"), F.lit(0))).cast("long").alias("lines"))
-        .where(F.col("lines") > 0)
-    )
-    extra = present.where(~F.col("key_name").isin(*expected)).select(
-        "source_file", "key_name", F.lit("extra").alias("kind"), F.col("_present").cast("long").alias("lines"))
-    return missing.unionByName(extra)
+    obj = selected_lines(lines).select("source_file", F.inline(fi.json_keys("line"))).where(F.col("keys").isNotNull())
+    # A line counts once for each of its keys, once without a key for itself,
+    # and adds nothing to each expected key, so that absent ones are listed.
+    seen = F.transform("keys", lambda k: F.struct(k.alias("key_name"), F.lit(1).alias("n")))
+    rest = F.array(F.struct(F.lit(None).cast("string").alias("key_name"), F.lit(1).alias("n")),
+                   *(F.struct(F.lit(k).alias("key_name"), F.lit(0).alias("n")) for k in expected))
+    counts = obj.select("source_file", F.inline(F.concat(seen, rest))).groupBy("source_file", "key_name").agg(
+        F.sum("n").alias("present"))
+    all_lines = F.max(F.when(F.col("key_name").isNull(), F.col("present"))).over(Window.partitionBy("source_file"))
+    counts = counts.withColumn("absent", all_lines - F.col("present")).where(F.col("key_name").isNotNull())
+    is_expected = F.col("key_name").isin(*expected)
+    return counts.where(~is_expected | (F.col("absent") > 0)).select(
+        "source_file", "key_name", F.when(is_expected, "missing").otherwise("extra").alias("kind"),
+        F.when(is_expected, F.col("absent")).otherwise(F.col("present")).alias("lines"))
 
 
 _EXPECTED_KEYS_SQL = ", ".join(f"'{k}'" for k in RAW_FIELDS)
@@ -172,8 +168,8 @@ def status_transition_counts(lines: DataFrame) -> DataFrame:
 
     States of a ticket are ordered by update time, then landing time, file and
     line; each consecutive pair with different status texts is one move. The
-    pairs come from a range-partitioned ordering, so a ticket with a huge
-    number of states is spread over many tasks.
+    pairs are found day by day, so a ticket with a huge number of states is
+    spread over many tasks.
     """
     rows = _object_lines_with_update(lines).where(
         F.col("ticket_id").isNotNull() & F.col("status").isNotNull() & F.col("updated").isNotNull())

@@ -220,10 +220,11 @@ def backlog_by_day(tickets: DataFrame, first_day: str = "2024-01-01", last_day:
     c = utc_day_number("created_at")
     r = utc_day_number("resolved_at")
     closed = F.when(F.col("resolved_at").isNotNull(), F.greatest(c, r))
-    # Tickets created after the range add nothing to it; comparing the column
-    # with a literal lets the scan skip their row groups.
+    # Tickets neither created nor resolved by the end of the range add nothing;
+    # comparing the columns with a literal lets the scan skip their row groups.
     after_range = datetime.combine(date.fromisoformat(last_day) + timedelta(days=1), time.min, timezone.utc)
-    base = tickets.where(F.col("created_at").isNotNull() & (F.col("created_at") < lit_instant(after_range)))
+    known_by_then = (F.col("created_at") < lit_instant(after_range)) | (F.col("resolved_at") < lit_instant(after_range))
+    base = tickets.where(F.col("created_at").isNotNull() & known_by_then)
     events = base.select(F.inline(F.array(
         F.struct(c.alias("day"), F.lit(1).alias("created"), F.lit(0).alias("resolved"), F.lit(1).alias("delta")),
         F.struct(r.alias("day"), F.lit(0).alias("created"), F.lit(1).alias("resolved"), F.lit(0).alias("delta")),

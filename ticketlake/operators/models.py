@@ -44,8 +44,8 @@ VALIDATION_SHARE = 0.2
 AGE_HOURS_EDGES = (2, 8, 32, 128, 512)
 # Pseudo-rows of the severity rate added to each bin's breach rate.
 RATE_SHRINKAGE = 20
-# Bins with fewer training rows than this use the severity median.
-MIN_BIN_ROWS = 30
+# Pseudo-rows at the severity median added to each bin's median.
+MEDIAN_SHRINKAGE = 30
 
 _NULL_KEY = "\u0000null"
 
@@ -73,11 +73,10 @@ def _binned(df: DataFrame, as_of: datetime) -> DataFrame:
 def _auc(scored: DataFrame, score: str, label: str) -> float:
     """Area under the ROC curve with ties counted half, from score ranks.
 
-    Scores are rounded to four places first, so the ranking runs over at most
-    ten thousand distinct values whatever the number of rows; this is used
-    only to choose between two scorers.
+    A score takes one value per severity and bin, so few values are ranked
+    whatever the number of rows.
     """
-    ranked = scored.select(F.round(F.col(score), 4).alias("s"), F.col(label).cast("int").alias("y"))
+    ranked = scored.select(F.col(score).alias("s"), F.col(label).cast("int").alias("y"))
     per_score = ranked.groupBy("s").agg(F.sum("y").alias("pos"), F.count("*").alias("n"))
     w = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     with_neg_below = per_score.withColumn("neg", F.col("n") - F.col("pos")).withColumn(
@@ -139,8 +138,9 @@ def _predict_medians(df: DataFrame, fit: tuple[DataFrame, DataFrame, float], use
     if not use_bins:
         return out.withColumn("_pred", F.col("_s_med"))
     out = out.join(bins, ["_sev", "_bin"], "left")
-    return out.withColumn("_pred", F.when(F.col("_b_n") >= MIN_BIN_ROWS, F.col("_b_med").cast("double"))
-                          .otherwise(F.col("_s_med")))
+    n = F.coalesce(F.col("_b_n"), F.lit(0))
+    blended = (n * F.coalesce(F.col("_b_med").cast("double"), F.lit(0.0)) + MEDIAN_SHRINKAGE * F.col("_s_med")) / (n + MEDIAN_SHRINKAGE)
+    return out.withColumn("_pred", blended)
 
 
 def resolution_time_model(tickets: DataFrame, as_of: datetime = REPORTING_AS_OF) -> DataFrame:

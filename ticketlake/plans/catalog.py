@@ -27,6 +27,16 @@ def _quote(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _forget_moved(spark: SparkSession, table: str, path: str) -> None:
+    """Drop the entry of a table over files elsewhere; its files stay."""
+    if not spark.catalog.tableExists(table):
+        return
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    known = described.get("Location", "").removeprefix("file:").lstrip("/")
+    if described.get("Type") == "EXTERNAL" and known != path.removeprefix("file:").lstrip("/").rstrip("/"):
+        spark.sql(f"DROP TABLE {table}")
+
+
 def create_database(spark: SparkSession, db: str = DEFAULT_DATABASE) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
@@ -49,6 +59,7 @@ def register_raw_lines(spark: SparkSession, lines_path: str, db: str = DEFAULT_D
     view exposing its selected lines (``.jsonl``/``.json`` files, non-blank)
     with the fifteen fields as text, as the raw JSON table would.
     """
+    _forget_moved(spark, f"{db}.ticket_lines", lines_path)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.ticket_lines USING parquet LOCATION {_quote(lines_path)}")
     fields = ", ".join(f"j.{c} AS {c}" for c in RAW_FIELDS)
     spark.sql(
@@ -62,6 +73,7 @@ def register_raw_lines(spark: SparkSession, lines_path: str, db: str = DEFAULT_D
 
 def register_curated(spark: SparkSession, curated_path: str, db: str = DEFAULT_DATABASE) -> None:
     """``tickets`` over the market-partitioned Parquet table, with its partitions."""
+    _forget_moved(spark, f"{db}.tickets", curated_path)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {db}.tickets ({_CURATED_DDL}, market STRING) USING parquet "
         f"PARTITIONED BY (market) LOCATION {_quote(curated_path)}"
@@ -74,8 +86,9 @@ def refresh_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.recoverPartitions(table)
 
 
-def enriched_view_sql(db: str, as_of: datetime) -> str:
-    now = f"timestamp_micros({instant_micros(as_of)})"
+def enriched_view_sql(db: str, as_of: datetime | None) -> str:
+    """The view's definition; without ``as_of`` ages are those at the time of each query."""
+    now = "current_timestamp()" if as_of is None else f"timestamp_micros({instant_micros(as_of)})"
     return (
         f"CREATE OR REPLACE VIEW {db}.tickets_enriched AS SELECT *, "
         f"(unix_micros(coalesce(resolved_at, {now})) - unix_micros(created_at)) div 3600000000 AS hours_since_created, "
@@ -85,7 +98,7 @@ def enriched_view_sql(db: str, as_of: datetime) -> str:
     )
 
 
-def register_enriched(spark: SparkSession, as_of: datetime = REPORTING_AS_OF, db: str = DEFAULT_DATABASE) -> None:
+def register_enriched(spark: SparkSession, as_of: datetime | None = REPORTING_AS_OF, db: str = DEFAULT_DATABASE) -> None:
     spark.sql(enriched_view_sql(db, as_of))
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import approx, customers, dealers, intake_audit, kpis, models, quality, state
 from ticketlake.operators import enrich as en
-from ticketlake.schema import REPORTING_AS_OF
+from ticketlake.schema import CURATED_SCHEMA, REPORTING_AS_OF
 from ticketlake.plans import dashboard, load
-from ticketlake.session import checkpoint_root, configure_session, scratch_path
+from ticketlake.session import checkpoint_root, checkpointed, configure_session, scratch_path
 from ticketlake.sources import intake, synthetic, tables
 
 
@@ -292,7 +292,7 @@ def first_response_hours(spark, tables_dir):
 def validate_ticket_lines(spark, tables_dir, quarantine_path: str | None = None):
     """Problems of every selected intake line; lines with any problem are
     appended, with their codes, text and landing time, to a quarantine folder."""
-    checked = intake_audit.validate_ticket_lines(_lines(spark, tables_dir), keep_line=True)
+    checked = checkpointed(intake_audit.validate_ticket_lines(_lines(spark, tables_dir), keep_line=True))
     target = quarantine_path or scratch_path(spark, "quarantine")
     checked.where(F.size("problems") > 0).write.mode("append").parquet(target)
     return checked.drop("landed_at", "line")
@@ -305,7 +305,8 @@ def validate_ticket_lines(spark, tables_dir, quarantine_path: str | None = None)
 def curate_tickets(spark, tables_dir, curated_path: str | None = None):
     """Load the intake into a market-partitioned curated table and return its rows."""
     target = curated_path or scratch_path(spark, "curated")
-    load.curate(_lines(spark, tables_dir), target)
+    if not load.curate(_lines(spark, tables_dir), target) and curated_path is None:
+        return spark.createDataFrame([], CURATED_SCHEMA)
     return tables.read_curated(spark, target)
 
 

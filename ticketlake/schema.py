@@ -32,11 +32,6 @@ ENRICHED_EXTRA = ("hours_since_created", "resolution_hours", "days_open")
 # Every intake key read as text: numbers and booleans keep their JSON text.
 RAW_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_FIELDS])
 
-CORRUPT_COLUMN = "_corrupt_record"
-RAW_PARSE_SCHEMA = T.StructType(
-    RAW_TEXT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
-
 _CURATED_TYPES = {
     "created_at": T.TimestampType(),
     "updated_at": T.TimestampType(),

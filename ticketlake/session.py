@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from ``spark.checkpoint.dir`` or the context's checkpoint
-    directory. Only when neither is set (a local session, as in tests) is a
-    private folder created and installed as the checkpoint directory.
+    directory. Only when neither is set is a new folder used, in the home
+    directory of the default file system, which executors share on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -44,7 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             # The context appends a random child folder; use its parent.
             root = current.rsplit("/", 1)[0]
     if not root:
-        root = tempfile.mkdtemp(prefix="ticketlake-ckpt-")
+        jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        home = jvm.org.apache.hadoop.fs.FileSystem.get(hadoop).getHomeDirectory().toString()
+        root = f"{home}/ticketlake-checkpoints/{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -69,21 +69,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     sep = "" if root.endswith("/") else "/"
     return f"{root}{sep}ticketlake/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions import intake as fi
 from ticketlake.functions.time import parse_iso_instant
 from ticketlake.schema import (
-    CORRUPT_COLUMN, CURATED_COLUMNS, INTAKE_EXTENSIONS, RAW_FIELDS, RAW_TEXT_SCHEMA,
+    CURATED_COLUMNS, INTAKE_EXTENSIONS, RAW_FIELDS, RAW_TEXT_SCHEMA,
     TIMESTAMP_FIELDS,
 )
 
@@ -37,13 +37,11 @@ def selected_lines(lines: DataFrame) -> DataFrame:
 def parse_into_columns(df: DataFrame, line: str = "line") -> DataFrame:
     """``df`` plus the fifteen ticket keys as text and ``is_object``.
 
-    The line is parsed once, inside a generator (``inline`` of a one-element
-    array). As a plain projection, the optimizer would split ``from_json``
+    The line is parsed once, inside a generator (``inline`` of a list of one). As a plain projection, the optimizer would split ``from_json``
     into one pruned parse per field used and copy it into pushed-down
     filters, parsing every line many times.
     """
-    parsed = df.select("*", F.inline(F.array(fi.parse_json_fields(line))))
-    return parsed.withColumn("is_object", F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    return df.select("*", F.inline(fi.parse_json_fields(line)))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -98,15 +96,6 @@ def curated_from_lines(lines: DataFrame, keep_lineage: bool = False, strict: boo
     return curate_records(raw_records(lines, strict=strict), keep_lineage=keep_lineage)
 
 
-def union_batches(*frames: DataFrame) -> DataFrame:
-    """Concatenate record batches by column name, keeping repeats; a column
-    missing from a batch is null there."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def list_intake_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the ``.jsonl``/``.json`` files directly inside ``folder``.
 

@@ -45,9 +45,11 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """Scan a market-partitioned curated table with its fixed schema.
 
     A filter on ``market`` prunes partitions, so a one-market report reads
-    only that market's files.
+    only that market's files. Spark files an empty market under its partition
+    for nulls; curated rows never lack a market, so that one is the empty text.
     """
-    return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
+    rows = spark.read.schema(CURATED_SCHEMA).parquet(path)
+    return rows.withColumn("market", F.coalesce("market", F.lit(""))).select(*CURATED_COLUMNS)
 
 
 def write_curated(df: DataFrame, path: str, mode: str = "overwrite") -> None:
