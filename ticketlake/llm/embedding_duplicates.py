@@ -43,7 +43,7 @@ def fit_rotations(vectors: DataFrame, sample: int = ROTATION_VECTORS) -> dict[in
     found = {}
     for size, same in rows.groupby(rows.map(len)):
         units = _unit(np.stack(same.to_list()))
-        found[int(size)] = np.linalg.eigh(np.cov(units.T).reshape(size, size))[1][:, ::-1].copy()
+        found[int(size)] = np.linalg.eigh(np.cov(units.T, bias=True).reshape(size, size))[1][:, ::-1].copy()
     return found
 
 

@@ -10,8 +10,8 @@ is left.
 Groups of about 64 documents are folded this way, their residuals are grouped
 and folded again, and so on up a tree. Each level keeps documents of like
 size together, so what remains at the top is one document for each source and
-power of two. These are settled largest first, so that a source's total
-misses its target by about its smallest documents only.
+power of two. These are settled largest first, each so that the smaller ones
+can still make up the difference.
 """
 
 from __future__ import annotations
