@@ -152,10 +152,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
 def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as ``mix_sources`` takes it."""
-    mix = mix.select(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source"), "copies")
-    same = docs["doc_id"].eqNullSafe(F.col("mixed_id")) & docs["source"].eqNullSafe(F.col("mixed_source"))
-    repeated = docs.join(mix.where("copies > 0"), same).select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.drop("col")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source"))
+    taken = rows.join(mix.where("copies > 0").select("doc_id", "source", "copies"), same)
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
