@@ -81,8 +81,10 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, documents: int
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                grams, counts = np.unique(np.concatenate([_grams(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
+                for begin in range(0, len(texts), 500):
+                    grams = np.concatenate([_grams(t) for t in texts.iloc[begin : begin + 500]])
+                    grams, counts = np.unique(grams, return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
     counts = labelled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1

@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 from ticketlake.llm.common import read_documents, tokenizer_path
 from ticketlake.session import checkpointed
 
-# Texts of more characters are encoded in chunks of this size.
-CHUNK_CHARS = 50_000
+# Texts of more characters are encoded in chunks.
+GIANT_CHARS = 100_000
+CHUNK_CHARS = 20_000
+# Neighbours that a worker remembers.
+_KNOWN_PAIRS = 200_000
 _START = -2
 _UNKNOWN = -1
 _CHUNKS = "array<struct<no:int,context:string,begin:int,size:int>>"
@@ -57,7 +60,7 @@ class _Vocabulary:
         if a < 0 or b < 0:
             return True
         if (a, b) not in self.known:
-            if len(self.known) > 5_000_000:
+            if len(self.known) > _KNOWN_PAIRS:
                 self.known.clear()
             self.known[a, b] = self.inner(self.pieces[a] + self.pieces[b]) == [a, b]
         return self.known[a, b]
@@ -164,7 +167,7 @@ def _encode_giants(docs: DataFrame, model_file: str, chunk_chars: int) -> DataFr
     @F.pandas_udf("array<int>")
     def trace(context: pd.Series, begin: pd.Series, size: pd.Series, entry: pd.Series, leave: pd.Series) -> pd.Series:
         v = _vocabulary(model_file)
-        return pd.Series([_Chunk(v, *c).trace(a, b) for *c, a, b in zip(context, begin, size, entry, leave)])
+        return pd.Series([np.array(_Chunk(v, *c).trace(a, b), np.int32) for *c, a, b in zip(context, begin, size, entry, leave)])
 
     docs = checkpointed(docs.withColumn("row", F.monotonically_increasing_id()))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -177,7 +180,7 @@ def _encode_giants(docs: DataFrame, model_file: str, chunk_chars: int) -> DataFr
     return docs.join(ids, "row").select("doc", "ids")
 
 
-def encode(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``doc, ids``: each row of ``docs`` as a struct, and the piece ids of its ``text``.
 
     An empty text has no ids and a null text has null. Works for models of the
@@ -187,10 +190,10 @@ def encode(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) ->
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         model = _vocabulary(model_file).model
-        return texts.map(lambda t: None if t is None else model.encode(t))
+        return texts.map(lambda t: None if t is None else np.array(model.encode(t), np.int32))
 
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    giant = F.coalesce(F.length("doc.text") > chunk_chars, F.lit(False))
+    giant = F.coalesce(F.length("doc.text") > giant_chars, F.lit(False))
     usual = rows.where(~giant).select("doc", ids("doc.text").alias("ids"))
     return usual.unionByName(_encode_giants(rows.where(giant), model_file, chunk_chars))
 
