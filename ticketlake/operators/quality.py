@@ -62,7 +62,7 @@ WHERE stored IS DISTINCT FROM recomputed
 """
 
 
-def _domain_columns(tickets: DataFrame, weights: DataFrame) -> list[str]:
+def domain_columns(tickets: DataFrame, weights: DataFrame) -> list[str]:
     """Ticket columns named by the domain table.
 
     Only names of ticket columns can come back, so the list read on the
@@ -72,7 +72,7 @@ def _domain_columns(tickets: DataFrame, weights: DataFrame) -> list[str]:
     return sorted(r[0] for r in named.collect())
 
 
-def _value_counts(tickets: DataFrame, columns: list[str]) -> DataFrame:
+def value_counts(tickets: DataFrame, columns: list[str]) -> DataFrame:
     """Rows per (column_name, value text) for the named columns, in one scan."""
     pairs = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
@@ -92,8 +92,8 @@ def domain_share_drift(tickets: DataFrame, weights: DataFrame) -> DataFrame:
     folded into the column's null row, and since every ticket row gives one
     value per column, a column's counts also sum to the number of rows.
     """
-    columns = _domain_columns(tickets, weights)
-    counts = _value_counts(tickets, columns)
+    columns = domain_columns(tickets, weights)
+    counts = value_counts(tickets, columns)
     w = weights.where(F.col("column_name").isin(columns)).select("column_name", "value", "weight")
     joined = counts.join(w, ["column_name", "value"], "full_outer").select(
         "column_name",
@@ -146,8 +146,8 @@ LEFT JOIN (SELECT c.column_name, sum(c.rows) AS known FROM c
 
 def unknown_domain_values(tickets: DataFrame, weights: DataFrame) -> DataFrame:
     """Field values outside their allowed domain (nulls included), with row counts."""
-    columns = _domain_columns(tickets, weights)
-    counts = _value_counts(tickets, columns)
+    columns = domain_columns(tickets, weights)
+    counts = value_counts(tickets, columns)
     allowed = weights.select("column_name", "value")
     return counts.join(allowed, ["column_name", "value"], "left_anti").select("column_name", "value", "rows")
 

@@ -14,7 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators import approx, customers, dealers, intake_audit, kpis, models, quality, state
+from ticketlake.operators import approx, conform, customers, dealers, intake_audit, kpis, models, quality, signals, state
+from ticketlake.functions.time import parse_iso_instant
 from ticketlake.operators import enrich as en
 from ticketlake.schema import CURATED_SCHEMA, REPORTING_AS_OF
 from ticketlake.plans import dashboard, load
@@ -256,9 +257,23 @@ def parse_ticket_lines(spark, tables_dir):
 
 
 def curate_load_report(spark, tables_dir):
-    """Rows the load writes per market text, largest first."""
-    rows = intake.curated_from_lines(_lines(spark, tables_dir), strict=True)
-    return kpis.market_counts(rows)
+    """Load the intake into a new curated table and count the rows written per market, largest first."""
+    return kpis.market_counts(curate_tickets(spark, tables_dir))
+
+
+def ticket_status_history(spark, tables_dir):
+    """Which status each ticket held, from when to when, from the curated table and all intake states."""
+    raw = intake.raw_records(_lines(spark, tables_dir), strict=False)
+    states = raw.select("ticket_id", "status", parse_iso_instant("updated_at").alias("updated_at"))
+    return signals.ticket_status_history(_tickets(spark, tables_dir), states, tables.read_value_weights(spark, tables_dir))
+
+
+def emerging_issue_signals(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
+    return signals.emerging_issue_signals(_tickets(spark, tables_dir), tables.read_value_weights(spark, tables_dir), as_of)
+
+
+def resolution_survival_curve(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
+    return signals.resolution_survival_curve(_tickets(spark, tables_dir), as_of)
 
 
 def file_ingest_audit(spark, tables_dir):
@@ -310,6 +325,14 @@ def curate_tickets(spark, tables_dir, curated_path: str | None = None):
     return tables.read_curated(spark, target)
 
 
+def conform_ticket_values(spark, tables_dir, path: str | None = None):
+    """Write the curated tickets with repaired values, by repaired market, and return them with what stays unmatched."""
+    target = path or scratch_path(spark, "conformed")
+    conformed = conform.conform_values(_tickets(spark, tables_dir), tables.read_value_weights(spark, tables_dir))
+    tables.write_curated(conformed, target, extra=["unmatched"])
+    return tables.read_curated(spark, target, extra="unmatched array<string>")
+
+
 def export_tickets_jsonl(spark, tables_dir, folder: str | None = None):
     """Export the curated tickets as intake JSON Lines and return the lines written."""
     target = folder or scratch_path(spark, "export")

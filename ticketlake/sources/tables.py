@@ -9,8 +9,11 @@ live in its own market-partitioned folder (``market=XX/``), which
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketlake.schema import CURATED_COLUMNS, CURATED_SCHEMA
 from ticketlake.session import configure_session
@@ -41,18 +44,20 @@ def read_value_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "value_weights").select("column_name", "value", "weight", "position")
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
+def read_curated(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
     """Scan a market-partitioned curated table with its fixed schema.
 
     A filter on ``market`` prunes partitions, so a one-market report reads
     only that market's files. Spark files an empty market under its partition
     for nulls; curated rows never lack a market, so that one is the empty text.
+    ``extra`` declares further columns that the table was written with.
     """
-    rows = spark.read.schema(CURATED_SCHEMA).parquet(path)
-    return rows.withColumn("market", F.coalesce("market", F.lit(""))).select(*CURATED_COLUMNS)
+    added = StructType.fromDDL(extra) if extra else StructType()
+    rows = spark.read.schema(StructType([*CURATED_SCHEMA, *added])).parquet(path)
+    return rows.withColumn("market", F.coalesce("market", F.lit(""))).select(*CURATED_COLUMNS, *added.names)
 
 
-def write_curated(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_curated(df: DataFrame, path: str, mode: str = "overwrite", extra: Sequence[str] = ()) -> None:
     """Write curated rows as Snappy Parquet partitioned by market.
 
     In ``overwrite`` mode only the market partitions present in ``df`` are
@@ -62,7 +67,7 @@ def write_curated(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     written as microseconds.
     """
     configure_session(df.sparkSession)
-    out = df.select(*CURATED_COLUMNS).where(F.col("market").isNotNull())
+    out = df.select(*CURATED_COLUMNS, *extra).where(F.col("market").isNotNull())
     (
         out.hint("rebalance", "market")
         .sortWithinPartitions("market", "created_at")
