@@ -181,21 +181,28 @@ def _encode_giants(docs: DataFrame, model_file: str, chunk_chars: int) -> DataFr
 
 
 def encode(docs: DataFrame, model_file: str, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``doc, ids``: each row of ``docs`` as a struct, and the piece ids of its ``text``.
+    """``doc, ids, lossless``: each row of ``docs`` as a struct, the piece ids of its ``text``, and whether they decode to it.
 
-    An empty text has no ids and a null text has null. Works for models of the
-    merge-based kind.
+    An empty text has no ids and a null text has null; both are lossless. Works
+    for models of the merge-based kind.
     """
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    # One function encodes and decodes: two would need two Python workers, each with the vocabulary, for every core.
+    @F.pandas_udf("ids array<int>, lossless boolean")
+    def coded(texts: pd.Series) -> pd.DataFrame:
         model = _vocabulary(model_file).model
-        return texts.map(lambda t: None if t is None else np.array(model.encode(t), np.int32))
+        ids, lossless = [], []
+        for text in texts:
+            found = None if text is None else model.encode(text)
+            ids.append(None if found is None else np.array(found, np.int32))
+            lossless.append(found is None or model.decode(found) == text)
+        return pd.DataFrame({"ids": ids, "lossless": lossless})
 
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     giant = F.coalesce(F.length("doc.text") > giant_chars, F.lit(False))
-    usual = rows.where(~giant).select("doc", ids("doc.text").alias("ids"))
-    return usual.unionByName(_encode_giants(rows.where(giant), model_file, chunk_chars))
+    usual = rows.where(~giant).select("doc", coded("doc.text").alias("coded")).select("doc", "coded.ids", "coded.lossless")
+    giants = _encode_giants(rows.where(giant), model_file, chunk_chars)
+    return usual.unionByName(giants.withColumn("lossless", decode(F.col("ids"), model_file).eqNullSafe(F.col("doc.text"))))
 
 
 def decode(ids, model_file: str):
@@ -216,8 +223,7 @@ def decode(ids, model_file: str):
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids, lossless``; the last says whether decoding gives the text back."""
     encoded = encode(docs.select("doc_id", "text"), model_file)
-    return encoded.select("doc.doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_tokens"), "ids",
-                          decode(F.col("ids"), model_file).eqNullSafe(F.col("doc.text")).alias("lossless"))
+    return encoded.select("doc.doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_tokens"), "ids", "lossless")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
