@@ -28,6 +28,8 @@ from ticketlake.session import checkpointed
 # Texts of more characters are encoded in chunks.
 GIANT_CHARS = 100_000
 CHUNK_CHARS = 20_000
+# Rows that a Python worker holds at a time. Texts and their ids are far larger than the values that Spark's default is meant for.
+ROWS_PER_BATCH = 500
 # Neighbours that a worker remembers.
 _KNOWN_PAIRS = 200_000
 _START = -2
@@ -184,8 +186,10 @@ def encode(docs: DataFrame, model_file: str, giant_chars: int = GIANT_CHARS, chu
     """``doc, ids, lossless``: each row of ``docs`` as a struct, the piece ids of its ``text``, and whether they decode to it.
 
     An empty text has no ids and a null text has null; both are lossless. Works
-    for models of the merge-based kind.
+    for models of the merge-based kind. Sets the session's Arrow batches to
+    ``ROWS_PER_BATCH`` rows, which bounds the memory of Python workers.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
 
     # One function encodes and decodes: two would need two Python workers, each with the vocabulary, for every core.
     @F.pandas_udf("ids array<int>, lossless boolean")
