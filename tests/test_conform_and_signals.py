@@ -26,7 +26,7 @@ def weights(spark):
 
 
 def test_variants_are_repaired_and_others_named(spark, weights):
-    rows = [("AB-1", " p1", "waiting", "Coupé 14", 2021), ("ab-1", "critical", "OPEN\t", "COUPÉ 14", 1999),
+    rows = [("AB-1", " p1", "waiting", "Coupe\u0301 14", 2021), ("ab-1", "critical", "OPEN\t", "COUPÉ 14", 1999),
             (None, "P9", None, "Van", None), ("c", "P2", "Closed", None, 2021), ("c", "P2", "Closed", None, 2021)]
     tickets = spark.createDataFrame(rows, "ticket_id string, severity string, status string, model_series string, model_year int")
     once = conform_values(tickets, weights)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from ticketlake.operators import enrich, kpis
 from ticketlake.plans import catalog, dashboard, jobs
@@ -83,3 +84,14 @@ def test_dashboard_tiles_equal_direct_reports(spark, mid_dir, scratch):
         got = spark.read.parquet(manifest[name].path)
         assert got.columns == want.columns, name
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+
+
+def test_readers_get_the_refresh_published_last(spark, small_dir, scratch):
+    tickets, root = tables.read_tickets(spark, small_dir), os.path.join(scratch, "dash")
+    dashboard.refresh_dashboard(tickets, root, REPORTING_AS_OF)
+    second = dashboard.refresh_dashboard(tickets, root, REPORTING_AS_OF - timedelta(days=1))
+    # A refresh that stops midway leaves tiles without a manifest.
+    tickets.limit(1).write.parquet(os.path.join(root, "run=stopped", "daily_volume"))
+    latest = dashboard.latest_refresh(spark, root)
+    assert {r.path for r in latest.collect()} == {r.path for r in second.collect()}
+    assert latest.select("published_at", "as_of").distinct().count() == 1

@@ -11,16 +11,17 @@ The tiles are derived from two small aggregates computed in one pass each:
 Both are checkpointed, and every tile except the critical-ticket list (a
 filtered scan that reads only P1 row groups) is computed from them, so a
 refresh scans the ticket table three times whatever the number of tiles.
-Tiles are written under a new run folder and a manifest is written last;
-readers take the newest manifest, so a refresh is published all at once.
+Tiles are written under a new run folder and a manifest with the time of
+publication is written last. ``latest_refresh`` opens the newest manifest, so a
+refresh is published all at once and one that stopped midway is never read.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.numeric import ceil_rank, mean_tenths, pct_tenths
@@ -82,11 +83,14 @@ def tiles_from_aggregates(cube: DataFrame, hist: DataFrame, critical: DataFrame)
     }
 
 
+MANIFEST_SCHEMA = "tile string, rows long, path string, as_of string, published_at string"
+
+
 def refresh_dashboard(tickets: DataFrame, out_root: str, as_of: datetime = REPORTING_AS_OF) -> DataFrame:
     """Recompute all tiles at ``as_of`` and publish them under ``out_root``.
 
     Tiles go to ``<out_root>/run=<id>/<tile>/``; the manifest
-    ``<out_root>/_manifests/run=<id>/`` (tile, rows, path, as_of) is written
+    ``<out_root>/_manifests/run=<id>/`` (tile, rows, path, as_of, published_at) is written
     only after every tile, which is what makes the refresh visible. Returns
     the manifest.
     """
@@ -104,6 +108,15 @@ def refresh_dashboard(tickets: DataFrame, out_root: str, as_of: datetime = REPOR
         out = df if name == "critical_tickets" else df.coalesce(1)
         out.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path, as_of.isoformat()))
-    manifest = spark.createDataFrame(rows, "tile string, rows long, path string, as_of string")
+    published_at = datetime.now(timezone.utc).isoformat(timespec="microseconds")
+    manifest = spark.createDataFrame([(*row, published_at) for row in rows], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").json(f"{root}/_manifests/run={run}")
     return spark.read.json(f"{root}/_manifests/run={run}").select("tile", "rows", "path", "as_of")
+
+
+def latest_refresh(spark: SparkSession, out_root: str) -> DataFrame:
+    """``tile, rows, path, as_of, published_at`` of the refresh published last, whatever its ``as_of``."""
+    manifests = spark.read.schema(f"{MANIFEST_SCHEMA}, run string").json(f"{out_root.rstrip('/')}/_manifests")
+    newest = manifests.agg(F.max(F.struct("published_at", "run")).alias("newest")).first()["newest"]
+    return manifests.where(F.col("run") == newest["run"]).select(
+        "tile", "rows", "path", F.to_timestamp("as_of").alias("as_of"), F.to_timestamp("published_at").alias("published_at"))
