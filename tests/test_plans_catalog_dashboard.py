@@ -95,3 +95,20 @@ def test_readers_get_the_refresh_published_last(spark, small_dir, scratch):
     latest = dashboard.latest_refresh(spark, root)
     assert {r.path for r in latest.collect()} == {r.path for r in second.collect()}
     assert latest.select("published_at", "as_of").distinct().count() == 1
+
+
+def test_live_view_shows_ages_at_the_time_of_each_query(spark, small_dir, scratch):
+    curated = os.path.join(scratch, "curated")
+    tables.write_curated(tables.read_tickets(spark, small_dir), curated)
+    catalog.create_database(spark, "live_test")
+    catalog.register_curated(spark, curated, "live_test")
+    catalog.register_enriched(spark, None, "live_test")
+    clocks = []
+    for _ in range(2):
+        live = catalog.live_tickets(spark, "live_test").collect()
+        clocks.append({r.queried_at for r in live})
+        now = max(clocks[-1])
+        for r in live:
+            if r.created_at and not r.resolved_at:
+                assert r.days_open == int((now - r.created_at).total_seconds() / 86400)
+    assert len(clocks[0]) == len(clocks[1]) == 1 and max(clocks[0]) < min(clocks[1])

@@ -102,8 +102,18 @@ def register_enriched(spark: SparkSession, as_of: datetime | None = REPORTING_AS
     spark.sql(enriched_view_sql(db, as_of))
 
 
+def live_tickets(spark: SparkSession, db: str = DEFAULT_DATABASE) -> DataFrame:
+    """Tickets with their ages at ``queried_at``, the time at which the query runs.
+
+    Reads the enriched view, which must be registered with ``as_of=None``.
+    """
+    return spark.sql(
+        f"SELECT ticket_id, created_at, resolved_at, current_timestamp() AS queried_at, "
+        f"hours_since_created, resolution_hours, days_open FROM {db}.tickets_enriched")
+
+
 def register_catalog(spark: SparkSession, lines_path: str, curated_path: str,
-                     as_of: datetime = REPORTING_AS_OF, db: str = DEFAULT_DATABASE) -> DataFrame:
+                     as_of: datetime | None = REPORTING_AS_OF, db: str = DEFAULT_DATABASE) -> DataFrame:
     """Register all relations and return each one's row count."""
     configure_session(spark)
     create_database(spark, db)
