@@ -64,6 +64,15 @@ def test_catalog_registration_is_idempotent(spark, small_dir, scratch):
     assert "PartitionFilters: [isnotnull(market" in plan_text(pruned)
 
 
+def test_catalog_counts_the_present_table_on_a_rerun(spark, small_dir, scratch):
+    lines = tables.table_path(small_dir, "ticket_lines")
+    for name, rows in (("first", tables.read_tickets(spark, small_dir)), ("second", tables.read_tickets(spark, small_dir).limit(10))):
+        curated = os.path.join(scratch, name)
+        tables.write_curated(rows, curated)
+        got = {r.relation: r.row_count for r in catalog.register_catalog(spark, lines, curated, db="cat_rerun").collect()}
+        assert got["tickets"] == got["tickets_enriched"] == rows.count()
+
+
 def test_dashboard_tiles_equal_direct_reports(spark, mid_dir, scratch):
     tickets = tables.read_tickets(spark, mid_dir)
     manifest = {r.tile: r for r in dashboard.refresh_dashboard(tickets, os.path.join(scratch, "dash")).collect()}
@@ -95,6 +104,8 @@ def test_readers_get_the_refresh_published_last(spark, small_dir, scratch):
     latest = dashboard.latest_refresh(spark, root)
     assert {r.path for r in latest.collect()} == {r.path for r in second.collect()}
     assert latest.select("published_at", "as_of").distinct().count() == 1
+    rows = {r.dataset: r.row_count for r in dashboard.latest_reports(spark, root).collect()}
+    assert rows == {name: getattr(jobs, name)(spark, small_dir).count() for name in rows} and len(rows) == 10
 
 
 def test_live_view_shows_ages_at_the_time_of_each_query(spark, small_dir, scratch):

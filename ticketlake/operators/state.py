@@ -21,7 +21,8 @@ from ticketlake.schema import CURATED_COLUMNS
 LATEST_ORDER_FIELDS = ("updated_at", "_from_intake", "landed_at", "source_file", "line_no")
 
 
-def _pick_latest(candidates: DataFrame) -> DataFrame:
+def latest_candidates(candidates: DataFrame) -> DataFrame:
+    """The latest of each ticket id's candidates, kept whole."""
     payload = F.struct(*[F.col(c) for c in CURATED_COLUMNS]).alias("_row")
     key = F.struct(*[F.col(c) for c in LATEST_ORDER_FIELDS], payload)
     best = (
@@ -44,7 +45,12 @@ def _as_candidates(df: DataFrame, from_intake: bool) -> DataFrame:
 
 def dedupe_latest(tickets: DataFrame) -> DataFrame:
     """One row per ticket id (exact text; null ids dropped): its latest state."""
-    return _pick_latest(_as_candidates(tickets, from_intake=False))
+    return latest_candidates(_as_candidates(tickets, from_intake=False))
+
+
+def merge_candidates(tickets: DataFrame, intake_rows: DataFrame) -> DataFrame:
+    """Curated rows and intake rows (with lineage) together, with what orders them."""
+    return _as_candidates(tickets, False).unionByName(_as_candidates(intake_rows, True))
 
 
 def upsert_latest(tickets: DataFrame, intake_rows: DataFrame) -> DataFrame:
@@ -55,5 +61,4 @@ def upsert_latest(tickets: DataFrame, intake_rows: DataFrame) -> DataFrame:
     updated_at; on a tie an intake row beats a curated one, then the later
     landing, file and line.
     """
-    candidates = _as_candidates(tickets, False).unionByName(_as_candidates(intake_rows, True))
-    return _pick_latest(candidates)
+    return latest_candidates(merge_candidates(tickets, intake_rows))

@@ -83,6 +83,15 @@ def tiles_from_aggregates(cube: DataFrame, hist: DataFrame, critical: DataFrame)
     }
 
 
+# Tiles that go by another name than the report they show.
+REPORT_OF_TILE = {
+    "daily_volume": "daily_volume_all",
+    "sla_breach_rate": "sla_breach_overall",
+    "resolution_time": "resolution_time_overall",
+    "critical_tickets": "critical_unclosed_tickets",
+    "resolution_by_severity": "resolution_time_by_severity",
+}
+
 MANIFEST_SCHEMA = "tile string, rows long, path string, as_of string, published_at string"
 
 
@@ -120,3 +129,9 @@ def latest_refresh(spark: SparkSession, out_root: str) -> DataFrame:
     newest = manifests.agg(F.max(F.struct("published_at", "run")).alias("newest")).first()["newest"]
     return manifests.where(F.col("run") == newest["run"]).select(
         "tile", "rows", "path", F.to_timestamp("as_of").alias("as_of"), F.to_timestamp("published_at").alias("published_at"))
+
+
+def latest_reports(spark: SparkSession, out_root: str) -> DataFrame:
+    """``dataset, as_of, published_at, row_count`` of the newest refresh, each dataset named for its report."""
+    return latest_refresh(spark, out_root).replace(REPORT_OF_TILE, subset=["tile"]).select(
+        F.col("tile").alias("dataset"), "as_of", "published_at", F.col("rows").alias("row_count"))

@@ -14,11 +14,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators import approx, conform, customers, dealers, intake_audit, kpis, models, quality, signals, state
+from ticketlake.operators import approx, conform, customers, dealers, follow_on, intake_audit, kpis, models, quality, signals, state
 from ticketlake.functions.time import parse_iso_instant
 from ticketlake.operators import enrich as en
 from ticketlake.schema import CURATED_SCHEMA, REPORTING_AS_OF
-from ticketlake.plans import dashboard, load
+from ticketlake.plans import dashboard, load, upkeep
 from ticketlake.session import checkpoint_root, checkpointed, configure_session, scratch_path
 from ticketlake.sources import intake, synthetic, tables
 
@@ -235,6 +235,10 @@ def top_customers(spark, tables_dir):
     return customers.top_customers(_tickets(spark, tables_dir))
 
 
+def follow_on_issues(spark, tables_dir):
+    return follow_on.follow_on_issues(_tickets(spark, tables_dir))
+
+
 def customer_vehicle_groups(spark, tables_dir):
     return customers.customer_vehicle_groups(_tickets(spark, tables_dir))
 
@@ -333,6 +337,23 @@ def conform_ticket_values(spark, tables_dir, path: str | None = None):
     return tables.read_curated(spark, target, extra="unmatched array<string>")
 
 
+def refresh_ticket_mart(spark, tables_dir, path: str | None = None, as_of: datetime = REPORTING_AS_OF):
+    """The nightly job: merge, repair, flag, age and publish one row per ticket."""
+    return upkeep.refresh_mart(
+        _tickets(spark, tables_dir), _lines(spark, tables_dir), _targets(spark, tables_dir),
+        tables.read_value_weights(spark, tables_dir), path or scratch_path(spark, "mart"), as_of)
+
+
+def archive_expiring_intake(spark, tables_dir, path: str | None = None, as_of: datetime = REPORTING_AS_OF):
+    """Archive the ticket lines of expiring intake files and return the archive."""
+    return upkeep.archive_expiring_lines(_lines(spark, tables_dir), path or scratch_path(spark, "intake-archive"), as_of)
+
+
+def overwrite_loss_check(spark, tables_dir):
+    """Curated tickets that loading the whole intake over its markets would lose or set back."""
+    return upkeep.overwrite_losses(_tickets(spark, tables_dir), _lines(spark, tables_dir))
+
+
 def export_tickets_jsonl(spark, tables_dir, folder: str | None = None):
     """Export the curated tickets as intake JSON Lines and return the lines written."""
     target = folder or scratch_path(spark, "export")
