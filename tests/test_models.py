@@ -34,3 +34,9 @@ def test_forecast_beats_seasonal_naive(spark, mid_dir):
     assert (fc.forecast >= 0).all() and fc.groupby("market").size().eq(14).all()
     err = float((fc.forecast - fc.actual).abs().sum())
     assert err <= mb.forecast_baseline_error(tickets, fc)
+
+
+def test_scoring_does_not_shuffle_the_scored_rows(spark, small_dir):
+    for job in (jobs.sla_breach_risk_model, jobs.resolution_time_model):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 1 and "hashpartitioning" not in plan

@@ -28,13 +28,13 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.time import MICROS_PER_HOUR, lit_instant, micros, utc_day_number, whole_hours
 from ticketlake.operators.percentiles import exact_rank_stats
 from ticketlake.schema import REPORTING_AS_OF
-from ticketlake.session import checkpointed
+from ticketlake.session import checkpointed, scratch_path
 
 TRAINING_ID_ENDINGS = ("0", "2", "4", "6", "8", "a", "c", "e")
 # A row of the training split goes to validation when its id hash falls in
@@ -89,24 +89,35 @@ def _auc(scored: DataFrame, score: str, label: str) -> float:
     return float(agg["u"]) / (float(agg["p"]) * float(agg["q"]))
 
 
-def _fit_rates(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+def _fitted(by_severity: DataFrame, bins: DataFrame, by_bin: Column) -> DataFrame:
+    """``_by_severity`` and ``_by_bin`` for each severity and every age bin.
+
+    Read back from storage, the table has a known size, so that scoring is one
+    join for which the planner need not move the scored rows.
+    """
+    every_bin = F.explode(F.array(*(F.lit(b) for b in range(-1, len(AGE_HOURS_EDGES) + 1))))
+    table = by_severity.withColumn("_bin", every_bin).join(bins, ["_sev", "_bin"], "left").withColumn("_by_bin", by_bin)
+    path = scratch_path(table.sparkSession, "fitted")
+    table.select("_sev", "_bin", "_by_severity", "_by_bin").coalesce(1).write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _score(df: DataFrame, fit: tuple[DataFrame, float], use_bins: bool) -> DataFrame:
+    """Add ``_score``: the fitted value, or the overall one for a severity not seen in training."""
+    fitted, overall = fit
+    value = F.col("_by_bin" if use_bins else "_by_severity").alias("_fit")
+    return df.join(fitted.select("_sev", "_bin", value), ["_sev", "_bin"], "left").withColumn(
+        "_score", F.coalesce("_fit", F.lit(overall)))
+
+
+def _fit_rates(train: DataFrame) -> tuple[DataFrame, float]:
     y = F.col("sla_breached").cast("double")
     overall = train.agg(F.avg(y)).first()[0] or 0.0
-    sev = train.groupBy("_sev").agg(F.sum(y).alias("_s_sum"), F.count("*").alias("_s_n"))
-    sev = sev.withColumn("_s_rate", F.col("_s_sum") / F.col("_s_n"))
+    by_severity = train.groupBy("_sev").agg(F.avg(y).alias("_by_severity"))
     bins = train.groupBy("_sev", "_bin").agg(F.sum(y).alias("_b_sum"), F.count("*").alias("_b_n"))
-    return sev.select("_sev", "_s_rate"), bins, overall
-
-
-def _score_rates(df: DataFrame, fit: tuple[DataFrame, DataFrame, float], use_bins: bool) -> DataFrame:
-    sev, bins, overall = fit
-    out = df.join(sev, "_sev", "left").withColumn("_s_rate", F.coalesce(F.col("_s_rate"), F.lit(overall)))
-    if not use_bins:
-        return out.withColumn("_score", F.col("_s_rate"))
-    out = out.join(bins, ["_sev", "_bin"], "left")
-    shrunk = (F.coalesce(F.col("_b_sum"), F.lit(0.0)) + F.lit(float(RATE_SHRINKAGE)) * F.col("_s_rate")) / (
-        F.coalesce(F.col("_b_n"), F.lit(0)) + F.lit(RATE_SHRINKAGE))
-    return out.withColumn("_score", shrunk)
+    shrunk = (F.coalesce(F.col("_b_sum"), F.lit(0.0)) + RATE_SHRINKAGE * F.col("_by_severity")) / (
+        F.coalesce(F.col("_b_n"), F.lit(0)) + RATE_SHRINKAGE)
+    return _fitted(by_severity, bins, shrunk), overall
 
 
 def sla_breach_risk_model(tickets: DataFrame, as_of: datetime = REPORTING_AS_OF) -> DataFrame:
@@ -117,30 +128,22 @@ def sla_breach_risk_model(tickets: DataFrame, as_of: datetime = REPORTING_AS_OF)
     train, evaluation = rows.where(is_training()), rows.where(~is_training())
     fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
     partial = _fit_rates(fit_part)
-    model_auc = _auc(_score_rates(valid_part, partial, True), "_score", "sla_breached")
-    base_auc = _auc(_score_rates(valid_part, partial, False), "_score", "sla_breached")
-    scored = _score_rates(evaluation, _fit_rates(train), use_bins=model_auc >= base_auc)
+    model_auc = _auc(_score(valid_part, partial, True), "_score", "sla_breached")
+    base_auc = _auc(_score(valid_part, partial, False), "_score", "sla_breached")
+    scored = _score(evaluation, _fit_rates(train), use_bins=model_auc >= base_auc)
     return scored.select("ticket_id", "sla_breached", F.col("_score").cast("double").alias("breach_probability"))
 
 
-def _fit_medians(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    sev = exact_rank_stats(train, ["_sev"], "resolution_hours", {"_s_med": 50})
+def _fit_medians(train: DataFrame) -> tuple[DataFrame, float]:
+    by_severity = exact_rank_stats(train, ["_sev"], "resolution_hours", {"_by_severity": 50}).select(
+        "_sev", F.col("_by_severity").cast("double"))
     bins = exact_rank_stats(train, ["_sev", "_bin"], "resolution_hours", {"_b_med": 50}, count_name="_b_n")
     overall = exact_rank_stats(train.withColumn("_all", F.lit(1)), ["_all"], "resolution_hours",
                                {"_med": 50}).first()
-    return sev, bins, float(overall["_med"]) if overall and overall["_med"] is not None else 0.0
-
-
-def _predict_medians(df: DataFrame, fit: tuple[DataFrame, DataFrame, float], use_bins: bool) -> DataFrame:
-    sev, bins, overall = fit
-    out = df.join(sev, "_sev", "left").withColumn("_s_med", F.coalesce(F.col("_s_med").cast("double"),
-                                                                       F.lit(overall)))
-    if not use_bins:
-        return out.withColumn("_pred", F.col("_s_med"))
-    out = out.join(bins, ["_sev", "_bin"], "left")
     n = F.coalesce(F.col("_b_n"), F.lit(0))
-    blended = (n * F.coalesce(F.col("_b_med").cast("double"), F.lit(0.0)) + MEDIAN_SHRINKAGE * F.col("_s_med")) / (n + MEDIAN_SHRINKAGE)
-    return out.withColumn("_pred", blended)
+    blended = (n * F.coalesce(F.col("_b_med").cast("double"), F.lit(0.0)) + MEDIAN_SHRINKAGE * F.col("_by_severity")) / (
+        n + MEDIAN_SHRINKAGE)
+    return _fitted(by_severity, bins, blended), float(overall["_med"]) if overall and overall["_med"] is not None else 0.0
 
 
 def resolution_time_model(tickets: DataFrame, as_of: datetime = REPORTING_AS_OF) -> DataFrame:
@@ -151,13 +154,13 @@ def resolution_time_model(tickets: DataFrame, as_of: datetime = REPORTING_AS_OF)
     train, evaluation = rows.where(is_training()), rows.where(~is_training())
     fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
     partial = _fit_medians(fit_part)
-    err = F.avg(F.abs(F.col("_pred") - F.col("resolution_hours")))
-    model_err = _predict_medians(valid_part, partial, True).agg(err).first()[0]
-    base_err = _predict_medians(valid_part, partial, False).agg(err).first()[0]
+    err = F.avg(F.abs(F.col("_score") - F.col("resolution_hours")))
+    model_err = _score(valid_part, partial, True).agg(err).first()[0]
+    base_err = _score(valid_part, partial, False).agg(err).first()[0]
     use_bins = model_err is not None and base_err is not None and model_err <= base_err
-    scored = _predict_medians(evaluation, _fit_medians(train), use_bins)
+    scored = _score(evaluation, _fit_medians(train), use_bins)
     return scored.select("ticket_id", F.col("resolution_hours").cast("long"),
-                         F.col("_pred").cast("double").alias("predicted_hours"))
+                         F.col("_score").cast("double").alias("predicted_hours"))
 
 
 # --------------------------------------------------------------------------
