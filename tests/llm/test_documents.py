@@ -127,6 +127,22 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert n > 100 and right > 0.97
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    # Made-up texts: many in one language, a few in another script, and one delivered as often as all others together.
+    rnd = random.Random(5)
+    common = [(" ".join(rnd.choice(["river", "stone", "night", "glass"]) + str(i) for _ in range(9)), "en") for i in range(3000)]
+    rare = [("река камень", "ru"), ("ночь стекло", "ru"), ("семь рек", "ru")]
+    docs = spark.createDataFrame([*common, *rare, *[("zebra", "en")] * 3000], "text string, lang string")
+    profiles = {p.lang: p for p in language_id.learn_profiles(docs, documents=100)}
+    alone = language_id.learn_profiles(spark.createDataFrame(rare, "text string, lang string"))[0]
+    assert set(profiles) == {"en", "ru"}
+    assert profiles["ru"].grams.tolist() == alone.grams.tolist() and profiles["ru"].ranks.tolist() == alone.ranks.tolist()
+    judged = language_id.identify_language(docs.where("lang = 'ru'"), list(profiles.values()))
+    assert judged.where("lang_pred != 'ru' or score < 0.2").isEmpty()
+    with_copies, without = (language_id.learn_profiles(d, documents=100)[0] for d in (docs, docs.distinct()))
+    assert with_copies.grams.tolist() == without.grams.tolist() and with_copies.ranks.tolist() == without.ranks.tolist()
+
+
 def test_texts_without_letters_are_undetermined(docs, texts):
     profiles = language_id.learn_profiles(docs)
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify_language(docs, profiles).collect()}

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm.common import read_documents
+from ticketlake.session import checkpointed
 
 PROFILE_SIZE = 400
-# Labelled documents that the profiles are learned from, about at most.
+# Different texts that a language's profile is learned from, about at most.
 TRAINING_DOCUMENTS = 50_000
 UNDETERMINED = "und"
 _SPACE = 32
@@ -70,13 +71,14 @@ def _ranked(text: str, size: int) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, documents: int = TRAINING_DOCUMENTS) -> list[Profile]:
     """One profile per distinct non-null ``lang``, from the n-grams of its texts.
 
-    Above ``documents`` labelled rows, that many are taken by a hash of their
-    text. Rows without text or label are skipped.
+    A language with up to ``documents`` different texts is learned from all of
+    them, a larger one from about that many, taken by a hash of the text.
+    Copies of a text count once. Rows without text or label are skipped.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    n = labelled.count()
-    if n > documents:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(documents / n * (1 << 20)))
+    labelled = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    sizes = checkpointed(labelled.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n")))
+    place = F.pmod("hash", F.lit(1 << 52)) / float(1 << 52)
+    labelled = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("n") < documents).select("lang", "text").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
