@@ -27,9 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, once if its row is repeated."""
     kept = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("doc"))
+    return kept.select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,6 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     left = repeated_passages.remove_repeats(docs, PASSAGE_BYTES, whole_characters=True)
     text = F.decode("kept", "UTF-8")
     left = left.select("doc_id", text.alias("left_text")).where(F.length(F.trim("left_text")) > 0)
+    # Repeated rows all have the same result, which each of them is joined with once.
+    left = left.dropDuplicates(["doc_id"])
     changed = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}
     return docs.drop("text", "n_chars").join(left, "doc_id").select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
 
