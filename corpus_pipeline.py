@@ -1,7 +1,8 @@
 """Turn the documents table into training tokens, in five stages.
 
 Each stage reads what the one before it kept, as Parquet, and all but the last
-return the columns of documents.
+return the columns of documents. Rows without an id go through as documents of
+their own that are like no other.
 """
 
 from __future__ import annotations
@@ -30,23 +31,28 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the document with the smallest id of each group of near-duplicates, once if its row is repeated."""
     kept = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
     kept = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("doc"))
-    return kept.select("doc.*")
+    return kept.select("doc.*").unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document with nothing left goes."""
-    left = repeated_passages.remove_repeats(docs, PASSAGE_BYTES, whole_characters=True)
-    text = F.decode("kept", "UTF-8")
-    left = left.select("doc_id", text.alias("left_text")).where(F.length(F.trim("left_text")) > 0)
+    left = repeated_passages.remove_repeats(docs.where("doc_id is not null"), PASSAGE_BYTES, whole_characters=True)
+    left = left.select("doc_id", F.decode("kept", "UTF-8").alias("left_text"))
+    has_text = F.length(F.trim("left_text")) > 0
     # Repeated rows all have the same result, which each of them is joined with once.
-    left = left.dropDuplicates(["doc_id"])
+    left = left.where(has_text).dropDuplicates(["doc_id"])
+    without_id = docs.where("doc_id is null").withColumn("left_text", F.col("text")).drop("text", "n_chars").where(has_text)
+    rows = docs.drop("text", "n_chars").join(left, "doc_id").unionByName(without_id)
     changed = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}
-    return docs.drop("text", "n_chars").join(left, "doc_id").select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
+    return rows.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target weights."""
-    return source_mix.take_copies(docs, source_mix.mix_sources(docs))
+    # The mix takes rows with one id as one document, so those without get one from their text.
+    keyed = docs.withColumns({"doc_id": F.coalesce("doc_id", F.xxhash64("text")), "given_id": F.col("doc_id")})
+    taken = source_mix.take_copies(keyed, source_mix.mix_sources(keyed))
+    return taken.withColumn("doc_id", F.col("given_id")).select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,11 +86,15 @@ def near_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) -> Data
     A vector without a label, or one that is null, all zero or has null or
     non-finite components links with nothing. ``component_id`` is the smallest
     vec_id that links lead to, itself included, and ``kept`` marks the vector
-    that has this id. Ids are unique whole numbers; rows without one are left
-    out, and repeated rows count as copies of each other.
+    that has this id. Ids are unique whole numbers, and repeated rows count as
+    copies of each other. A row without an id links with nothing: it is kept, and
+    its ``component_id`` is null.
     """
     vector = F.col("embedding").cast("array<double>")
-    rows = embeddings.where("vec_id is not null").select(F.col("vec_id").cast("long"), "label", vector.alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector.alias("vector"))
+    without_id = rows.where("vec_id is null").select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    rows = rows.where("vec_id is not null")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull(), F.lit(False))
     rows = rows.withColumn("same", F.when(usable, F.sha2(F.concat_ws(",", F.col("label").cast("string"), F.col("vector").cast("array<string>")), 256)))
@@ -136,7 +140,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) -> Data
     component = F.coalesce("component", "id", "vec_id")
     return members.select(
         "vec_id", (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-        component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+        component.alias("component_id"), (F.col("vec_id") == component).alias("kept")).unionByName(without_id)
 
 
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

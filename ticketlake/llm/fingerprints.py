@@ -103,10 +103,13 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The edit replaces the last half of a text's characters by the first ones of
     the next document. ``near_edited`` and ``near_next`` compare a fingerprint
-    with that of the edited text and that of the next document.
+    with that of the edited text and that of the next document. A document
+    without an id has no place in the order: an empty one follows it.
     """
     docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(fingerprint_documents(docs), "doc_id", ["text", "fingerprint"])
+    docs = fingerprint_documents(docs)
+    without_id = docs.where("doc_id is null").withColumns({"next_text": F.lit(""), "next_fingerprint": fingerprint(F.lit(""))})
+    docs = with_next(docs, "doc_id", ["text", "fingerprint"]).unionByName(without_id)
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.left("text", n_chars - half), F.left("next_text", half))

@@ -117,12 +117,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
     ``n_links`` counts the other documents whose word n-gram sets have a
     Jaccard similarity of ``threshold`` or more, ``class_id`` is the smallest
     doc_id that links lead to, itself included. Texts that are null or blank
-    link with nothing. Ids are unique whole numbers; rows without one are left
-    out, and repeated rows count as copies of each other.
+    link with nothing, and so do rows without an id, whose ``class_id`` is null.
+    Ids are unique whole numbers, and repeated rows count as copies of each other.
     """
     bands, rows = choose_bands(threshold, recall)
     factors = np.random.default_rng(4).integers(1, 1 << 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    without_id = docs.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    docs = docs.where("doc_id is not null")
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -157,9 +159,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
     links = tiles.groupBy("component", "i", "j").applyInPandas(lambda tile: _compare(tile, threshold), LINKS_SCHEMA)
     found = component_summary(links)
 
-    return signed.join(classes.select("same", "id", "copies"), "same", "left").join(found, "id", "left").select(
+    result = signed.join(classes.select("same", "id", "copies"), "same", "left").join(found, "id", "left").select(
         "doc_id", F.coalesce("component", "id", "doc_id").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"))
+    return result.unionByName(without_id)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

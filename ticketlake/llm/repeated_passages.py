@@ -294,15 +294,19 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters
     ``n_spans`` counts the maximal runs removed. With ``whole_characters`` a
     character stays if a run covers only some of its bytes, so that ``kept`` is
     valid UTF-8. A null text is empty. Repeats within one document stay. Ids are whole numbers and must be unique for
-    different texts; equal rows are each returned with the same result, and
-    rows without an id are left out.
+    different texts; equal rows are each returned with the same result. A row
+    without an id keeps its whole text and takes nothing from others.
     """
     if length < 16:
         raise ValueError("repeats of fewer than 16 bytes are not supported")
     groups = text_bytes(docs) // GROUP_BYTES + 1
     doc_id = F.col("doc_id").cast("long")
-    docs = docs.where(doc_id.isNotNull()).select(
+    docs = docs.select(
         _doc_bucket(doc_id, groups).alias("bucket"), doc_id.alias("doc_id"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes"))
+    none = F.lit(0).cast("long")
+    without_id = docs.where("doc_id is null").select(
+        "doc_id", F.length("bytes").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), F.col("bytes").alias("kept"))
+    docs = docs.where("doc_id is not null")
 
     def cut(texts: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
         runs, rows = _merged(_unpack(group["data"], _RUN)), []
@@ -320,7 +324,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters
 
     runs = _repeats(docs, length, groups)
     return docs.groupBy("bucket").cogroup(runs.groupBy("bucket")).applyInPandas(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").unionByName(without_id)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
