@@ -190,6 +190,24 @@ def test_token_ledger_counts_each_batch_once(spark, docs, texts, scratch):
     assert {(r.source, r.lang): (r.documents, r.tokens) for r in token_counts.token_totals(spark, ledger).collect()} == want
 
 
+def test_totals_after_all_changes_equal_a_recount(spark, docs, scratch, monkeypatch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    commits, commit = [], token_counts.commit_batch
+
+    def noted(changes, path, batch_id):
+        signs = changes.agg(F.min("tokens"), F.max("tokens")).first()
+        commits.append((batch_id, commit(changes, path, batch_id), signs[0] < 0, signs[1] > 0))
+        return commits[-1][1]
+
+    monkeypatch.setattr(token_counts, "commit_batch", noted)
+    totals = token_counts.corpus_token_totals(spark, scratch).collect()
+    recount = token_counts.signed_changes(token_counts.count_tokens(docs, tokenizer_path("byte_bpe_50k.tiktoken"))).collect()
+    assert {tuple(r) for r in totals} == {tuple(r) for r in recount} and len(totals) == len(recount)
+    ids = [batch_id for batch_id, *_ in commits]
+    assert len(set(ids)) > 4 and [done for _, done, *_ in commits] == [i not in ids[:n] for n, i in enumerate(ids)]
+    assert len(set(ids)) < len(ids) and any(down and not up for _, _, down, up in commits)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert repeated_passages.remove_repeats(none).isEmpty() and near_duplicates.near_duplicates(none).isEmpty()

@@ -30,6 +30,8 @@ from ticketlake.session import checkpointed, scratch_path
 # Splits text into the pieces that byte-pair merges may not cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Batches that a whole table is loaded in.
+LOAD_BATCHES = 4
 GROUP = ("source", "lang", "tokenizer")
 LEDGER_SCHEMA = ("batch_id string, attempt string, attempt_rows long, source string, lang string, "
                  "tokenizer string, documents long, tokens long")
@@ -116,8 +118,25 @@ def token_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the documents table into a new ledger and return its totals."""
-    ledger = scratch_path(spark, "token-ledger")
-    counts = count_tokens(read_documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.tiktoken"))
-    commit_batch(signed_changes(counts), ledger, "initial load")
+    """Totals of the documents table from a new ledger that followed every document's changes.
+
+    Each document arrives as a draft, the first half of its text, in one of
+    several batches. Half of the documents are then revised to their full text;
+    the drafts of the others are deleted, and their full texts arrive later. The
+    revision is committed again, as after a lost answer, and counts once.
+    """
+    ledger, ranks = scratch_path(spark, "token-ledger"), tokenizer_path("byte_bpe_50k.tiktoken")
+    docs = read_documents(spark, tables_dir)
+    half = F.ceil(F.length("text") / 2).cast("int")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(LOAD_BATCHES))
+    drafts = checkpointed(count_tokens(docs.withColumn("text", F.left("text", half)), ranks).withColumn("part", part))
+    full = checkpointed(count_tokens(docs, ranks).withColumn("part", part))
+    revised = F.col("part") < LOAD_BATCHES // 2
+    for i in range(LOAD_BATCHES):
+        commit_batch(signed_changes(drafts.where(F.col("part") == i)), ledger, f"drafts {i}")
+    revision = signed_changes(full.where(revised), drafts.where(revised))
+    commit_batch(revision, ledger, "revision")
+    commit_batch(signed_changes(drafts.limit(0), drafts.where(~revised)), ledger, "deletion")
+    commit_batch(signed_changes(full.where(~revised)), ledger, "full texts")
+    commit_batch(revision, ledger, "revision")
     return token_totals(spark, ledger)
