@@ -8,8 +8,8 @@ from paths over its chunks.
 
 The state at a chunk's boundary is the piece that reaches up to or over it. Each
 chunk yields its transfer matrix: which states at its end can be reached from
-which at its start. These matrices combine associatively, in the max-plus sense,
-and fix the state at each boundary. Then every chunk is traced back on its own.
+which at its start. One pass over a text's matrices, in order, fixes the state at
+each boundary. Then every chunk is traced back on its own.
 All of this gives exactly the pieces that the library gives for the whole text.
 """
 
