@@ -506,6 +506,35 @@ FROM (SELECT {_RESOLUTION_HOURS_SQL} AS h FROM tickets)
 """
 
 
+def dashboard_filter_totals(tickets: DataFrame) -> DataFrame:
+    """The dashboard's figures for every choice of market, severity and category.
+
+    A column that a filter leaves free is null, and its ``all_...`` flag true; a
+    null with a false flag is the value null. Tickets are read once, and the
+    subtotals add up the counts of the finest groups.
+    """
+    keys = {"market": "all_markets", "severity": "all_severities", "category": "all_categories"}
+    h = _resolution_hours()
+    finest = tickets.groupBy(*keys).agg(
+        F.count("*").alias("tickets"), F.count_if("sla_breached").alias("breached"), F.count_if(is_open()).alias("open_tickets"),
+        F.coalesce(F.sum(h), F.lit(0)).alias("_hours"), F.count(h).alias("_resolved"))
+    counts = ("tickets", "breached", "open_tickets", "_hours", "_resolved")
+    totals = finest.cube(*keys).agg(*((F.grouping(k) == 1).alias(flag) for k, flag in keys.items()), *(F.sum(c).alias(c) for c in counts))
+    return totals.where("tickets > 0").select(
+        *keys, *keys.values(), "tickets", "breached", pct_tenths(F.col("breached"), F.col("tickets")).alias("breach_pct"),
+        "open_tickets", mean_tenths(F.col("_hours"), F.col("_resolved")).alias("avg_res_hrs"))
+
+
+DASHBOARD_FILTER_TOTALS_SQL = f"""
+SELECT market, severity, category, grouping(market) = 1 AS all_markets, grouping(severity) = 1 AS all_severities,
+       grouping(category) = 1 AS all_categories, count(*) AS tickets, count(*) FILTER (WHERE sla_breached) AS breached,
+       (2000 * count(*) FILTER (WHERE sla_breached) + count(*)) // (2 * count(*)) / 10.0 AS breach_pct,
+       count(*) FILTER (WHERE status NOT IN ('Resolved', 'Closed')) AS open_tickets,
+       CASE WHEN count(h) > 0 THEN sign(sum(h)) * ((20 * abs(sum(h)) + count(h)) // (2 * count(h))) / 10.0 END AS avg_res_hrs
+FROM (SELECT *, {_RESOLUTION_HOURS_SQL} AS h FROM tickets) GROUP BY CUBE (market, severity, category) HAVING count(*) > 0
+"""
+
+
 def resolution_hours_histogram(tickets: DataFrame) -> DataFrame:
     """Rows per severity and resolution-time band (``<0``, ``0-3`` ... ``240+``)."""
     return (

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.operators.conform import conform_values
 from ticketlake.schema import CURATED_COLUMNS
 
 # Ordering of candidates for one ticket, greatest wins: later updated_at
@@ -62,3 +63,12 @@ def upsert_latest(tickets: DataFrame, intake_rows: DataFrame) -> DataFrame:
     landing, file and line.
     """
     return latest_candidates(merge_candidates(tickets, intake_rows))
+
+
+def current_tickets(tickets: DataFrame, weights: DataFrame, intake_rows: DataFrame | None = None) -> DataFrame:
+    """One row per ticket: its latest state, from both inputs, with repaired values.
+
+    Values are repaired before states are compared, so variants of an id are one ticket.
+    """
+    candidates = _as_candidates(tickets, False) if intake_rows is None else merge_candidates(tickets, intake_rows)
+    return latest_candidates(conform_values(candidates, weights))

@@ -9,16 +9,16 @@ shipped extracts) so that results are reproducible.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators import approx, conform, customers, dealers, follow_on, intake_audit, kpis, models, quality, signals, state
+from ticketlake.operators import approx, backlog, conform, customers, dealers, follow_on, intake_audit, kpis, models, quality, signals, sla_clock, state
 from ticketlake.functions.time import parse_iso_instant
 from ticketlake.operators import enrich as en
 from ticketlake.schema import CURATED_SCHEMA, REPORTING_AS_OF
-from ticketlake.plans import dashboard, load, upkeep
+from ticketlake.plans import dashboard, load, lookups, summaries, upkeep
 from ticketlake.session import checkpoint_root, checkpointed, configure_session, scratch_path
 from ticketlake.sources import intake, synthetic, tables
 
@@ -272,6 +272,29 @@ def ticket_status_history(spark, tables_dir):
     return signals.ticket_status_history(_tickets(spark, tables_dir), states, tables.read_value_weights(spark, tables_dir))
 
 
+def sla_clock_with_pauses(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
+    """SLA time of every ticket without the time it waited on the customer, and its part in service hours."""
+    incoming = checkpointed(intake.curated_from_lines(_lines(spark, tables_dir), keep_lineage=True))
+    current = state.current_tickets(_tickets(spark, tables_dir), tables.read_value_weights(spark, tables_dir), incoming)
+    return sla_clock.sla_clock_with_pauses(current, ticket_status_history(spark, tables_dir), _targets(spark, tables_dir), as_of)
+
+
+def _current_tickets(spark, tables_dir):
+    return state.current_tickets(_tickets(spark, tables_dir), tables.read_value_weights(spark, tables_dir))
+
+
+def dealer_peak_backlog(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
+    return backlog.dealer_peak_backlog(_current_tickets(spark, tables_dir), as_of)
+
+
+def merge_parallel_tickets(spark, tables_dir):
+    return backlog.parallel_tickets(_current_tickets(spark, tables_dir))
+
+
+def dashboard_filter_totals(spark, tables_dir):
+    return kpis.dashboard_filter_totals(_tickets(spark, tables_dir))
+
+
 def emerging_issue_signals(spark, tables_dir, as_of: datetime = REPORTING_AS_OF):
     return signals.emerging_issue_signals(_tickets(spark, tables_dir), tables.read_value_weights(spark, tables_dir), as_of)
 
@@ -361,6 +384,20 @@ def export_tickets_jsonl(spark, tables_dir, folder: str | None = None):
     return spark.read.text(target).select(F.col("value").alias("line"))
 
 
+def resolution_percentiles_by_range(spark, tables_dir, path: str | None = None, first_monday: date = date(2024, 1, 1), weeks: int = 13):
+    """Store daily summaries of resolution times and answer every run of whole weeks from them."""
+    target = path or scratch_path(spark, "resolution-summaries")
+    summaries.store_resolution_summaries(_tickets(spark, tables_dir), target)
+    return summaries.resolution_percentiles(spark, target, summaries.week_ranges(spark, first_monday, weeks))
+
+
+def service_desk_lookups(spark, tables_dir, path: str | None = None):
+    """Write the lookup table and look up the busiest customer, dealer day and the last ticket in it."""
+    target = path or scratch_path(spark, "lookups")
+    lookups.write_lookup_table(_tickets(spark, tables_dir), target)
+    return lookups.busiest_lookups(_tickets(spark, tables_dir), target)
+
+
 def write_dashboard_snapshot(spark, tables_dir, path: str | None = None, as_of: datetime = REPORTING_AS_OF):
     target = path or scratch_path(spark, "snapshot")
     return load.write_snapshot(_tickets(spark, tables_dir), target, as_of)

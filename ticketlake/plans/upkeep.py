@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.time import lit_instant
-from ticketlake.operators.conform import conform_values
 from ticketlake.operators.enrich import enrich
 from ticketlake.operators.quality import flag_sla_breach
-from ticketlake.operators.state import latest_candidates, merge_candidates
+from ticketlake.operators.state import current_tickets
 from ticketlake.plans.load import record_as_of, swap_in
 from ticketlake.schema import CURATED_COLUMNS, CURATED_SCHEMA, ENRICHED_EXTRA, LINES_SCHEMA, REPORTING_AS_OF
 from ticketlake.session import checkpointed, configure_session, path_exists
@@ -117,8 +116,7 @@ def refresh_mart(tickets: DataFrame, lines: DataFrame, targets: DataFrame, weigh
     """
     spark = configure_session(tickets.sparkSession)
     incoming = checkpointed(intake.curated_from_lines(lines, keep_lineage=True, strict=True))
-    candidates = conform_values(merge_candidates(tickets, incoming), weights)
-    mart = enrich(flag_sla_breach(latest_candidates(candidates), targets, as_of), as_of)
+    mart = enrich(flag_sla_breach(current_tickets(tickets, weights, incoming), targets, as_of), as_of)
     new = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
     write_curated(mart, new, extra=ENRICHED_EXTRA)
     record_as_of(spark, new, as_of)
