@@ -55,3 +55,13 @@ def test_rows_without_an_id_link_with_nothing(spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     printed = fingerprints.edited_fingerprints(spark, scratch).collect()
     assert Counter(r.doc_id for r in printed) == {0: 1, None: 2} and len({r.fingerprint for r in printed}) == 1
+
+
+def test_stages_leave_other_columns_alone(spark):
+    names = ("score", "lang_pred", "left", "left_text", "given_id", "doc", "copies", "hash", "id", "bucket")
+    docs = documents(spark, [0, 1, 2, None]).withColumns({name: F.concat(F.lit(name), F.coalesce("doc_id", F.lit(9))) for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        rows = got.collect()
+        assert rows and all(r[name] == f"{name}{9 if r.doc_id is None else r.doc_id}" for r in rows for name in names)

@@ -214,3 +214,28 @@ def test_empty_tables(docs):
     assert source_mix.mix_sources(none).isEmpty() and fingerprints.with_next(none, "doc_id", ["text"]).isEmpty()
     assert language_id.identify_language(none, language_id.learn_profiles(none)).isEmpty()
     assert sentencepiece_codec.encode(none, tokenizer_path("piece_bpe_32k.model")).isEmpty()
+
+
+def test_long_white_space_is_counted_like_short(spark):
+    path, letters = tokenizer_path("byte_bpe_50k.tiktoken"), "some words"
+    encoding = token_counts._encoding(path)
+    for text in (f"{letters}{' ' * 3000}{letters}", f"{letters}{'\n' * 2001}", f"{' ' * 1500}\n{letters}\t {letters}{' \n' * 900}x"):
+        assert token_counts._token_count(encoding, text) == len(encoding.encode_ordinary(text))
+    rows = [(1, letters + " " * 2_000_000 + letters), (2, "\n" * 2_000_000), (3, None)]
+    docs = spark.createDataFrame([(*r, "s", "en") for r in rows], "doc_id long, text string, source string, lang string")
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, path).collect()}
+    assert got[1] > 4 and got[2] > 0 and got[3] == 0
+
+
+def test_rows_without_an_id_are_mixed_one_by_one(spark):
+    # Made-up sources: rows without an id, some with equal texts, beside documents that have one.
+    docs = spark.range(600).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).alias("doc_id"), F.concat(F.lit("word "), F.col("id") % 250).alias("text"),
+        F.when(F.col("id") < 400, "b").otherwise("a").alias("source"))
+    mix = source_mix.mix_sources(docs)
+    rows = mix.collect()
+    assert len(rows) == 600 and sum(r.doc_id is None for r in rows) == 400 and {r["size"] for r in rows} == {2}
+    taken = Counter()
+    for r in rows:
+        taken[r.source, r.target] += r.copies * r["size"]
+    assert all(abs(total - target) <= 2 for (_, target), total in taken.items())

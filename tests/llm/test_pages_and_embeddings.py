@@ -29,6 +29,16 @@ def test_archives_give_every_page_back(spark, scratch):
     assert stored == len(PAGES) - 2
 
 
+def test_archives_keep_payloads_of_one_page_id_apart(spark, scratch):
+    texts = ["a" * 200, "b" * 300]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[0]), (3, texts[1]), (3, texts[1]), (None, texts[0]), (None, "other " * 50)]
+    pages = spark.createDataFrame([(i, "u", text) for i, text in rows], "page_id long, url string, html string")
+    warc.write_archives(warc.resolve_revisits(pages), f"{scratch}/warc", records_per_file=2)
+    got = warc.read_archives(spark, f"{scratch}/warc").collect()
+    assert sorted(str((r.page_id and int(r.page_id), r.payload)) for r in got) == sorted(map(str, rows))
+    assert sum(r.record_type == "revisit" and r.refers_to == "1" for r in got) == 3
+
+
 def test_url_parts_and_rules(spark):
     cases = {
         "http://X.Example.NET/en/a?b#c": ("x.example.net", "/en/a", "example.net/en/", "allow"),
@@ -57,7 +67,8 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
     rows = [(i, (centres[i % 12] + rnd.normal(size=24) * rnd.choice([0.05, 0.2, 1])).tolist(), int(i % 12 % 2)) for i in range(200)]
     rows += [(200, rows[7][1], 1), (201, [x * 3 for x in rows[7][1]], 1), (202, rows[7][1], 0), (203, rows[7][1], None),
              (204, None, 1), (205, [0.0] * 24, 1), (206, [float("nan")] * 24, 1), (207, [None, *rows[7][1][1:]], 1), (208, [], 1), (209, [1.0], 1)]
-    vectors = {i: np.array(v, float) for i, v, label in rows if v and None not in v and label is not None and np.isfinite(v).all() and any(v)}
+    rows += [(210, [x * 1e200 for x in rows[7][1]], 1), (211, [x * 1e-200 for x in rows[7][1]], 1)]
+    vectors = {i: np.array(v, float) / max(map(abs, v)) for i, v, label in rows if v and None not in v and label is not None and np.isfinite(v).all() and any(v)}
     labels = {i: label for i, _, label in rows}
 
     def near(i, j):

@@ -68,6 +68,8 @@ def _linked(vectors: np.ndarray, split: int, threshold: float, rotations: dict[i
         else:
             alive = product >= threshold - 1e-9
     rows, columns = np.nonzero(alive)
+    # Scaled by powers of two, which changes no cosine, so that squares stay in range.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     linked = np.zeros(product.shape, bool)
     for begin in range(0, len(rows), _PAIRS):
         i, j = rows[begin : begin + _PAIRS], columns[begin : begin + _PAIRS]

@@ -124,8 +124,8 @@ def identify_language(docs: DataFrame, profiles: list[Profile], size: int = PROF
 
 
 def held_out(doc_id: str = "doc_id"):
-    """True for the fifth of all documents that profiles are never learned from."""
-    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+    """True for the fifth of all documents that profiles are never learned from; false without an id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

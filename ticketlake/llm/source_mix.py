@@ -133,11 +133,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     """``doc_id, source, size, source_size, target, copies`` for every document.
 
     ``copies`` says how often the mix takes the document. Rows with one id and
-    source are one document, whose size is that of all its rows. A document
-    without words carries no mass and is rounded alone.
+    source are one document, whose size is that of all its rows. Each row without
+    an id is a document of its own. A document without words carries no mass and
+    is rounded alone.
     """
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).groupBy("doc_id", "source").agg(
-        F.sum("size").alias("size"))
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    sizes = docs.select("doc_id", unnamed.alias("hash"), "source", word_count(F.col("text")).alias("size")).groupBy(
+        "doc_id", "hash", "source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    documents = F.when(F.col("doc_id").isNull(), F.col("rows")).otherwise(1).cast("int")
+    sizes = sizes.select("*", F.explode(F.sequence(F.lit(1), documents)).alias("nth")).select(
+        F.struct("doc_id", "hash", "nth").alias("doc_id"), "source", (F.col("size") / documents).cast("long").alias("size"))
     sizes = checkpointed(sizes)
     targets = checkpointed(source_targets(sizes, weights, share, max_copies))
     same = sizes["source"].eqNullSafe(targets["source"])
@@ -147,13 +152,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     light = items.where("size = 0").withColumn("part", (_coin(F.col("doc_id"), F.lit(seed)) < F.col("part")).cast("double"))
     taken = round_copies(items.where("size > 0"), seed).unionByName(light)
     return taken.join(targets, taken["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", taken["source"], "size", "source_size", "target", (F.col("copies") + F.col("part")).cast("long").alias("copies"))
+        "doc_id.doc_id", taken["source"], "size", "source_size", "target", (F.col("copies") + F.col("part")).cast("long").alias("copies"))
 
 
 def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix_sources`` takes it."""
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it. Rows need an id; those without are left out."""
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source"))
+    same = (F.col("doc.doc_id") == F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source"))
     taken = rows.join(mix.where("copies > 0").select("doc_id", "source", "copies"), same)
     return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 

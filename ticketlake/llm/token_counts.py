@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,9 @@ from ticketlake.session import checkpointed, scratch_path
 # Splits text into the pieces that byte-pair merges may not cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space of this length is encoded apart from the text around it: the splitter can't take runs of a million.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 # Batches that a whole table is loaded in.
 LOAD_BATCHES = 4
 GROUP = ("source", "lang", "tokenizer")
@@ -46,6 +50,16 @@ def _encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _token_count(encoding, text: str) -> int:
+    """Tokens of a text. As the splitter would, the last character of a long white space goes with what follows."""
+    count, at = 0, 0
+    for space in _LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        count += len(encoding.encode_ordinary(text[at : space.start()])) + len(encoding._encode_single_piece(text[space.start() : end]))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:]))
+
+
 def count_tokens(docs: DataFrame, rank_file: str, version: str | None = None) -> DataFrame:
     """``doc_id, source, lang, tokenizer, n_tokens`` for every document.
 
@@ -57,7 +71,7 @@ def count_tokens(docs: DataFrame, rank_file: str, version: str | None = None) ->
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(rank_file)
         for texts in batches:
-            yield texts.map(lambda t: len(encoding.encode_ordinary(t)) if t else 0).astype("int64")
+            yield texts.map(lambda t: _token_count(encoding, t) if t else 0).astype("int64")
 
     name = version or os.path.splitext(os.path.basename(rank_file))[0]
     return docs.select("doc_id", "source", "lang", F.lit(name).alias("tokenizer"), tokens("text").alias("n_tokens"))

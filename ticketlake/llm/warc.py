@@ -38,7 +38,8 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
     Among equal payloads of at least ``min_bytes`` the page with the smallest
     id is the original. ``original_id`` is null for it, for shorter payloads
     and for pages without an id. A null html is an empty payload. Repeated
-    rows of an original page are originals too.
+    rows of an original page are originals too; in an archive they are one record
+    written again, under the same record id.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("html")).withColumn("digest", F.sha2(F.encode("html", "UTF-8"), 256))
@@ -51,8 +52,8 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
 
 
 def _record_id(page_id: Column, written: str) -> Column:
-    """A record's URN, the same whenever a task that writes it is repeated."""
-    uuid = F.regexp_replace(F.md5(F.concat_ws(" ", page_id.cast("string"), F.lit(written))), r"^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    """The URN of a page's record with its payload, the same whenever a task that writes it is repeated."""
+    uuid = F.regexp_replace(F.md5(F.concat_ws(" ", page_id.cast("string"), F.lit(written), F.col("digest"))), r"^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     return F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))
 
 
@@ -68,8 +69,12 @@ def _fields(**fields: Column) -> Column:
                       for name, value in fields.items()))
 
 
-def write_archives(resolved: DataFrame, path: str, written: datetime | None = None, records_per_file: int = 20_000) -> None:
-    """Write the pages of ``resolve_revisits`` as WARC 1.1 files to the new folder ``path``."""
+def write_archives(resolved: DataFrame, path: str, written: datetime | None = None, records_per_file: int = 5_000) -> None:
+    """Write the pages of ``resolve_revisits`` as WARC 1.1 files to the new folder ``path``.
+
+    A file is read back as one value, which may not exceed 2 GB: lower
+    ``records_per_file`` for pages of several hundred kilobytes on average.
+    """
     date = (written or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     revisit = F.col("original_id").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_BREAK}Content-Type: text/html; charset=utf-8{_BREAK}Content-Length: "),
