@@ -7,7 +7,7 @@ their own that are like no other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm import language_id, near_duplicates, repeated_passages, sentencepiece_codec, source_mix
@@ -20,11 +20,16 @@ MIN_LANGUAGE_SCORE = 0.2
 PASSAGE_BYTES = 200
 
 
+def _whole(docs: DataFrame) -> Column:
+    """A row as one value, so that columns which a stage adds can't clash with its own."""
+    return F.struct(*(docs[c] for c in docs.columns)).alias("doc")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in no language that the labels name."""
-    judged = language_id.identify_language(docs, language_id.learn_profiles(docs))
+    judged = language_id.identify_language(docs.select(_whole(docs), "text"), language_id.learn_profiles(docs))
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(known).select(*docs.columns)
+    return judged.where(known).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,22 +42,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document with nothing left goes."""
     left = repeated_passages.remove_repeats(docs.where("doc_id is not null"), PASSAGE_BYTES, whole_characters=True)
-    left = left.select("doc_id", F.decode("kept", "UTF-8").alias("left_text"))
-    has_text = F.length(F.trim("left_text")) > 0
     # Repeated rows all have the same result, which each of them is joined with once.
-    left = left.where(has_text).dropDuplicates(["doc_id"])
-    without_id = docs.where("doc_id is null").withColumn("left_text", F.col("text")).drop("text", "n_chars").where(has_text)
-    rows = docs.drop("text", "n_chars").join(left, "doc_id").unionByName(without_id)
-    changed = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")}
-    return rows.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
+    left = left.select("doc_id", F.decode("kept", "UTF-8").alias("left")).dropDuplicates(["doc_id"])
+    # The text is dropped before the join, which then moves only what is left of it.
+    rest = docs.select(_whole(docs.drop("text", "n_chars")), "doc_id", "text")
+    rows = rest.drop("text").join(left, "doc_id").unionByName(rest.where("doc_id is null").withColumnRenamed("text", "left"))
+    changed = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
+    return rows.where(F.length(F.trim("left")) > 0).select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target weights."""
-    # The mix takes rows with one id as one document, so those without get one from their text.
-    keyed = docs.withColumns({"doc_id": F.coalesce("doc_id", F.xxhash64("text")), "given_id": F.col("doc_id")})
-    taken = source_mix.take_copies(keyed, source_mix.mix_sources(keyed))
-    return taken.withColumn("doc_id", F.col("given_id")).select(*docs.columns)
+    # Rows are taken by id, so those without get one from their text.
+    keyed = docs.select(_whole(docs), F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "source", "text")
+    return source_mix.take_copies(keyed.drop("text"), source_mix.mix_sources(keyed)).select("doc.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
