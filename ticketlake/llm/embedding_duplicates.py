@@ -138,7 +138,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) -> Data
 
     links = spread.groupBy("label", "size", "low", "i", "high", "j").applyInPandas(compare, LINKS_SCHEMA)
     found = component_summary(links)
-    members = rows.select("vec_id", "same").join(classes.select("same", "id", "copies"), "same", "left").join(found, "id", "left")
+    # Links are joined to the classes before their copies are, which would all meet under one id.
+    members = rows.select("vec_id", "same").join(classes.select("same", "id", "copies").join(found, "id", "left"), "same", "left")
     component = F.coalesce("component", "id", "vec_id")
     return members.select(
         "vec_id", (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),

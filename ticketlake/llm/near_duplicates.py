@@ -159,7 +159,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
     links = tiles.groupBy("component", "i", "j").applyInPandas(lambda tile: _compare(tile, threshold), LINKS_SCHEMA)
     found = component_summary(links)
 
-    result = signed.join(classes.select("same", "id", "copies"), "same", "left").join(found, "id", "left").select(
+    # Links are joined to the classes before their copies are, which would all meet under one id.
+    linked = classes.select("same", "id", "copies").join(found, "id", "left")
+    result = signed.join(linked, "same", "left").select(
         "doc_id", F.coalesce("component", "id", "doc_id").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"))
     return result.unionByName(without_id)
