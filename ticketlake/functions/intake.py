@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlake.schema import INTAKE_EXTENSIONS, RAW_TEXT_SCHEMA
+from ticketlake.schema import INTAKE_EXTENSIONS, RAW_FIELDS, RAW_TEXT_SCHEMA
 from ticketlake.functions.time import col
 
 # Words accepted for a true or false flag, compared trimmed and in any case.
@@ -39,6 +39,19 @@ def is_blank(line: Column | str) -> Column:
     return col(line).rlike(_BLANK_PATTERN)
 
 
+# A ticket key with a number after it, and all before it. Strings are taken whole, so that nothing inside them counts.
+_KEY = r'"(?:' + "|".join(RAW_FIELDS) + r')"\s*+:\s*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_KEY_WITH_NUMBER = rf'(?s)\G((?:[^"]|(?!{_KEY}-?[0-9])"(?:[^"\\]|\\.)*+")*+{_KEY})({_NUMBER})(?=[\s,}}])'
+# Numbers that the parser would write in another way: with a fraction or an exponent, or a negative zero.
+_REWRITTEN_NUMBER = r":\s*-?([0-9]+[.eE]|0\b(?<=-0))"
+
+
+def _numbers_as_text(line: Column | str) -> Column:
+    """The line with quotes around numbers of ticket keys, so that they keep their digits."""
+    return F.when(col(line).rlike(_REWRITTEN_NUMBER), F.regexp_replace(col(line), _KEY_WITH_NUMBER, '$1"$2"')).otherwise(col(line))
+
+
 # The JSON grammar without the extensions that Spark's reader accepts.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -61,7 +74,7 @@ def parse_json_fields(line: Column | str) -> Column:
     a missing key or null gives null. ``is_object`` is false, and all keys are
     null, when the line is not exactly one JSON object.
     """
-    return _one_object(line, lambda x, ok: F.struct(
+    return _one_object(_numbers_as_text(line), lambda x, ok: F.struct(
         *(F.when(ok, F.get(x, F.lit(0))[f]).alias(f) for f in RAW_TEXT_SCHEMA.names), ok.alias("is_object")))
 
 

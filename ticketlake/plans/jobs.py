@@ -9,12 +9,12 @@ shipped extracts) so that results are reproducible.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators import approx, backlog, conform, customers, dealers, follow_on, intake_audit, kpis, models, quality, signals, sla_clock, state
+from ticketlake.operators import approx, backlog, conform, customers, dealers, follow_on, forecasts, intake_audit, kpis, models, quality, signals, sla_clock, state
 from ticketlake.functions.time import parse_iso_instant
 from ticketlake.operators import enrich as en
 from ticketlake.schema import CURATED_SCHEMA, REPORTING_AS_OF
@@ -424,6 +424,14 @@ def daily_volume_forecast(spark, tables_dir):
     return models.daily_volume_forecast(_tickets(spark, tables_dir))
 
 
+def backlog_clearance_forecast(spark, tables_dir, at: datetime = datetime(2024, 3, 16, tzinfo=timezone.utc)):
+    return forecasts.backlog_clearance_forecast(_tickets(spark, tables_dir), at)
+
+
+def volume_shift_days(spark, tables_dir, first: date = date(2024, 1, 1), last: date = date(2024, 3, 30)):
+    return forecasts.volume_shift_days(_tickets(spark, tables_dir), tables.read_value_weights(spark, tables_dir), first, last)
+
+
 # --------------------------------------------------------------------------
 # Synthetic batches
 

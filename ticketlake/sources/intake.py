@@ -3,7 +3,7 @@
 The intake can be read two ways that give the same records:
 
 * ``read_intake_folder`` scans a landing folder of ``.jsonl``/``.json`` files
-  with the fixed all-text schema (Spark's JSON source, no inference).
+  with the fixed all-text schema (no inference).
 * The ``*_lines`` functions take an intake *lines table* with one row per
   line of a landed file (``source_file, line_no, landed_at, line``). It keeps
   the line numbers and landing times the folder scan cannot see, which the
@@ -56,9 +56,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 def _fail_unless_object() -> Column:
     return F.when(F.col("is_object"), F.lit(True)).otherwise(
-        F.raise_error(F.concat(
-            F.lit("intake line is not a JSON object: "), F.col("source_file"),
-            F.lit(" line "), F.col("line_no").cast("string"),
+        F.raise_error(F.concat_ws(
+            " ", F.lit("intake line is not a JSON object:"), F.col("source_file"), F.concat(F.lit("line "), F.col("line_no").cast("string")),
         ))
     )
 
@@ -125,13 +124,10 @@ def read_intake_folder(spark: SparkSession, folder: str) -> DataFrame:
     if not files:
         return spark.createDataFrame([], RAW_TEXT_SCHEMA).select(
             F.lit(None).cast("string").alias("source_file"), *RAW_FIELDS)
-    df = (
-        spark.read.schema(RAW_TEXT_SCHEMA)
-        .option("mode", "FAILFAST")
-        .option("multiLine", "false")
-        .json(files)
-    )
-    return df.select(F.col("_metadata.file_path").alias("source_file"), *RAW_FIELDS)
+    lines = spark.read.text(files).select(
+        F.col("_metadata.file_path").alias("source_file"), F.lit(None).cast("long").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("line"))
+    return raw_records(lines).select("source_file", *RAW_FIELDS)
 
 
 # Reference SQL (DuckDB) over the intake lines table ``ticket_lines``.
