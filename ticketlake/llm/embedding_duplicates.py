@@ -12,7 +12,6 @@ threshold. Pairs that stay are decided by their cosine on the vectors as given.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
