@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta, timezone
+
 import numpy as np
 
+from ticketlake.operators import models
 from ticketlake.plans import jobs
+from ticketlake.schema import CURATED_COLUMNS, CURATED_SCHEMA
 from ticketlake.sources import tables
 
 import model_baselines as mb
@@ -40,3 +45,20 @@ def test_scoring_does_not_shuffle_the_scored_rows(spark, small_dir):
     for job in (jobs.sla_breach_risk_model, jobs.resolution_time_model):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("BroadcastHashJoin") == 1 and "hashpartitioning" not in plan
+
+
+def test_new_tickets_of_a_troubled_dealer_score_higher(spark):
+    """Made-up tickets: one dealer breaches and takes long far more often, whatever the severity."""
+    rnd, as_of, rows = random.Random(6), datetime(2024, 3, 31, 1), []
+    for i in range(6000):
+        dealer, age = f"d{rnd.randint(0, 5)}", rnd.randint(0, 80 * 24)
+        slow = rnd.random() < (0.8 if dealer == "d3" else 0.2)
+        start = as_of - timedelta(hours=age)
+        row = {"ticket_id": f"{i:x}", "created_at": start, "resolved_at": start + timedelta(hours=90 if slow else 9), "severity": rnd.choice(["P1", "P3"]),
+               "dealer_id": dealer, "market": "DE", "sla_breached": slow and age > 90}
+        rows.append(tuple(row.get(c) for c in CURATED_COLUMNS))
+    tickets = spark.createDataFrame(rows, CURATED_SCHEMA)
+    new = {f"{i:x}": row[CURATED_COLUMNS.index("dealer_id")] for i, row in enumerate(rows) if row[1] > as_of - timedelta(hours=48)}
+    for model, column in ((models.sla_breach_risk_model, "breach_probability"), (models.resolution_time_model, "predicted_hours")):
+        scores = {r.ticket_id: r[column] for r in model(tickets, as_of.replace(tzinfo=timezone.utc)).collect() if r.ticket_id in new}
+        assert min(s for t, s in scores.items() if new[t] == "d3") > max(s for t, s in scores.items() if new[t] != "d3") + 0.2

@@ -4,19 +4,14 @@ Models use only what is known when a ticket is opened. Tickets are split into
 training and evaluation by the last character of their id (even hex digits
 train), so the split is stable and needs no shuffle.
 
-Both ticket models are *binned empirical models*. The strongest signal known
-at opening is how long before the reporting time the ticket was opened: a
-ticket opened less than its SLA target ago cannot yet have breached while
-open, and one resolved since then had little time. Rows are binned by
-severity and by age at ``as_of`` on a log scale (computed from
-``created_at``), and each bin learns its breach rate (shrunk toward the
-severity's rate) or its median resolution hours (backing off to the
-severity's median for thin bins). Training is two
-grouped aggregates and scoring a join with the small bin table, so both
-scale with the cluster. Each model is first fitted on most training rows and
-compared on the rest (a validation slice chosen by id hash) with the
-per-severity baseline; the better of the two is refitted on all training
-rows and scores the evaluation rows.
+Both ticket models start from what is usual for a ticket's severity: its breach
+rate, or its median resolution time. To that they add the effect of one
+feature: how far tickets with the same category, channel, market, dealer, model,
+model year, weekday or hour of opening are from what is usual, less so where
+there are few of them. Effects are learned from tickets opened long enough ago
+for their outcome to be known. The feature is the one that helps most on a
+validation slice of the training rows. If none helps beyond doubt, what is usual
+for the severity is the prediction.
 
 The forecast works on per-market daily counts (one row per market and day),
 which is small whatever the ticket volume. Several seasonal and level
@@ -26,12 +21,13 @@ lowest absolute error is used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.time import MICROS_PER_HOUR, lit_instant, micros, utc_day_number, whole_hours
+from ticketlake.functions.time import iso_weekday, lit_instant, utc_day_number, utc_hour, whole_hours
 from ticketlake.operators.percentiles import exact_rank_stats
 from ticketlake.schema import REPORTING_AS_OF
 from ticketlake.session import checkpointed, scratch_path
@@ -40,12 +36,12 @@ TRAINING_ID_ENDINGS = ("0", "2", "4", "6", "8", "a", "c", "e")
 # A row of the training split goes to validation when its id hash falls in
 # this share; validation picks between the model and the baseline.
 VALIDATION_SHARE = 0.2
-# Upper edges of the age bins, in hours before the reporting time.
-AGE_HOURS_EDGES = (2, 8, 32, 128, 512)
-# Pseudo-rows of the severity rate added to each bin's breach rate.
-RATE_SHRINKAGE = 20
-# Pseudo-rows at the severity median added to each bin's median.
-MEDIAN_SHRINKAGE = 30
+# Tickets opened this many days before the reporting time have a known outcome.
+OUTCOME_DAYS = 10
+# Rows without an effect that are added to each group of tickets.
+SHRINKAGE = 50
+# A feature is used if its mean gain on the validation slice is this many standard errors above zero.
+CERTAINTY = 4
 
 _NULL_KEY = "\u0000null"
 
@@ -58,109 +54,72 @@ def _validation_slice():
     return F.pmod(F.xxhash64("ticket_id"), F.lit(1000)) < int(VALIDATION_SHARE * 1000)
 
 
-def _binned(df: DataFrame, as_of: datetime) -> DataFrame:
-    """Add ``_sev`` (severity, nulls as a key) and ``_bin`` (age bin at ``as_of``)."""
-    age_hours = (micros(lit_instant(as_of)) - micros("created_at")) / F.lit(float(MICROS_PER_HOUR))
-    bin_expr = F.lit(len(AGE_HOURS_EDGES))
-    for i, edge in reversed(list(enumerate(AGE_HOURS_EDGES))):
-        bin_expr = F.when(age_hours < edge, F.lit(i)).otherwise(bin_expr)
-    return df.withColumns({
-        "_sev": F.coalesce(F.col("severity"), F.lit(_NULL_KEY)),
-        "_bin": F.when(age_hours.isNull(), F.lit(-1)).otherwise(bin_expr),
-    })
+def _opened(tickets: DataFrame, outcome: Column) -> DataFrame:
+    """``ticket_id, created_at, severity, y`` and the features known when a ticket is opened, as text."""
+    features = {c: F.col(c).cast("string") for c in ("category", "channel", "market", "dealer_id", "model_series", "model_year")}
+    features |= {"weekday": iso_weekday("created_at").cast("string"), "hour": utc_hour("created_at").cast("string")}
+    known = F.create_map(*(x for name, value in features.items() for x in (F.lit(name), F.coalesce(value, F.lit(_NULL_KEY)))))
+    return tickets.select("ticket_id", "created_at", F.coalesce("severity", F.lit(_NULL_KEY)).alias("_sev"), outcome.alias("y"), known.alias("features"))
 
 
-def _auc(scored: DataFrame, score: str, label: str) -> float:
-    """Area under the ROC curve with ties counted half, from score ranks.
+def _mean(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.avg("y").alias("usual"), F.count("*").alias("n"))
 
-    A score takes one value per severity and bin, so few values are ranked
-    whatever the number of rows.
-    """
-    ranked = scored.select(F.col(score).alias("s"), F.col(label).cast("int").alias("y"))
-    per_score = ranked.groupBy("s").agg(F.sum("y").alias("pos"), F.count("*").alias("n"))
-    w = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    with_neg_below = per_score.withColumn("neg", F.col("n") - F.col("pos")).withColumn(
-        "neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    agg = with_neg_below.agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("u"),
-        F.sum("pos").alias("p"), F.sum("neg").alias("q")).first()
-    if not agg["p"] or not agg["q"]:
-        return 0.5
-    return float(agg["u"]) / (float(agg["p"]) * float(agg["q"]))
-
-
-def _fitted(by_severity: DataFrame, bins: DataFrame, by_bin: Column) -> DataFrame:
-    """``_by_severity`` and ``_by_bin`` for each severity and every age bin.
-
-    Read back from storage, the table has a known size, so that scoring is one
-    join for which the planner need not move the scored rows.
-    """
-    every_bin = F.explode(F.array(*(F.lit(b) for b in range(-1, len(AGE_HOURS_EDGES) + 1))))
-    table = by_severity.withColumn("_bin", every_bin).join(bins, ["_sev", "_bin"], "left").withColumn("_by_bin", by_bin)
-    path = scratch_path(table.sparkSession, "fitted")
-    table.select("_sev", "_bin", "_by_severity", "_by_bin").coalesce(1).write.parquet(path)
-    return table.sparkSession.read.parquet(path)
+
+def _median(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return exact_rank_stats(rows, keys, "y", {"usual": 50}, count_name="n")
+
+
+def _effects(rows: DataFrame, centre: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """``_sev, feature, value, usual, effect``: how far tickets with a feature's value are from what is usual for their severity."""
+    groups = centre(rows.select("_sev", "y", F.explode("features").alias("feature", "value")), ["_sev", "feature", "value"])
+    usual = centre(rows, ["_sev"]).select("_sev", F.col("usual").alias("_of_severity"))
+    effect = (F.col("usual") - F.col("_of_severity")) * F.col("n") / (F.col("n") + SHRINKAGE)
+    return groups.join(usual, "_sev").select("_sev", "feature", "value", F.col("_of_severity").alias("usual"), effect.alias("effect"))
 
 
-def _score(df: DataFrame, fit: tuple[DataFrame, float], use_bins: bool) -> DataFrame:
-    """Add ``_score``: the fitted value, or the overall one for a severity not seen in training."""
-    fitted, overall = fit
-    value = F.col("_by_bin" if use_bins else "_by_severity").alias("_fit")
-    return df.join(fitted.select("_sev", "_bin", value), ["_sev", "_bin"], "left").withColumn(
-        "_score", F.coalesce("_fit", F.lit(overall)))
+def _best_feature(rows: DataFrame, centre, loss: Callable[[Column], Column]) -> str | None:
+    """The feature whose effects lower the loss on the validation slice beyond doubt."""
+    effects = _effects(rows.where(~_validation_slice()), centre)
+    checked = rows.where(_validation_slice()).select("_sev", "y", F.explode("features").alias("feature", "value"))
+    gain = loss(F.col("y") - F.col("usual")) - loss(F.col("y") - F.col("usual") - F.col("effect"))
+    gains = checked.join(effects, ["_sev", "feature", "value"]).groupBy("feature").agg(
+        F.avg(gain).alias("gain"), (F.stddev(gain) / F.sqrt(F.count("*"))).alias("error"))
+    best = gains.where((F.col("gain") > 0) & (F.col("gain") >= CERTAINTY * F.col("error"))).orderBy(F.desc("gain"), "feature").first()
+    return best["feature"] if best else None
 
 
-def _fit_rates(train: DataFrame) -> tuple[DataFrame, float]:
-    y = F.col("sla_breached").cast("double")
-    overall = train.agg(F.avg(y)).first()[0] or 0.0
-    by_severity = train.groupBy("_sev").agg(F.avg(y).alias("_by_severity"))
-    bins = train.groupBy("_sev", "_bin").agg(F.sum(y).alias("_b_sum"), F.count("*").alias("_b_n"))
-    shrunk = (F.coalesce(F.col("_b_sum"), F.lit(0.0)) + RATE_SHRINKAGE * F.col("_by_severity")) / (
-        F.coalesce(F.col("_b_n"), F.lit(0)) + RATE_SHRINKAGE)
-    return _fitted(by_severity, bins, shrunk), overall
+def _predicted(rows: DataFrame, as_of: datetime, centre, loss: Callable[[Column], Column]) -> DataFrame:
+    """The evaluation rows with a ``prediction`` learned from the training rows."""
+    rows = checkpointed(rows)
+    train = rows.where(is_training())
+    settled = train.where(F.col("created_at") <= lit_instant(as_of - timedelta(days=OUTCOME_DAYS)))
+    feature = _best_feature(settled, centre, loss)
+    overall = centre(train.withColumn("_all", F.lit(1)), ["_all"]).first()
+    of_feature = _effects(settled, centre).where(F.col("feature") == F.lit(feature)).groupBy("_sev").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "effect"))).alias("effects"))
+    # Read back from storage, the table has a known size, so that scoring need not move the scored rows.
+    path = scratch_path(rows.sparkSession, "fitted")
+    centre(train, ["_sev"]).select("_sev", "usual").join(of_feature, "_sev", "left").coalesce(1).write.parquet(path)
+    fitted = rows.sparkSession.read.parquet(path)
+    effect = F.try_element_at("effects", F.try_element_at("features", F.lit(feature or "")))
+    usual = F.coalesce("usual", F.lit(overall["usual"] if overall else 0))
+    return rows.where(~is_training()).join(fitted, "_sev", "left").withColumn("prediction", (usual + F.coalesce(effect, F.lit(0.0))).cast("double"))
 
 
 def sla_breach_risk_model(tickets: DataFrame, as_of: datetime = REPORTING_AS_OF) -> DataFrame:
     """Breach probability for every evaluation ticket row (see module notes)."""
-    rows = checkpointed(_binned(
-        tickets.where(F.col("ticket_id").isNotNull() & F.col("sla_breached").isNotNull()), as_of
-    ).select("ticket_id", "severity", "sla_breached", "_sev", "_bin"))
-    train, evaluation = rows.where(is_training()), rows.where(~is_training())
-    fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
-    partial = _fit_rates(fit_part)
-    model_auc = _auc(_score(valid_part, partial, True), "_score", "sla_breached")
-    base_auc = _auc(_score(valid_part, partial, False), "_score", "sla_breached")
-    scored = _score(evaluation, _fit_rates(train), use_bins=model_auc >= base_auc)
-    return scored.select("ticket_id", "sla_breached", F.col("_score").cast("double").alias("breach_probability"))
-
-
-def _fit_medians(train: DataFrame) -> tuple[DataFrame, float]:
-    by_severity = exact_rank_stats(train, ["_sev"], "resolution_hours", {"_by_severity": 50}).select(
-        "_sev", F.col("_by_severity").cast("double"))
-    bins = exact_rank_stats(train, ["_sev", "_bin"], "resolution_hours", {"_b_med": 50}, count_name="_b_n")
-    overall = exact_rank_stats(train.withColumn("_all", F.lit(1)), ["_all"], "resolution_hours",
-                               {"_med": 50}).first()
-    n = F.coalesce(F.col("_b_n"), F.lit(0))
-    blended = (n * F.coalesce(F.col("_b_med").cast("double"), F.lit(0.0)) + MEDIAN_SHRINKAGE * F.col("_by_severity")) / (
-        n + MEDIAN_SHRINKAGE)
-    return _fitted(by_severity, bins, blended), float(overall["_med"]) if overall and overall["_med"] is not None else 0.0
+    rows = _opened(tickets.where(F.col("ticket_id").isNotNull() & F.col("sla_breached").isNotNull()), F.col("sla_breached").cast("int"))
+    scored = _predicted(rows, as_of, _mean, lambda error: error * error)
+    return scored.select("ticket_id", F.col("y").cast("boolean").alias("sla_breached"),
+                         F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("breach_probability"))
 
 
 def resolution_time_model(tickets: DataFrame, as_of: datetime = REPORTING_AS_OF) -> DataFrame:
-    """Predicted whole resolution hours for every evaluation ticket row (see module notes)."""
-    rows = tickets.withColumn("resolution_hours", whole_hours("created_at", "resolved_at")).where(
-        F.col("ticket_id").isNotNull() & F.col("resolution_hours").isNotNull())
-    rows = checkpointed(_binned(rows, as_of).select("ticket_id", "resolution_hours", "_sev", "_bin"))
-    train, evaluation = rows.where(is_training()), rows.where(~is_training())
-    fit_part, valid_part = train.where(~_validation_slice()), train.where(_validation_slice())
-    partial = _fit_medians(fit_part)
-    err = F.avg(F.abs(F.col("_score") - F.col("resolution_hours")))
-    model_err = _score(valid_part, partial, True).agg(err).first()[0]
-    base_err = _score(valid_part, partial, False).agg(err).first()[0]
-    use_bins = model_err is not None and base_err is not None and model_err <= base_err
-    scored = _score(evaluation, _fit_medians(train), use_bins)
-    return scored.select("ticket_id", F.col("resolution_hours").cast("long"),
-                         F.col("_score").cast("double").alias("predicted_hours"))
+    """Predicted resolution hours for every evaluation ticket row (see module notes)."""
+    rows = _opened(tickets, whole_hours("created_at", "resolved_at")).where("ticket_id is not null and y is not null")
+    scored = _predicted(rows, as_of, _median, F.abs)
+    return scored.select("ticket_id", F.col("y").cast("long").alias("resolution_hours"), F.col("prediction").alias("predicted_hours"))
 
 
 # --------------------------------------------------------------------------
