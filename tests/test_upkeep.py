@@ -15,7 +15,7 @@ from ticketlake.operators.conform import conform_values
 from ticketlake.operators.enrich import enrich
 from ticketlake.operators.quality import flag_sla_breach
 from ticketlake.plans import jobs, load, upkeep
-from ticketlake.schema import CURATED_SCHEMA, LINES_SCHEMA, REPORTING_AS_OF
+from ticketlake.schema import CURATED_COLUMNS, CURATED_SCHEMA, LINES_SCHEMA, REPORTING_AS_OF
 from ticketlake.sources import intake, tables
 
 DUE = REPORTING_AS_OF - timedelta(days=30)
@@ -148,3 +148,23 @@ def test_follow_on_issues_of_one_busy_vehicle(spark):
         for after in {b[5] for b in cases if b[0] != a[0] and a[1] < b[1] <= a[1] + month}:
             want[a[5], after] = want.get((a[5], after), 0) + 1
     assert {(r.category, r.next_category): r.followed for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_changes_bring_the_earlier_mart_up_to_date(spark, scale, scratch):
+    tables_dir = data_dir(scale)
+    tickets, lines = tables.read_tickets(spark, tables_dir), tables.read_ticket_lines(spark, tables_dir)
+    fixed = tables.read_sla_targets(spark, tables_dir), tables.read_value_weights(spark, tables_dir)
+    before = upkeep.refresh_mart(tickets, lines.limit(0), *fixed, f"{scratch}/before", REPORTING_AS_OF - timedelta(days=1))
+    after = upkeep.refresh_mart(tickets, lines, *fixed, f"{scratch}/after", REPORTING_AS_OF)
+    changes = upkeep.publish_changes(before, after, f"{scratch}/changes").collect()
+    rows = lambda mart: {r.ticket_id: r.asDict() for r in mart.select(*CURATED_COLUMNS).collect()}
+    old, new = rows(before), rows(after)
+    assert 0 < len(changes) == len({r.ticket_id for r in changes}) < len(new) and {r.change for r in changes} == {"new", "changed"}
+    for r in changes:
+        now = {c: r[c] for c in CURATED_COLUMNS}
+        then = old.get(r.ticket_id)
+        assert (r.change == "new") == (then is None)
+        assert r.changed_columns == (sorted(c for c in now if now[c] != then[c]) if then else [])
+        old[r.ticket_id] = now
+    assert old == new

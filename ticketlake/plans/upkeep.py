@@ -1,4 +1,4 @@
-"""Upkeep of the stored tables: archive expiring intake, merge small files, check a load's losses, publish the mart."""
+"""Upkeep of the stored tables: archive expiring intake, merge small files, check a load's losses, publish the mart and its changes."""
 
 from __future__ import annotations
 
@@ -122,3 +122,23 @@ def refresh_mart(tickets: DataFrame, lines: DataFrame, targets: DataFrame, weigh
     record_as_of(spark, new, as_of)
     swap_in(spark, new, path)
     return read_curated(spark, path, extra=", ".join(f"{c} long" for c in ENRICHED_EXTRA))
+
+
+def publish_changes(before: DataFrame, after: DataFrame, path: str) -> DataFrame:
+    """Write to the new folder ``path``, and return, what changed from one published mart to the next.
+
+    One row per ticket that is ``new`` or ``changed``, with the names of its
+    changed columns in alphabetical order and all columns as they are now. Ages,
+    which change with the clock, are not compared. Copies of the mart that take
+    these rows in place of those with the same id are up to date.
+    """
+    others = sorted(set(CURATED_COLUMNS) - {"ticket_id"})
+    old = before.select("ticket_id", F.struct(*others).alias("_old"))
+    joined = after.select(*CURATED_COLUMNS).join(old, "ticket_id", "left")
+    differs = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col("_old")[c]), F.lit(c)) for c in others)))
+    is_new = F.col("_old").isNull()
+    changes = joined.select(
+        "ticket_id", F.when(is_new, "new").otherwise("changed").alias("change"),
+        F.when(is_new, F.array().cast("array<string>")).otherwise(differs).alias("changed_columns"), *CURATED_COLUMNS[1:])
+    changes.where("change = 'new' or size(changed_columns) > 0").write.parquet(path)
+    return after.sparkSession.read.parquet(path)
