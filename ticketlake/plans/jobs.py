@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators import approx, backlog, conform, customers, dealers, follow_on, forecasts, intake_audit, kpis, models, quality, signals, sla_clock, state
+from ticketlake.operators import approx, backlog, conform, customers, dealers, follow_on, forecasts, intake_audit, kpis, models, quality, sequences, signals, sla_clock, state
 from ticketlake.functions.time import parse_iso_instant
 from ticketlake.operators import enrich as en
 from ticketlake.schema import CURATED_SCHEMA, REPORTING_AS_OF
@@ -239,6 +239,10 @@ def follow_on_issues(spark, tables_dir):
     return follow_on.follow_on_issues(_tickets(spark, tables_dir))
 
 
+def issue_sequences(spark, tables_dir):
+    return sequences.issue_sequences(_tickets(spark, tables_dir))
+
+
 def customer_vehicle_groups(spark, tables_dir):
     return customers.customer_vehicle_groups(_tickets(spark, tables_dir))
 
