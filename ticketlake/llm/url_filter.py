@@ -65,9 +65,14 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def _grams(part: str, n: int) -> Column:
     """Character n-grams of a column, marked with its name; shorter text gives none."""
-    starts = F.sequence(F.lit(1), F.length(part) - (n - 1))
-    grams = F.transform(starts, lambda i: F.concat(F.lit(part + ":"), F.substring(F.col(part), i, F.lit(n))))
-    return F.when(F.length(part) >= n, grams).otherwise(F.array().cast("array<string>"))
+
+    def joined(chars: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(chars) - n)
+        grams = F.transform(starts, lambda i: F.concat(F.lit(part + ":"), *(F.get(chars, i + k) for k in range(n))))
+        return F.when(F.size(chars) >= n, grams).otherwise(F.array().cast("array<string>"))
+
+    # As the element of a list, the characters are split once and not for each n-gram.
+    return F.transform(F.array(F.split(part, "")), joined)[0]
 
 
 def _features(urls: DataFrame) -> DataFrame:
@@ -82,7 +87,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, training
     probability is given for those rows only. A null URL, or one without
     ``://``, has an empty host and path. If the rules give only one verdict, or
     fit no URL at all, there is nothing to learn: other URLs then get that one
-    verdict, or ``allow``. Repeated rows are judged alike.
+    verdict, or ``allow``. Repeated rows are judged alike. URLs of any length are
+    read whole.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
