@@ -13,6 +13,8 @@ for each piece.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +74,21 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
 
+def _range_number(key: Column, cuts: list) -> Column:
+    """How many of the sorted ``cuts`` are below ``key``, found in two steps of about their square root."""
+    if not cuts:
+        return F.lit(0)
+    width = math.isqrt(len(cuts)) + 1
+    groups = [cuts[i : i + width] for i in range(0, len(cuts), width)]
+
+    def below(values: Column) -> Column:
+        return F.size(F.filter(values, lambda c: c < key))
+
+    group = below(F.array(*(F.lit(g[-1]) for g in groups)))
+    within = below(F.get(F.array(*(F.array(*map(F.lit, g)) for g in groups)), group))
+    return F.when(group == len(groups), len(cuts)).otherwise(group * width + within)
+
+
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the row with the next smaller key, after the smallest the largest.
 
@@ -84,7 +101,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.select(F.percentile_approx(key, [i / n for i in range(1, n)], 100 * n)).first()[0] if n > 1 else []
     cuts = sorted(set(cuts or []))
-    own = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col(key))) if cuts else F.lit(0)
+    own = _range_number(F.col(key), cuts)
     largest = rows.groupBy(own.alias("own")).agg(F.max(key).alias("top")).orderBy("own").collect()
     above = [r["own"] for r in largest[1:] + largest[:1]]
     follows = F.when(F.col(key).isin([r["top"] for r in largest]), own)
@@ -92,7 +109,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     copies = F.array_compact(F.array(
         F.struct(own.alias("range"), F.lit(False).alias("extra")),
         F.when(followed.isNotNull(), F.struct(followed.alias("range"), F.lit(True).alias("extra")))))
-    placed = rows.select("*", F.inline(copies))
+    placed = rows.select("*", F.inline(copies)).repartitionById(len(cuts) + 1, F.col("range"))
     order = Window.partitionBy("range").orderBy("extra", F.desc(key))
     placed = placed.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
     return placed.where(~F.col("extra")).drop("range", "extra")
