@@ -78,6 +78,26 @@ def test_near_duplicates_match_brute_force(docs, texts):
         assert (got[i].class_id, got[i].n_links) == (min(group), len(linked[i])), i
 
 
+def test_long_chain_of_similar_texts(spark, monkeypatch):
+    """Each text shares most words with its neighbours only, and all hang together."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    n, used = 1000, []
+    grouped = near_duplicates.compared_groups
+
+    def counted(members, clusters):
+        groups = grouped(members, clusters)
+        used.append(groups.select(F.inline("groups")).agg(F.sum("blocks"), F.min("band")).first())
+        return groups
+
+    monkeypatch.setattr(near_duplicates, "compared_groups", counted)
+    chain = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(2 * i, 2 * i + 100))) for i in range(n)], "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicates(chain, recall=0.99999).collect()}
+    # Of 96 n-grams, two are new with each step: five steps away, 86 of 106 are shared.
+    assert got == {i: (0, min(i, 5) + min(n - 1 - i, 5)) for i in range(n)}
+    sets, first_band = used[0]
+    assert first_band >= 0 and sets < n * 40 < n * n / 16
+
+
 def test_bands_reach_the_recall():
     for threshold in (0.5, 0.8, 0.95):
         bands, rows = near_duplicates.choose_bands(threshold, 0.99)
@@ -167,6 +187,20 @@ def test_fingerprints_of_edited_texts(spark, texts, tmp_path):
     assert got[long].near_edited > 0.3 > got[long].near_next
 
 
+@pytest.mark.parametrize("partitions", [1, 2, 7, 40])
+def test_next_rows_at_any_number_of_ranges(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        keys = sorted({k * k % 1009 for k in range(300)}, reverse=True)
+        rows = fingerprints.with_next(spark.createDataFrame([(k, str(k)) for k in keys], "doc_id long, text string"), "doc_id", ["text"])
+        sizes = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert {r.doc_id: r.next_text for r in rows.collect()} == {a: str(b) for a, b in zip(keys, keys[1:] + keys[:1])}
+        assert len(sizes) >= min(partitions, 40) * 0.9 and max(r["count"] for r in sizes) <= 2 * len(keys) / partitions + 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_changed_paragraphs_are_located(spark):
     pair = spark.createDataFrame([("one\ntwo\n\nthree\nfour", "one\n2\n\nthree\nfour")], "a string, b string")
     a, b = (fingerprints.fingerprint(F.col(c)) for c in "ab")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ticketlake.llm import embedding_duplicates, url_filter, warc
 
@@ -60,6 +61,14 @@ def test_url_parts_and_rules(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages.where("url is null")).collect()} == {"allow"}
 
 
+def test_grams_of_urls(spark):
+    """Also of a path far longer than any that a quadratic method could take."""
+    rows = [("é🙂b", "/a"), ("", "/" + "ab" * 300_000)]
+    got = spark.createDataFrame(rows, "host string, path string").select(
+        url_filter._grams("host", 3).alias("host"), F.size(url_filter._grams("path", 4)).alias("n")).collect()
+    assert [(r.host, r.n) for r in got] == [(["host:é🙂b"], 0), ([], 600_001 - 3)]
+
+
 def test_embedding_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "BLOCK", 16)  # so that strips have several blocks
     rnd = np.random.default_rng(7)

@@ -3,9 +3,9 @@
 Documents with equal n-gram sets are one class, compared once. A class is
 signed with MinHash values in bands; classes that agree in a band are
 candidates. The numbers of bands and rows follow from the recall wanted at the
-threshold. Candidates that hang together are gathered in a cluster, and all
-its pairs are verified on their full n-gram sets. Large clusters are cut into
-blocks whose pairs go to different tasks.
+threshold. Candidates are verified on their full n-gram sets: in the cluster of
+all that hang together, or band by band where a cluster is a long chain. Large
+groups are cut into blocks whose pairs go to different tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm.common import read_documents
@@ -29,7 +29,7 @@ THRESHOLD = 0.8
 RECALL = 0.999
 # MinHash values per document, at most.
 MAX_HASHES = 160
-# Documents in one block of a cluster.
+# Documents in one block of a group.
 BLOCK = 512
 _COLUMNS = 4096
 
@@ -108,9 +108,33 @@ def _compare(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     linked = common / (sizes[:split, None] + sizes[None, first:] - common.astype(np.float64)) >= threshold
     if split == n:
         np.fill_diagonal(linked, False)
+    if tile["band"].iloc[0] > 0:
+        # Pairs that share an earlier band are counted there.
+        for values in np.stack(tile["earlier"]).T:
+            linked &= values[:split, None] != values[None, first:]
     return tile_links(linked, tile["id"].to_numpy(), tile["copies"].to_numpy(), split)
 
 
+def compared_groups(members: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``id, groups``: where each document is compared, as structs ``(band, value, blocks)``.
+
+    ``members`` has ``id, band, value, root, n`` for the documents that share a
+    band's value with others, ``n`` with it and ``root`` the smallest of them;
+    ``clusters`` has the component that these form. A cluster is one group, with
+    band -1, unless its shared values make groups that need fewer copies of
+    n-gram sets. So the work on a chain grows with its length, not the square.
+    """
+    def blocks(n: str) -> Column:
+        return F.ceil(F.col(n) / BLOCK).cast("int")
+
+    by_band = members.where("id = root").join(clusters, "id").groupBy("component").agg(F.sum(F.col("n") * blocks("n")).alias("sets"))
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n")).join(by_band, "component")
+    planned = clusters.join(sizes.select("component", "n", (F.col("sets") < F.col("n") * blocks("n")).alias("chained")), "component")
+    whole = planned.where("not chained").select("id", F.lit(-1).alias("band"), F.col("component").alias("value"), "n")
+    apart = members.join(planned.where("chained").select("id"), "id").select("id", "band", "value", "n")
+    return whole.unionByName(apart).groupBy("id").agg(F.collect_list(F.struct("band", "value", blocks("n").alias("blocks"))).alias("groups"))
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """``doc_id, class_id, n_links`` for every document.
 
@@ -141,22 +165,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRE
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min_by("bands", "doc_id").alias("bands")))
     banded = classes.select("id", F.posexplode("bands").alias("band", "value"))
     met = banded.groupBy("band", "value").agg(F.min("id").alias("root"), F.count("*").alias("n")).where("n > 1")
-    clusters = checkpointed(connected_components(banded.join(met, ["band", "value"]).select("id", "root")))
-
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = clusters.join(blocks, "component").join(classes.select("id", "copies"), "id").withColumn(
-        "block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.drop(columns="text").assign(grams=[g.tobytes() for g in _ngram_sets(batch["text"], words)])
-
-    texts = placed.join(docs.withColumnRenamed("doc_id", "id"), "id")
-    sets = texts.mapInPandas(gather, "id long, component long, blocks int, copies long, block int, grams binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    tiles = sets.select("*", other).select("id", "component", "copies", "block", "grams", F.least("block", "other").alias("i"),
-                                           F.greatest("block", "other").alias("j"))
-    links = tiles.groupBy("component", "i", "j").applyInPandas(lambda tile: _compare(tile, threshold), LINKS_SCHEMA)
+    members = checkpointed(banded.join(met, ["band", "value"]))
+    clusters = checkpointed(connected_components(members.select("id", "root")))
+
+    @F.pandas_udf("binary")
+    def ngrams(texts: pd.Series) -> pd.Series:
+        return pd.Series([g.tobytes() for g in _ngram_sets(texts, words)], dtype=object)
+
+    texts = compared_groups(members, clusters).join(classes.select("id", "copies", "bands"), "id").join(docs.withColumnRenamed("doc_id", "id"), "id")
+    sets = texts.select("id", "copies", "bands", "groups", ngrams("text").alias("grams")).select("id", "copies", "bands", "grams", F.inline("groups"))
+    tiles = sets.select(
+        "id", "copies", "grams", "band", "value", F.when(F.col("band") > 0, F.slice("bands", 1, F.col("band"))).alias("earlier"),
+        F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    ).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other")
+    links = tiles.groupBy("band", "value", "i", "j").applyInPandas(lambda tile: _compare(tile, threshold), LINKS_SCHEMA)
     found = component_summary(links)
 
     # Links are joined to the classes before their copies are, which would all meet under one id.
