@@ -79,11 +79,13 @@ def schema_drift_by_file(lines: DataFrame, expected=RAW_FIELDS) -> DataFrame:
     holding it (``extra``). A key with a null value is present.
     """
     obj = selected_lines(lines).select("source_file", F.inline(fi.json_keys("line"))).where(F.col("keys").isNotNull())
+    # A file's writer sends few different lists of keys, so lines are counted by list first.
+    obj = obj.groupBy("source_file", "keys").agg(F.count("*").alias("lines"))
     # A line counts once for each of its keys, once without a key for itself,
     # and adds nothing to each expected key, so that absent ones are listed.
-    seen = F.transform("keys", lambda k: F.struct(k.alias("key_name"), F.lit(1).alias("n")))
-    rest = F.array(F.struct(F.lit(None).cast("string").alias("key_name"), F.lit(1).alias("n")),
-                   *(F.struct(F.lit(k).alias("key_name"), F.lit(0).alias("n")) for k in expected))
+    seen = F.transform("keys", lambda k: F.struct(k.alias("key_name"), F.col("lines").alias("n")))
+    rest = F.array(F.struct(F.lit(None).cast("string").alias("key_name"), F.col("lines").alias("n")),
+                   *(F.struct(F.lit(k).alias("key_name"), F.lit(0).cast("long").alias("n")) for k in expected))
     counts = obj.select("source_file", F.inline(F.concat(seen, rest))).groupBy("source_file", "key_name").agg(
         F.sum("n").alias("present"))
     all_lines = F.max(F.when(F.col("key_name").isNull(), F.col("present"))).over(Window.partitionBy("source_file"))
