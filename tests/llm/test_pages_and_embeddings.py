@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ticketlake.llm import embedding_duplicates, url_filter, warc
@@ -17,7 +19,7 @@ PAGES = [(5, "http://a.example.org/x", LONG), (3, "http://b.example.org/\r\nX: y
 
 def test_archives_give_every_page_back(spark, scratch):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
-    warc.write_archives(warc.resolve_revisits(pages), f"{scratch}/warc")
+    warc.write_archives(pages, f"{scratch}/warc")
     got = {int(r.page_id): r for r in warc.read_archives(spark, f"{scratch}/warc").collect()}
     assert len(got) == len(PAGES)
     for page_id, _, html in PAGES:
@@ -26,16 +28,34 @@ def test_archives_give_every_page_back(spark, scratch):
         r = got[page_id]
         assert (r.payload, r.payload_bytes, r.payload_digest) == (html or "", len(data), hashlib.sha256(data).hexdigest())
         assert (r.record_type, r.refers_to) == (("revisit", "3") if copy else ("response", None))
-    stored = sum(row.value.count("WARC-Type: response") for row in spark.read.text(f"{scratch}/warc").collect())
-    assert stored == len(PAGES) - 2
+    [file] = [row.path for row in spark.read.format("binaryFile").load(f"{scratch}/warc").select("path").collect()]
+    assert file.endswith(".warc.gz")
+    data, members = open(file.removeprefix("file:"), "rb").read(), []
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(data))
+        data = member.unused_data
+    assert len(members) == len(PAGES) and all(m.startswith(b"WARC/1.1\r\n") for m in members)
+    assert sum(b"\r\nWARC-Type: response\r\n" in m for m in members) == len(PAGES) - 2
+    with pytest.raises(FileExistsError):
+        warc.write_archives(pages, f"{scratch}/warc")
+
+
+def test_archives_of_no_pages(spark, scratch):
+    """Also with columns that share names with the archive's own."""
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string").withColumns({"digest": F.lit(1), "original_id": F.lit(2)})
+    assert warc.write_archives(pages.limit(0), f"{scratch}/none") == 0
+    assert warc.read_archives(spark, f"{scratch}/none").isEmpty()
+    assert warc.write_archives(pages, f"{scratch}/some") == len(PAGES)
 
 
 def test_archives_keep_payloads_of_one_page_id_apart(spark, scratch):
     texts = ["a" * 200, "b" * 300]
     rows = [(1, texts[0]), (1, texts[1]), (2, texts[0]), (3, texts[1]), (3, texts[1]), (None, texts[0]), (None, "other " * 50)]
     pages = spark.createDataFrame([(i, "u", text) for i, text in rows], "page_id long, url string, html string")
-    warc.write_archives(warc.resolve_revisits(pages), f"{scratch}/warc", records_per_file=2)
+    warc.write_archives(pages, f"{scratch}/warc", file_bytes=700)
     got = warc.read_archives(spark, f"{scratch}/warc").collect()
+    assert len({r.record_id for r in got}) == len(rows)
     assert sorted(str((r.page_id and int(r.page_id), r.payload)) for r in got) == sorted(map(str, rows))
     assert sum(r.record_type == "revisit" and r.refers_to == "1" for r in got) == 3
 

@@ -5,27 +5,34 @@ payload. That page becomes a response record with the payload; every other
 one becomes a revisit record that names it. Reading joins the revisits back
 to their responses.
 
-Archives are gzip-compressed text files of Spark's own writer: a record ends
-with two line breaks, which serve as its line separator.
+Archives are ``.warc.gz`` files in which every record is a gzip member of its
+own, so that a reader can start at any of them. Tasks write and read them
+through Arrow's file systems, one record at a time.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
-import io
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.session import checkpointed, scratch_path
+from ticketlake.llm.common import text_bytes
+from ticketlake.session import checkpointed, path_exists, scratch_path
 from ticketlake.sources.tables import read_table
 
 # Payloads of fewer bytes are stored again each time; a reference would be as long.
 MIN_REVISIT_BYTES = 100
+# Bytes of pages that go to one archive, before compression.
+FILE_BYTES = 128 << 20
 _BREAK = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_SCHEMA = ("record_id string, record_type string, page_id string, url string, refers_to_record string, "
@@ -38,23 +45,25 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
     Among equal payloads of at least ``min_bytes`` the page with the smallest
     id is the original. ``original_id`` is null for it, for shorter payloads
     and for pages without an id. A null html is an empty payload. Repeated
-    rows of an original page are originals too; in an archive they are one record
-    written again, under the same record id.
+    rows of an original page are originals too.
     """
     payload = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", payload.alias("html")).withColumn("digest", F.sha2(F.encode("html", "UTF-8"), 256))
-    headers = pages.where(F.octet_length("html") >= min_bytes).groupBy("digest").agg(
-        F.min("page_id").alias("original_id"), F.min_by("url", "page_id").alias("original_url"), F.count("*").alias("copies"))
-    joined = pages.join(headers.where("copies > 1").drop("copies"), "digest", "left")
-    is_copy = F.col("page_id") != F.col("original_id")
-    return joined.select("page_id", "url", "html", "digest", F.when(is_copy, F.col("original_id")).alias("original_id"),
-                         F.when(is_copy, F.col("original_url")).alias("original_url"))
+    pages = pages.select("page_id", "url", payload.alias("html"), F.sha2(F.encode(payload, "UTF-8"), 256).alias("digest"))
+    # Only headers meet by digest: the payloads of a very common page stay apart.
+    headers = checkpointed(pages.where((F.octet_length("html") >= min_bytes) & F.col("page_id").isNotNull()).select("page_id", "url", "digest"))
+    first = headers.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("copies"))
+    revisits = headers.join(first.where("copies > 1"), "digest").where("page_id != first.page_id").select(
+        "page_id", "digest", F.col("first.page_id").alias("original_id"), F.col("first.url").alias("original_url")).distinct()
+    return pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "original_id", "original_url")
 
 
-def _record_id(page_id: Column, written: str) -> Column:
-    """The URN of a page's record with its payload, the same whenever a task that writes it is repeated."""
-    uuid = F.regexp_replace(F.md5(F.concat_ws(" ", page_id.cast("string"), F.lit(written), F.col("digest"))), r"^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
-    return F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))
+def _record_uuid(page_id: Column, written: str) -> Column:
+    """The UUID of a page's record with its payload, the same whenever a task that writes it is repeated."""
+    return F.regexp_replace(F.md5(F.concat_ws(" ", page_id.cast("string"), F.lit(written), F.col("digest"))), r"^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
+def _urn(record_uuid: Column) -> Column:
+    return F.concat(F.lit("<urn:uuid:"), record_uuid, F.lit(">"))
 
 
 def _uri(url: Column, page_id: Column) -> Column:
@@ -69,32 +78,58 @@ def _fields(**fields: Column) -> Column:
                       for name, value in fields.items()))
 
 
-def write_archives(resolved: DataFrame, path: str, written: datetime | None = None, records_per_file: int = 5_000) -> None:
-    """Write the pages of ``resolve_revisits`` as WARC 1.1 files to the new folder ``path``.
+def write_archives(pages: DataFrame, path: str, written: datetime | None = None, file_bytes: int = FILE_BYTES) -> int:
+    """Write ``pages`` (page_id, url, html) as WARC 1.1 files to the new folder ``path``; returns the number of records.
 
-    A file is read back as one value, which may not exceed 2 GB: lower
-    ``records_per_file`` for pages of several hundred kilobytes on average.
+    ``path`` must be one that Arrow can open, such as a shared folder, HDFS or
+    an object store. Each task writes one archive, for about ``file_bytes`` of pages.
+    Revisits are those of ``resolve_revisits``. Every record has an id of its
+    own, those of repeated rows too.
     """
+    if path_exists(pages.sparkSession, path):
+        raise FileExistsError(path)
+    filesystem, folder = FileSystem.from_uri(path)
+    filesystem.create_dir(folder)
     date = (written or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     revisit = F.col("original_id").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_BREAK}Content-Type: text/html; charset=utf-8{_BREAK}Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(_BREAK * 2))
-    records = resolved.withColumn("block", F.concat(http, F.when(revisit, "").otherwise(F.col("html"))))
+    records = resolve_revisits(pages).withColumn("block", F.concat(http, F.when(revisit, "").otherwise(F.col("html"))))
     head = _fields(
         WARC_Type=F.when(revisit, "revisit").otherwise("response"),
-        WARC_Record_ID=_record_id(F.col("page_id"), date),
         WARC_Date=F.lit(date),
         WARC_Target_URI=_uri(F.col("url"), F.col("page_id")),
         WARC_Payload_Digest=F.concat(F.lit("sha256:"), F.col("digest")),
         WARC_Profile=F.when(revisit, _REVISIT_PROFILE),
-        WARC_Refers_To=F.when(revisit, _record_id(F.col("original_id"), date)),
+        WARC_Refers_To=F.when(revisit, _urn(_record_uuid(F.col("original_id"), date))),
         WARC_Refers_To_Target_URI=F.when(revisit, _uri(F.col("original_url"), F.col("original_id"))),
         Page_ID=F.col("page_id").cast("string"),
         Content_Type=F.lit("application/http; msgtype=response"),
         Content_Length=F.octet_length("block").cast("string"),
     )
-    records.select(F.concat(F.lit("WARC/1.1" + _BREAK), head, F.lit(_BREAK), F.col("block"))).write.option(
-        "lineSep", _BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
+    records = records.select(_record_uuid(F.col("page_id"), date).alias("uuid"), F.concat(head, F.lit(_BREAK), "block", F.lit(_BREAK * 2)).alias("rest"))
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, folder = FileSystem.from_uri(path)
+        name = f"part-{TaskContext.get().partitionId():06}.warc.gz"
+        # Readers skip names that begin like this, so a lost task leaves nothing that counts.
+        unfinished, seen = f"{folder}/_{uuid.uuid4().hex}-{name}", Counter()
+        with filesystem.open_output_stream(unfinished, compression=None) as out:
+            for batch in batches:
+                for first_id, rest in zip(batch["uuid"], batch["rest"]):
+                    record_id = uuid.uuid5(uuid.UUID(first_id), str(seen[first_id])) if seen[first_id] else first_id
+                    seen[first_id] += 1
+                    out.write(gzip.compress(f"WARC/1.1{_BREAK}WARC-Record-ID: <urn:uuid:{record_id}>{_BREAK}{rest}".encode(), 6, mtime=0))
+        # A task that is repeated gets the same records, so a file of that name is as good.
+        if filesystem.get_file_info(f"{folder}/{name}").type == FileType.NotFound:
+            filesystem.move(unfinished, f"{folder}/{name}")
+        else:
+            filesystem.delete_file(unfinished)
+        yield pd.DataFrame({"records": [seen.total()]})
+
+    # Equal rows meet in one task, which tells their ids apart.
+    dealt = records.repartition(text_bytes(pages, "html") // file_bytes + 1, "uuid")
+    return dealt.mapInPandas(write, "records long").agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
 
 
 def _parse(stream, payloads: bool) -> Iterator[tuple]:
@@ -124,9 +159,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
+            for file in batch["path"]:
                 rows = []
-                with gzip.open(io.BytesIO(content)) as stream:
+                filesystem, name = FileSystem.from_uri(file)
+                with filesystem.open_input_stream(name, compression=None) as packed, gzip.open(packed) as stream:
                     for row in _parse(stream, payloads):
                         rows.append(row)
                         if len(rows) == 1000:
@@ -135,13 +171,13 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 yield pd.DataFrame(rows, columns=columns)
 
     columns = [field.split()[0] for field in _RECORD_SCHEMA.split(", ")]
-    files = spark.read.format("binaryFile").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("path")
     records = files.mapInPandas(parse, _RECORD_SCHEMA)
     if not payloads:
         records = checkpointed(records)
     stored = records.where("record_type = 'response'")
     found = stored.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"),
-                          "payload_bytes", "payload_digest", "payload").dropDuplicates(["refers_to_record"])
+                          "payload_bytes", "payload_digest", "payload")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest", "payload").join(
         found, "refers_to_record", "left")
     return stored.withColumn("refers_to", F.lit(None).cast("string")).unionByName(revisits).drop("refers_to_record")
@@ -150,6 +186,6 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the whole pages table and describe each page as read back."""
     path = scratch_path(spark, "warc")
-    write_archives(resolve_revisits(read_table(spark, tables_dir, "pages")), path)
+    write_archives(read_table(spark, tables_dir, "pages"), path)
     return read_archives(spark, path, payloads=False).select(
         F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
