@@ -39,13 +39,14 @@ _RECORD_SCHEMA = ("record_id string, record_type string, page_id string, url str
                   "payload_bytes long, payload_digest string, payload string")
 
 
-def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES, partitions: int | None = None) -> DataFrame:
     """``page_id, url, html, digest, original_id, original_url`` for every page.
 
     Among equal payloads of at least ``min_bytes`` the page with the smallest
     id is the original. ``original_id`` is null for it, for shorter payloads
     and for pages without an id. A null html is an empty payload. Repeated
-    rows of an original page are originals too.
+    rows of an original page are originals too. With ``partitions`` the result has
+    that many or, if larger, the session's number, and equal rows are in the same one.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("html"), F.sha2(F.encode(payload, "UTF-8"), 256).alias("digest"))
@@ -54,6 +55,8 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
     first = headers.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("copies"))
     revisits = headers.join(first.where("copies > 1"), "digest").where("page_id != first.page_id").select(
         "page_id", "digest", F.col("first.page_id").alias("original_id"), F.col("first.url").alias("original_url")).distinct()
+    if partitions:
+        pages = pages.repartition(partitions, "page_id", "digest")  # which the join keeps, so that payloads are shuffled once
     return pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "original_id", "original_url")
 
 
@@ -82,7 +85,7 @@ def write_archives(pages: DataFrame, path: str, written: datetime | None = None,
     """Write ``pages`` (page_id, url, html) as WARC 1.1 files to the new folder ``path``; returns the number of records.
 
     ``path`` must be one that Arrow can open, such as a shared folder, HDFS or
-    an object store. Each task writes one archive, for about ``file_bytes`` of pages.
+    an object store. Each task writes one archive, for up to about ``file_bytes`` of pages.
     Revisits are those of ``resolve_revisits``. Every record has an id of its
     own, those of repeated rows too.
     """
@@ -94,7 +97,7 @@ def write_archives(pages: DataFrame, path: str, written: datetime | None = None,
     revisit = F.col("original_id").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_BREAK}Content-Type: text/html; charset=utf-8{_BREAK}Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(_BREAK * 2))
-    records = resolve_revisits(pages).withColumn("block", F.concat(http, F.when(revisit, "").otherwise(F.col("html"))))
+    records = resolve_revisits(pages, partitions=text_bytes(pages, "html") // file_bytes + 1).withColumn("block", F.concat(http, F.when(revisit, "").otherwise(F.col("html"))))
     head = _fields(
         WARC_Type=F.when(revisit, "revisit").otherwise("response"),
         WARC_Date=F.lit(date),
@@ -127,9 +130,7 @@ def write_archives(pages: DataFrame, path: str, written: datetime | None = None,
             filesystem.delete_file(unfinished)
         yield pd.DataFrame({"records": [seen.total()]})
 
-    # Equal rows meet in one task, which tells their ids apart.
-    dealt = records.repartition(text_bytes(pages, "html") // file_bytes + 1, "uuid")
-    return dealt.mapInPandas(write, "records long").agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
+    return records.mapInPandas(write, "records long").agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
 
 
 def _parse(stream, payloads: bool) -> Iterator[tuple]:
