@@ -134,8 +134,8 @@ def test_excess_over_a_source_limit_is_shared_by_weight(spark):
 def test_codec_agrees_with_the_library_at_any_chunk_size(docs, texts):
     model_file = tokenizer_path("piece_bpe_32k.model")
     model = sentencepiece_codec._vocabulary(model_file).model
-    for size in (40, 10_000):
-        got = {r.doc.doc_id: r.ids for r in sentencepiece_codec.encode(docs, model_file, size, size).collect()}
+    for size, fan_in in ((40, 3), (10_000, 32)):
+        got = {r.doc.doc_id: r.ids for r in sentencepiece_codec.encode(docs, model_file, size, size, fan_in).collect()}
         assert got == {i: None if t is None else model.encode(t) for i, t in texts.items()}
     assert sentencepiece_codec.encode_documents(docs, model_file).where("not lossless").isEmpty()
 

@@ -8,8 +8,9 @@ from paths over its chunks.
 
 The state at a chunk's boundary is the piece that reaches up to or over it. Each
 chunk yields its transfer matrix: which states at its end can be reached from
-which at its start. One pass over a text's matrices, in order, fixes the state at
-each boundary. Then every chunk is traced back on its own.
+which at its start. Neighbouring matrices are combined, a few at a time and round by
+round, until one is left for the whole text. Going back through the rounds fixes the
+state at each boundary. Then every chunk is traced back on its own.
 All of this gives exactly the pieces that the library gives for the whole text.
 """
 
@@ -28,12 +29,15 @@ from ticketlake.session import checkpointed
 # Texts of more characters are encoded in chunks.
 GIANT_CHARS = 100_000
 CHUNK_CHARS = 20_000
+# Neighbouring matrices that one step of a round combines.
+FAN_IN = 32
 # Rows that a Python worker holds at a time. Texts and their ids are far larger than the values that Spark's default is meant for.
 ROWS_PER_BATCH = 500
 # Neighbours that a worker remembers.
 _KNOWN_PAIRS = 200_000
 _START = -2
 _UNKNOWN = -1
+_TRANSFERS = "array<struct<entry:long,leave:long>>"
 _CHUNKS = "array<struct<no:int,context:string,begin:int,size:int>>"
 
 
@@ -135,25 +139,62 @@ def _cut(text: str, vocabulary: _Vocabulary, size: int) -> list[tuple[int, str,
             for no, (s, e) in enumerate(zip(starts, [*starts[1:], len(text)]))]
 
 
-def _boundary_states(chunks: pd.DataFrame) -> pd.DataFrame:
-    """The states that a document's path enters and leaves each chunk in."""
-    chunks = chunks.sort_values("no")
-    reached, steps = {_state(_START, 0)}, []
-    for pairs in chunks["transfers"]:
-        pairs = [(p["entry"], p["leave"]) for p in pairs if p["entry"] in reached]
-        steps.append(pairs)
-        reached = {leave for _, leave in pairs}
-    leave = next(s for s in reached if not s & 0xFFFF)
+def _combined(matrices: list[set[tuple[int, int]]]) -> set[tuple[int, int]]:
+    """The transfer matrix of neighbouring parts as one: max-plus products, with weights of 0 for the pairs given."""
+    product = matrices[0]
+    for matrix in matrices[1:]:
+        follow: dict[int, list[int]] = {}
+        for entry, leave in matrix:
+            follow.setdefault(entry, []).append(leave)
+        product = {(entry, leave) for entry, middle in product for leave in follow.get(middle, ())}
+    return product
+
+
+def _path(matrices: list[set[tuple[int, int]]], entry: int, leave: int) -> list[tuple[int, int]]:
+    """The states that the path between two outer states enters and leaves each part in."""
+    reached, steps = {entry}, []
+    for matrix in matrices:
+        steps.append([pair for pair in matrix if pair[0] in reached])
+        reached = {to for _, to in steps[-1]}
     path = []
     for pairs in reversed(steps):
-        entry = next(e for e, to in pairs if to == leave)
-        path.append((entry, leave))
-        leave = entry
-    entries, leaves = zip(*reversed(path))
-    return pd.DataFrame({"row": chunks["row"], "no": chunks["no"], "entry": entries, "leave": leaves})
+        path.append((next(start for start, to in pairs if to == leave), leave))
+        leave = path[-1][0]
+    return path[::-1]
+
+
+def _matrices(parts: pd.DataFrame) -> list[set[tuple[int, int]]]:
+    return [{(pair["entry"], pair["leave"]) for pair in pairs} for pairs in parts["transfers"]]
+
+
+def _boundary_states(matrices: DataFrame, fan_in: int) -> DataFrame:
+    """``row, no, entry, leave``: the states that a text's path enters and leaves each chunk in."""
+
+    def combine(parts: pd.DataFrame) -> pd.DataFrame:
+        product = _combined(_matrices(parts.sort_values("no")))
+        return pd.DataFrame({"row": parts["row"].iloc[:1], "no": parts["no"].iloc[:1] // fan_in,
+                             "transfers": [[{"entry": a, "leave": b} for a, b in product]]})
+
+    def part_states(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("no")
+        path = _path(_matrices(parts), parts["entry"].iloc[0], parts["leave"].iloc[0])
+        return parts[["row", "no"]].assign(entry=[a for a, _ in path], leave=[b for _, b in path])
+
+    above = F.floor(F.col("no") / fan_in).cast("int")
+    rounds = [checkpointed(matrices)]
+    while not rounds[-1].where("no > 0").isEmpty():
+        rounds.append(checkpointed(rounds[-1].groupBy("row", above.alias("above")).applyInPandas(combine, f"row long, no int, transfers {_TRANSFERS}")))
+    # A whole text is entered before its first piece and left where a piece ends with it.
+    whole = F.filter("transfers", lambda x: (x["entry"] == _state(_START, 0)) & (x["leave"].bitwiseAND(0xFFFF) == 0))[0]
+    states = rounds.pop().select("row", "no", whole["entry"].alias("entry"), whole["leave"].alias("leave"))
+    for parts in reversed(rounds):
+        outer = states.withColumnRenamed("no", "above")
+        states = parts.withColumn("above", above).join(outer, ["row", "above"]).groupBy("row", "above").applyInPandas(
+            part_states, "row long, no int, entry long, leave long")
+    return states
 
 
-def _encode_giants(docs: DataFrame, model_file: str, chunk_chars: int) -> DataFrame:
+def _encode_giants(docs: DataFrame, model_file: str, chunk_chars: int, fan_in: int) -> DataFrame:
     """Rows of ``doc`` (a struct with its text) with the ids of the text."""
 
     @F.pandas_udf(_CHUNKS)
@@ -161,7 +202,7 @@ def _encode_giants(docs: DataFrame, model_file: str, chunk_chars: int) -> DataFr
         v = _vocabulary(model_file)
         return texts.map(lambda t: [dict(zip(("no", "context", "begin", "size"), c)) for c in _cut(v.model.normalize(t), v, chunk_chars)])
 
-    @F.pandas_udf("array<struct<entry:long,leave:long>>")
+    @F.pandas_udf(_TRANSFERS)
     def transfers(context: pd.Series, begin: pd.Series, size: pd.Series) -> pd.Series:
         v = _vocabulary(model_file)
         return pd.Series([[{"entry": a, "leave": b} for a, b in _Chunk(v, *c).transfers()] for c in zip(context, begin, size)])
@@ -175,14 +216,14 @@ def _encode_giants(docs: DataFrame, model_file: str, chunk_chars: int) -> DataFr
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = checkpointed(docs.select("row", F.inline(cut("doc.text"))).repartition(n, "row", "no"))
     matrices = chunks.select("row", "no", transfers("context", "begin", "size").alias("transfers"))
-    states = matrices.groupBy("row").applyInPandas(_boundary_states, "row long, no int, entry long, leave long")
-    traced = chunks.join(states, ["row", "no"]).select("row", "no", trace("context", "begin", "size", "entry", "leave").alias("ids"))
+    traced = chunks.join(_boundary_states(matrices, fan_in), ["row", "no"]).select("row", "no", trace("context", "begin", "size", "entry", "leave").alias("ids"))
     ids = traced.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"))
     ids = ids.select("row", F.flatten("parts.ids").alias("ids"))
     return docs.join(ids, "row").select("doc", "ids")
 
 
-def encode(docs: DataFrame, model_file: str, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS,
+           fan_in: int = FAN_IN) -> DataFrame:
     """``doc, ids, lossless``: each row of ``docs`` as a struct, the piece ids of its ``text``, and whether they decode to it.
 
     An empty text has no ids and a null text has null; both are lossless. Works
@@ -205,7 +246,7 @@ def encode(docs: DataFrame, model_file: str, giant_chars: int = GIANT_CHARS, chu
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     giant = F.coalesce(F.length("doc.text") > giant_chars, F.lit(False))
     usual = rows.where(~giant).select("doc", coded("doc.text").alias("coded")).select("doc", "coded.ids", "coded.lossless")
-    giants = _encode_giants(rows.where(giant), model_file, chunk_chars)
+    giants = _encode_giants(rows.where(giant), model_file, chunk_chars, fan_in)
     return usual.unionByName(giants.withColumn("lossless", decode(F.col("ids"), model_file).eqNullSafe(F.col("doc.text"))))
 
 
