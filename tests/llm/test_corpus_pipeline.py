@@ -65,3 +65,9 @@ def test_stages_leave_other_columns_alone(spark):
         assert got.columns == docs.columns
         rows = got.collect()
         assert rows and all(r[name] == f"{name}{9 if r.doc_id is None else r.doc_id}" for r in rows for name in names)
+
+
+def test_stages_take_an_empty_table(spark):
+    none = documents(spark, [0]).limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, "").isEmpty(), name

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -147,6 +148,36 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert n > 100 and right > 0.97
 
 
+def test_languages_match_brute_force(spark):
+    # Made-up languages: words over overlapping alphabets, with marks, digits and signs between them.
+    rnd, size = random.Random(3), 40
+    letters = {"a": "abcdeé", "b": "cdefgh", "c": "ghijkа\u0301"}
+    word = lambda lang: "".join(rnd.choices(letters[lang], k=rnd.randint(1, 6)))
+    rows = [(i, rnd.choice([" ", " 7, ", "--"]).join(word(lang) for _ in range(rnd.choice([1, 5, 40]))).title(), lang)
+            for i, lang in enumerate(rnd.choices("abc", k=90))]
+    rows += [(90, "12 -- 7", "a"), (91, "", "b"), (92, None, "c"), (93, "ghgh " * 5000, None)]
+
+    def ranked(texts):
+        counts = Counter()
+        for text in texts:
+            kinds = [unicodedata.category(c)[0] for c in text.lower()]
+            if "L" in kinds:
+                padded = " " + " ".join("".join(c if k in "LM" else " " for c, k in zip(text.lower(), kinds)).split()) + " "
+                counts.update(padded[i : i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1) if padded[i : i + n] != " ")
+        return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
+
+    places = {lang: {g: i for i, g in enumerate(ranked({t for _, t, of in rows if of == lang and t}))} for lang in "abc"}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in language_id.identify_language(docs, language_id.learn_profiles(docs, size), size).collect()}
+    for i, text, _ in rows:
+        grams = ranked([text or ""])
+        if grams:
+            far, lang = min((sum(min(abs(places[of].get(g, 2 * size) - at), size) for at, g in enumerate(grams)), of) for of in "abc")
+            assert (got[i].lang_pred, got[i].score) == (lang, pytest.approx(1 - far / (size * len(grams))))
+        else:
+            assert (got[i].lang_pred, got[i].score) == ("und", 0)
+
+
 def test_rare_languages_are_learned_from_all_their_texts(spark):
     # Made-up texts: many in one language, a few in another script, and one delivered as often as all others together.
     rnd = random.Random(5)

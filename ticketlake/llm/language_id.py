@@ -89,8 +89,9 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, documents: int
                     yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
     counts = labelled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    top = counts.withColumn("rank", rank).where(F.col("rank") < size).select("lang", "gram", "rank").toPandas()
+    # A limit on the row number itself lets every task drop rare n-grams before the shuffle by language.
+    row_number = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    top = counts.withColumn("row", row_number).where(F.col("row") <= size).select("lang", "gram", (F.col("row") - 1).alias("rank")).toPandas()
     return [Profile(lang, p["gram"].to_numpy(), p["rank"].to_numpy()) for lang, p in top.sort_values("gram").groupby("lang")]
 
 
