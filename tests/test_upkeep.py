@@ -150,6 +150,12 @@ def test_follow_on_issues_of_one_busy_vehicle(spark):
     assert {(r.category, r.next_category): r.followed for r in got.collect()} == want
 
 
+def test_follow_on_issues_move_the_cases_of_a_day_once(spark):
+    cases = spark.createDataFrame([], "ticket_id string, vin_last6 string, model_series string, model_year int, category string, _at long, _day long")
+    plan = follow_on._telling_events(cases)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_changes_bring_the_earlier_mart_up_to_date(spark, scale, scratch):
     tables_dir = data_dir(scale)

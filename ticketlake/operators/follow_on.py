@@ -19,13 +19,13 @@ from ticketlake.session import checkpointed
 def _telling_events(cases: DataFrame) -> DataFrame:
     """Per vehicle, category and day: ``events``, the two earliest and the two latest of different tickets."""
     key = [*VEHICLE_COLUMNS, "category", "_day"]
-    per_ticket = cases.groupBy(*key, "ticket_id").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
-    ends = []
-    for at, order in (("_first", F.asc("_first")), ("_last", F.desc("_last"))):
-        place = F.row_number().over(Window.partitionBy(*key).orderBy(order, "ticket_id"))
-        ends.append(per_ticket.withColumn("_place", place).where("_place <= 2").select(*key, F.col(at).alias("at"), "ticket_id"))
-    return ends[0].unionByName(ends[1]).groupBy(*key).agg(
-        F.collect_set(F.struct("at", "ticket_id")).alias("events"),
+    # A vehicle's cases of a day are brought together once, for all the steps below.
+    per_ticket = cases.repartition(*VEHICLE_COLUMNS, "_day").groupBy(*key, "ticket_id").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    place = lambda order: F.row_number().over(Window.partitionBy(*key).orderBy(order, "ticket_id"))
+    ends = per_ticket.withColumn("_early", place(F.asc("_first")) <= 2).withColumn("_late", place(F.desc("_last")) <= 2)
+    chosen = lambda end, at: F.collect_set(F.when(F.col(end), F.struct(F.col(at).alias("at"), "ticket_id")))
+    return ends.where("_early or _late").groupBy(*key).agg(
+        F.array_union(chosen("_early", "_first"), chosen("_late", "_last")).alias("events"),
         F.min("ticket_id").alias("_low"), F.max("ticket_id").alias("_high"))
 
 
@@ -39,9 +39,13 @@ def follow_on_issues(tickets: DataFrame, days: int = 30) -> DataFrame:
     same share over the cases of all categories.
     """
     needed = [*VEHICLE_COLUMNS, "ticket_id", "category", "created_at"]
-    cases = tickets.select(*needed).dropna().distinct().withColumn("_at", micros("created_at")).withColumn(
-        "_day", floor_div(F.col("_at"), MICROS_PER_DAY))
-    events = checkpointed(_telling_events(cases))
+    cases = tickets.select(*needed).dropna().withColumn("_at", micros("created_at")).withColumn(
+        "_day", floor_div(F.col("_at"), MICROS_PER_DAY)).drop("created_at")
+    cases = checkpointed(cases.distinct())
+    # Nothing follows on a vehicle with a single ticket.
+    of_vehicle = Window.partitionBy(*VEHICLE_COLUMNS)
+    events = _telling_events(cases).withColumn("_several", F.min("_low").over(of_vehicle) != F.max("_high").over(of_vehicle))
+    events = checkpointed(events.where("_several").drop("_several"))
     # Every day with a case meets every category of its vehicle.
     days_seen = events.select(*VEHICLE_COLUMNS, "_day").distinct()
     grid = days_seen.join(events.select(*VEHICLE_COLUMNS, "category").distinct(), list(VEHICLE_COLUMNS)).join(
