@@ -69,6 +69,17 @@ def test_emerging_issues_count_each_ticket_once(spark, weights):
     assert got[0].chance == pytest.approx(0.1808)
 
 
+def test_status_history_orders_only_tickets_with_several_states(spark, weights, monkeypatch):
+    ordered, pairs = set(), signals.consecutive_pairs
+    monkeypatch.setattr(signals, "consecutive_pairs", lambda df, *more: ordered.update(
+        r.ticket_id for r in df.select("ticket_id").collect()) or pairs(df, *more))
+    start = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    rows = [("one", "Open", start), ("one", "Open", start), ("two", "Open", start), ("two", "Closed", start + timedelta(hours=1))]
+    states = spark.createDataFrame(rows, "ticket_id string, status string, updated_at timestamp")
+    got = signals.ticket_status_history(states, states.limit(0), weights).select("ticket_id", "status").collect()
+    assert ordered == {"two"} and sorted(map(tuple, got)) == [("one", "Open"), ("two", "Closed"), ("two", "Open")]
+
+
 def test_status_history_has_no_gaps_and_matches_a_plain_walk(spark, weights):
     def at(hour):
         return datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(hours=hour)

@@ -23,6 +23,12 @@ def row(tid, updated, status="Open", market="DE", severity="P1"):
             None, None, market)
 
 
+def test_latest_states_stay_where_their_ids_are(spark, small_dir):
+    latest = state.dedupe_latest(tables.read_tickets(spark, small_dir))
+    plan = latest.groupBy("ticket_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_dedupe_keeps_latest_whole_row(spark):
     rows = [row("a", 2, "Open"), row("a", 5, "Resolved"), row("a", None, "Closed"), row("a", 5, "Resolved"),
             row("b", None, "Open"), row(None, 9), row("A", 1)]

@@ -105,12 +105,17 @@ def ticket_status_history(tickets: DataFrame, raw_states: DataFrame, weights: Da
     ``valid_to`` is null for a ticket's last status.
     """
     names = ("ticket_id", "status", "updated_at")
-    states = checkpointed(tickets.select(*names).unionByName(raw_states.select(*names)).dropna().distinct())
+    states = checkpointed(tickets.select(*names).unionByName(raw_states.select(*names)).dropna())
     positions = weights.where("column_name = 'status'").groupBy(F.col("value").alias("status")).agg(F.max("position").alias("position"))
     ranked = conform_values(states, weights).join(positions, "status", "left")
     states = ranked.groupBy("ticket_id", "updated_at").agg(F.max(F.struct("position", "status")).alias("_last")).select(
         "ticket_id", "updated_at", F.struct(F.col("_last.status").alias("status"), "updated_at").alias("state"))
     states = checkpointed(states)
+    # Most tickets have one state, which lasts. Only the others are put in order.
+    per_ticket = checkpointed(states.groupBy("ticket_id").agg(F.count("*").alias("n"), F.min_by("state", "updated_at").alias("only")))
+    lasting = per_ticket.where("n = 1").select(
+        "ticket_id", "only.status", F.col("only.updated_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    states = checkpointed(states.join(per_ticket.where("n > 1"), "ticket_id", "left_semi"))
     # A status starts at a ticket's first state and wherever the state before it had another status.
     first = states.groupBy("ticket_id").agg(F.min_by("state", "updated_at").alias("current"))
     changes = consecutive_pairs(states, "ticket_id", ["updated_at"], "state").where("previous.status <> current.status")
@@ -120,4 +125,4 @@ def ticket_status_history(tickets: DataFrame, raw_states: DataFrame, weights: Da
         "ticket_id", "previous.status", F.col("previous.updated_at").alias("valid_from"), F.col("current.updated_at").alias("valid_to"))
     last = starts.groupBy("ticket_id").agg(F.max_by("current", "valid_from").alias("last")).select(
         "ticket_id", "last.status", F.col("last.updated_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
-    return spans.unionByName(last)
+    return spans.unionByName(last).unionByName(lasting)

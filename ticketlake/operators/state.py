@@ -24,14 +24,16 @@ LATEST_ORDER_FIELDS = ("updated_at", "_from_intake", "landed_at", "source_file",
 
 def latest_candidates(candidates: DataFrame) -> DataFrame:
     """The latest of each ticket id's candidates, kept whole."""
-    payload = F.struct(*[F.col(c) for c in CURATED_COLUMNS]).alias("_row")
+    others = [c for c in CURATED_COLUMNS if c != "ticket_id"]
+    payload = F.struct(*others).alias("_row")
     key = F.struct(*[F.col(c) for c in LATEST_ORDER_FIELDS], payload)
     best = (
         candidates.where(F.col("ticket_id").isNotNull())
         .groupBy("ticket_id")
         .agg(F.max(key).alias("_best"))
     )
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in CURATED_COLUMNS])
+    # The id is the grouped one, so that a join on it needn't move the rows again.
+    return best.select("ticket_id", *[F.col(f"_best._row.{c}").alias(c) for c in others]).select(*CURATED_COLUMNS)
 
 
 def _as_candidates(df: DataFrame, from_intake: bool) -> DataFrame:
