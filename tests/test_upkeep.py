@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from conftest import data_dir
 from oracle import compare
+from pyspark.sql import functions as F
 
 from ticketlake.operators import follow_on
 from ticketlake.operators.conform import conform_values
@@ -127,6 +128,23 @@ def test_mart_equals_its_steps_one_by_one(spark):
     assert got.columns == want.columns and same(got, want)
 
 
+def test_mart_is_written_where_its_tickets_were_merged(spark, mid_dir, scratch):
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        mart = jobs.refresh_ticket_mart(spark, mid_dir, f"{scratch}/mart")
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    # A task that merges tickets writes those of all markets; dealt out again by market, they would come from different tasks.
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    writers = spark.read.parquet(f"{scratch}/mart").where("market in ('DE', 'US', 'CN')").groupBy("market").agg(
+        F.sort_array(F.collect_set(task)).alias("tasks")).collect()
+    assert len(writers) == 3 and len({tuple(r.tasks) for r in writers}) == 1 and len(writers[0].tasks) > 1
+    assert mart.count() == mart.select("ticket_id").distinct().count()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_follow_on_issues_match_reference(spark, scale):
     folder = data_dir(scale)

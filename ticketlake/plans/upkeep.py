@@ -118,7 +118,8 @@ def refresh_mart(tickets: DataFrame, lines: DataFrame, targets: DataFrame, weigh
     incoming = checkpointed(intake.curated_from_lines(lines, keep_lineage=True, strict=True))
     mart = enrich(flag_sla_breach(current_tickets(tickets, weights, incoming), targets, as_of), as_of)
     new = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
-    write_curated(mart, new, extra=ENRICHED_EXTRA)
+    # Merging has spread the tickets evenly by id; moving each one again would double the shuffle.
+    write_curated(mart, new, extra=ENRICHED_EXTRA, rebalanced=False)
     record_as_of(spark, new, as_of)
     swap_in(spark, new, path)
     return read_curated(spark, path, extra=", ".join(f"{c} long" for c in ENRICHED_EXTRA))
@@ -133,8 +134,11 @@ def publish_changes(before: DataFrame, after: DataFrame, path: str) -> DataFrame
     these rows in place of those with the same id are up to date.
     """
     others = sorted(set(CURATED_COLUMNS) - {"ticket_id"})
-    old = before.select("ticket_id", F.struct(*others).alias("_old"))
-    joined = after.select(*CURATED_COLUMNS).join(old, "ticket_id", "left")
+    # Texts of varied length come last: rows then look more alike and compress better on their way to the join.
+    varied = ["model_series", "channel", "category", "status"]
+    moved = [c for c in CURATED_COLUMNS[1:] if c not in varied] + varied
+    old = before.select("ticket_id", F.struct(*moved).alias("_old"))
+    joined = after.select("ticket_id", *moved).join(old, "ticket_id", "left")
     differs = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col("_old")[c]), F.lit(c)) for c in others)))
     is_new = F.col("_old").isNull()
     changes = joined.select(
